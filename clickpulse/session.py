@@ -21,7 +21,8 @@ JOB_CONF = {
 def build_session(app: str = "clickpulse", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Create or reuse a session configured for the jobs (the UI stays off)."""
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in JOB_CONF.items():
