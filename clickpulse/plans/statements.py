@@ -268,3 +268,12 @@ LATE_RATE_HOURLY_SQL = f"""{_ACCESS_SEEN}
 SELECT to_timestamp(CAST(floor(epoch(ts) / 3600) AS BIGINT) * 3600) AS hour_start, count(*) AS requests,
        count(*) FILTER (WHERE {_LATE_GET}) AS late
 FROM log_seen WHERE {_GET} GROUP BY 1"""
+
+# Streams replayed to their end give their batch counterparts' tables.
+ON_TIME_HOT_ITEMS_SQL = f"""WITH {_seen_events()}
+{_top(_on_time_counts("events_seen", "item_id", 60, 5, 0, _VIEW), "window_end", "item_id", 5, _RANKING_ITEMS)}"""
+
+ON_TIME_HOT_ITEMS_HOURLY_SQL = f"""WITH {_seen_events()}
+{_top(_on_time_counts("events_seen", "item_id", 3600, 300, 0, _VIEW), "window_end", "item_id", 5, _RANKING_ITEMS)}"""
+
+DISTINCT_EVENTS_BY_SEQ_SQL = "SELECT DISTINCT * FROM behavior_events"
