@@ -16,24 +16,34 @@ LOG_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}|[0-9]{2}):([01][0-9]|2[0-3
 
 
 def seconds_to_timestamp(seconds: Column) -> Column:
-    """TIMESTAMP from whole epoch seconds within years 1 to 9999, else null."""
+    """TIMESTAMP from whole epoch seconds within years 1 to 9999, else null.
+
+    Out-of-range seconds become a null argument rather than a guarded call: Spark may evaluate
+    a shared subexpression before the guard, and the conversion of a huge value would overflow.
+    """
     in_range = seconds.between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_seconds(seconds))
+    return F.timestamp_seconds(F.when(in_range, seconds))
 
 
 def parse_log_time(token: Column) -> Column:
     """TIMESTAMP from a log time token read as UTC; null unless it is a real date and time.
 
-    A two-digit year means 20yy. The calendar check (month 13, 31 November, 29 February of a
-    common year) is left to ``try_make_timestamp``.
+    One pattern match checks the shape; the fields then sit at fixed offsets (the year is two
+    or four digits long, and two digits mean 20yy). ``try_make_timestamp`` rejects impossible
+    dates (month 13, 31 November, 29 February of a common year). Every step yields null rather
+    than failing, since Spark may evaluate them before the pattern check.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(token, LOG_TIME_PATTERN, i).cast("int")
+    year_len = F.length(token) - 15
+
+    def number(start: Column, length: Column) -> Column:
+        return token.substr(start, length).try_cast("int")
 
-    year_text = F.regexp_extract(token, LOG_TIME_PATTERN, 3)
-    year = F.when(F.length(year_text) == 2, year_text.cast("int") + 2000).otherwise(year_text.cast("int"))
-    stamp = F.try_make_timestamp(year, part(2), part(1), part(4), part(5), part(6).cast("decimal(8,6)"),
-                                 F.lit("UTC"))
+    two = F.lit(2)
+    year = number(F.lit(7), year_len) + F.when(year_len == 2, 2000).otherwise(0)
+    year = F.when(year >= 1, year)
+    stamp = F.try_make_timestamp(year, number(F.lit(4), two), number(F.lit(1), two),
+                                 number(year_len + 8, two), number(year_len + 11, two),
+                                 number(year_len + 14, two), F.lit("UTC"))
     return F.when(token.rlike(LOG_TIME_PATTERN), stamp)
 
 

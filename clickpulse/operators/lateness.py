@@ -40,24 +40,33 @@ def arrival_key(at: str, seq: str = "seq") -> Column:
     return F.struct(F.col(at).alias("at"), F.col(seq).alias("seq"))
 
 
-def window_closers(seen_rows: DataFrame, ends: DataFrame, slide_s: int, horizon_s: int,
+def window_closers(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: int,
                    ts: str = "ts") -> DataFrame:
-    """For each distinct ``window_end`` of ``ends``: ``closed_by``, the earliest arrival key
-    among ``seen_rows`` with ``ts >= window_end + horizon``, or null when there is none.
-
-    ``seen_rows`` carries ``ts`` and the arrival key column ``_arrival``.
+    """``window_end, closed_by``: for every window end an event of ``seen_rows`` can lie in,
+    the earliest arrival key among ``seen_rows`` with ``ts >= window_end + horizon``, or null.
+
+    ``seen_rows`` carries ``ts`` and the arrival key column ``_arrival``; the events to count
+    must be among them. One aggregation groups the rows by the last window end they close,
+    ``floor((ts - horizon) / slide) * slide``. Rows of such a group lie in one of two slides, so
+    the window ends they can fall in follow from the group alone; those ends join the closing
+    ends on one grid, and a suffix minimum over the grid gives each end its closer.
     """
     micros = F.unix_micros(F.col(ts))
-    blocked_end = F.floor((micros - horizon_s * 1_000_000) / (slide_s * 1_000_000)) * slide_s
+    slide_us = slide_s * 1_000_000
+    group = F.floor((micros - horizon_s * 1_000_000) / slide_us).cast("bigint")
     closers = (seen_rows.where(F.col(ts).isNotNull())
-               .groupBy(blocked_end.cast("bigint").alias("_v"))
+               .groupBy(group.alias("_g"))
                .agg(F.min(ARRIVAL).alias("_k")))
     key_type = closers.schema["_k"].dataType
-    needed = (ends.select(F.unix_seconds("window_end").alias("_v")).distinct()
-              .select("_v", F.lit(None).cast(key_type).alias("_k"), F.lit(True).alias("_need")))
-    grid = (closers.withColumn("_need", F.lit(False)).unionByName(needed)
+    first = F.col("_g") + horizon_s // slide_s + 1
+    needed = (closers.select(F.explode(F.sequence(first, first + size_s // slide_s)).alias("_p"))
+              .distinct()
+              .select((F.col("_p") * slide_s).alias("_v"), F.lit(None).cast(key_type).alias("_k"),
+                      F.lit(True).alias("_need")))
+    grid = (closers.select((F.col("_g") * slide_s).alias("_v"), "_k", F.lit(False).alias("_need"))
+            .unionByName(needed)
             .withColumn("_day", F.floor(F.col("_v") / _DAY_SECONDS)))
-    # Suffix minimum in two levels so that no single task sees the whole table: within each
+    # Suffix minimum in two levels so that no single task sees the whole grid: within each
     # day, then across the (few) later days.
     within_day = Window.partitionBy("_day").orderBy(F.col("_v").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -82,10 +91,10 @@ def _small_side(closers: DataFrame) -> DataFrame:
 def on_time_pairs(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s: int,
                   horizon_s: int = 0, ts: str = "ts") -> DataFrame:
     """The (event, window) pairs that count: ``events`` with one ``window_end`` per window that
-    had not expired when the event arrived. Both inputs carry ``_arrival``."""
+    had not expired when the event arrived. Both inputs carry ``_arrival``, and ``events``
+    must be among ``seen_rows``."""
     pairs = window_ends(events, size_s, slide_s, ts)
-    closers = _small_side(window_closers(seen_rows, pairs.select("window_end"), slide_s,
-                                         horizon_s, ts))
+    closers = _small_side(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
     return (pairs.join(closers, "window_end", "left")
             .where(F.col("closed_by").isNull() | (F.col("closed_by") > F.col(ARRIVAL)))
             .drop("closed_by"))
@@ -100,8 +109,7 @@ def flag_fully_late(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_
     """
     events = events.where(F.col(ts).isNotNull()).withColumn(
         "_last_end", last_window_end(F.col(ts), size_s, slide_s))
-    closers = _small_side(window_closers(seen_rows, events.select(F.col("_last_end").alias("window_end")),
-                                         slide_s, horizon_s, ts))
+    closers = _small_side(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
     closers = closers.withColumnRenamed("window_end", "_last_end")
     late = F.col("closed_by").isNotNull() & (F.col("closed_by") < F.col(ARRIVAL))
     return (events.join(closers, "_last_end", "left")

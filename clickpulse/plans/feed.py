@@ -20,7 +20,6 @@ from clickpulse.sources.behavior_feed import (EVENT_COLUMNS, behavior_bad_lines_
                                               behavior_events_from_lines)
 from clickpulse.sources.lines import OnBadLine
 from clickpulse.sources.tables import behavior_lines
-from clickpulse.operators.windows import window_ends
 
 RANKING_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
 
@@ -95,9 +94,8 @@ def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s:
     a view of the parsed feed."""
     events = parsed_events(spark, folder, on_bad).withColumnRenamed(ARRIVAL, "arrival")
     events.createOrReplaceTempView(view_name)
-    ends = window_ends(events.where(F.col("behavior") == "pv"), size_s, slide_s)
     closers = _small_side(window_closers(events.withColumnRenamed("arrival", ARRIVAL),
-                                         ends.select("window_end"), slide_s, lateness_s))
+                                         size_s, slide_s, lateness_s))
     closers_view = f"{view_name}_closers"
     closers.createOrReplaceTempView(closers_view)
     sql = HOT_ITEMS_SQL.format(size=size_s, slide=slide_s, events=view_name, closers=closers_view)

@@ -65,6 +65,7 @@ access_split AS (
   SELECT seq, received_at, source, line, ip, user_id, method, url, n,
          to_timestamp(epoch(CASE
            WHEN regexp_full_match(tm, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                AND substr(tm, 7, 4) <> '0000'
              THEN try_strptime(tm, '%d/%m/%Y:%H:%M:%S')
            WHEN regexp_full_match(tm, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
              THEN try_strptime(substr(tm, 1, 6) || '20' || substr(tm, 7), '%d/%m/%Y:%H:%M:%S')

@@ -37,21 +37,28 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, state and written tables.
 
     It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without one gets a
     fresh folder of its own, since a machine-local folder is useless to a cluster.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(f"{root.rstrip('/')}/rdd")
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context.applicationId in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[context.applicationId]
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     root = tempfile.mkdtemp(prefix="clickpulse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    context.setCheckpointDir(os.path.join(root, "rdd"))
+    _LOCAL_ROOTS[context.applicationId] = root
     return root
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.text import field, split_fields
 from clickpulse.functions.time import parse_log_time
-from clickpulse.sources.lines import OnBadLine, malformed, well_formed
+from clickpulse.sources.lines import OnBadLine, evaluate_once, malformed, well_formed
 
 REQUEST_COLUMNS = ["seq", "received_at", "source", "ip", "user_id", "ts", "method", "url"]
 
@@ -37,7 +37,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     )
     reason = (F.when(F.col("_n") < TOKEN_COUNT, F.lit("too few tokens"))
               .when(F.col("ts").isNull(), F.lit("time is not dd/MM/yyyy:HH:mm:ss")))
-    return typed.withColumn("reason", reason).drop("_n")
+    return evaluate_once(typed.withColumn("reason", reason).drop("_n"))
 
 
 def requests_from_lines(lines: DataFrame, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:

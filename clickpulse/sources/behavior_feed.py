@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.text import field, split_fields, strict_int, strict_long
 from clickpulse.functions.time import seconds_to_timestamp
-from clickpulse.sources.lines import OnBadLine, malformed, well_formed
+from clickpulse.sources.lines import OnBadLine, evaluate_once, malformed, well_formed
 
 EVENT_COLUMNS = ["seq", "received_at", "source", "user_id", "item_id", "category_id", "behavior", "ts"]
 
@@ -43,7 +43,7 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("category_id").isNull(), F.lit("category_id is not an INT"))
               .when(F.col("_secs").isNull(), F.lit("timestamp is not whole epoch seconds"))
               .when(F.col("ts").isNull(), F.lit("timestamp outside years 1 to 9999")))
-    return typed.withColumn("reason", reason).drop("_n", "_secs")
+    return evaluate_once(typed.withColumn("reason", reason).drop("_n", "_secs"))
 
 
 def behavior_events_from_lines(lines: DataFrame, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:

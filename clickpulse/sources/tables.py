@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clickpulse.sources.lines import spread
+
 BEHAVIOR_EVENTS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -43,8 +45,10 @@ def behavior_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def behavior_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "behavior_lines")
+    """The raw behaviour feed, spread over the cores before it is parsed."""
+    return spread(read_table(spark, folder, "behavior_lines"))
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "access_lines")
+    """The raw access log, spread over the cores before it is parsed."""
+    return spread(read_table(spark, folder, "access_lines"))

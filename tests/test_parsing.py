@@ -23,6 +23,8 @@ BEHAVIOR_CASES = [
     ("7,29,9,pv,1704067200.5", None),
     ("9223372036854775808,29,9,pv,1", None),
     ("7,29,9,pv,253402300800", None),
+    ("7,29,9,pv,9223372036854775807", None),
+    ("7,29,9,pv,-9223372036854775808", None),
     ("7,,9,pv,1704067200", None),
     ("7,2 9,9,pv,1704067200", None),
     ("", None),
@@ -71,6 +73,10 @@ ACCESS_CASES = [
     ("192.0.2.1 - - 01/01/2024:24:00:00 +0000 GET /a", None),
     ("192.0.2.1 - - 01/01/2024:00:00:60 +0000 GET /a", None),
     ("192.0.2.1 - - 1/01/2024:00:00:03 +0000 GET /a", None),
+    ("192.0.2.1 - - 00/01/2024:00:00:03 +0000 GET /a", None),
+    ("192.0.2.1 - - 01/01/0000:00:00:03 +0000 GET /a", None),
+    ("192.0.2.1 - - ab/01/2024:00:00:03 +0000 GET /a", None),
+    ("192.0.2.1 - - 01/01/2024:00:00:03/N +0000 GET /a", None),
     (f"192.0.2.1\t-\t-\t{T}\t+0000\tGET\t/a", None),
     ("", None),
 ]
