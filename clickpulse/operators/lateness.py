@@ -88,20 +88,28 @@ def _small_side(closers: DataFrame) -> DataFrame:
     return F.broadcast(closers) if closers.count() <= BROADCAST_MAX_ROWS else closers
 
 
+def closers_table(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: int = 0,
+                  ts: str = "ts") -> DataFrame:
+    """``window_closers`` materialised once, ready to be joined by several outputs."""
+    return _small_side(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
+
+
 def on_time_pairs(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s: int,
-                  horizon_s: int = 0, ts: str = "ts") -> DataFrame:
+                  horizon_s: int = 0, ts: str = "ts", closers: DataFrame | None = None) -> DataFrame:
     """The (event, window) pairs that count: ``events`` with one ``window_end`` per window that
     had not expired when the event arrived. Both inputs carry ``_arrival``, and ``events``
     must be among ``seen_rows``."""
     pairs = window_ends(events, size_s, slide_s, ts)
-    closers = _small_side(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
+    if closers is None:
+        closers = closers_table(seen_rows, size_s, slide_s, horizon_s, ts)
     return (pairs.join(closers, "window_end", "left")
             .where(F.col("closed_by").isNull() | (F.col("closed_by") > F.col(ARRIVAL)))
             .drop("closed_by"))
 
 
 def flag_fully_late(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s: int,
-                    horizon_s: int = 0, ts: str = "ts", flag: str = "late") -> DataFrame:
+                    horizon_s: int = 0, ts: str = "ts", flag: str = "late",
+                    closers: DataFrame | None = None) -> DataFrame:
     """``events`` (with non-null ``ts``) and a boolean ``flag``: true when every window holding
     the event had expired on its arrival, so no window counted it.
 
@@ -109,7 +117,8 @@ def flag_fully_late(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_
     """
     events = events.where(F.col(ts).isNotNull()).withColumn(
         "_last_end", last_window_end(F.col(ts), size_s, slide_s))
-    closers = _small_side(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
+    if closers is None:
+        closers = closers_table(seen_rows, size_s, slide_s, horizon_s, ts)
     closers = closers.withColumnRenamed("window_end", "_last_end")
     late = F.col("closed_by").isNotNull() & (F.col("closed_by") < F.col(ARRIVAL))
     return (events.join(closers, "_last_end", "left")

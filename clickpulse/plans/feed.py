@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.report import render_reports
-from clickpulse.operators.lateness import ARRIVAL, arrival_key, on_time_pairs, window_closers, _small_side
+from clickpulse.operators.lateness import ARRIVAL, arrival_key, closers_table, on_time_pairs
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.session import use_utc
 from clickpulse.sources.behavior_feed import (EVENT_COLUMNS, behavior_bad_lines_from,
@@ -94,8 +94,7 @@ def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s:
     a view of the parsed feed."""
     events = parsed_events(spark, folder, on_bad).withColumnRenamed(ARRIVAL, "arrival")
     events.createOrReplaceTempView(view_name)
-    closers = _small_side(window_closers(events.withColumnRenamed("arrival", ARRIVAL),
-                                         size_s, slide_s, lateness_s))
+    closers = closers_table(events.withColumnRenamed("arrival", ARRIVAL), size_s, slide_s, lateness_s)
     closers_view = f"{view_name}_closers"
     closers.createOrReplaceTempView(closers_view)
     sql = HOT_ITEMS_SQL.format(size=size_s, slide=slide_s, events=view_name, closers=closers_view)

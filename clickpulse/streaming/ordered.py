@@ -57,16 +57,16 @@ def crossed(window_end: Column, offset_s: int, prior_max, new_max) -> Column:
 
 
 def batch_pairs(counted: DataFrame, timed: DataFrame, prior_max, size_s: int, slide_s: int,
-                horizon_s: int) -> DataFrame:
+                horizon_s: int, closers: DataFrame | None = None) -> DataFrame:
     """The (event, window) pairs of one batch that count, given the clock before the batch."""
-    pairs = on_time_pairs(counted, timed, size_s, slide_s, horizon_s)
+    pairs = on_time_pairs(counted, timed, size_s, slide_s, horizon_s, closers=closers)
     return pairs.where(still_open(F.col("window_end"), prior_max, horizon_s))
 
 
 def batch_late_flags(counted: DataFrame, timed: DataFrame, prior_max, size_s: int, slide_s: int,
-                     horizon_s: int) -> DataFrame:
+                     horizon_s: int, closers: DataFrame | None = None) -> DataFrame:
     """The batch's counted rows with ``late`` true when every window had expired on arrival."""
-    flagged = flag_fully_late(counted, timed, size_s, slide_s, horizon_s)
+    flagged = flag_fully_late(counted, timed, size_s, slide_s, horizon_s, closers=closers)
     if prior_max is None:
         return flagged
     slide = slide_s * 1_000_000

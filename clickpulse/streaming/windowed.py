@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed
 from clickpulse.streaming.state import BatchTables
@@ -97,11 +98,13 @@ class WindowedStream:
         timed = events.where(F.col("ts").isNotNull())
         counted = self.counted(events)
         prior = self.clock.before(batch_id)
-        pairs = batch_pairs(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s)
+        closers = closers_table(timed, self.size_s, self.slide_s, self.horizon_s)
+        pairs = batch_pairs(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s, closers)
         partial = pairs.groupBy(*self.keys, "window_end").agg(F.count(F.lit(1)).alias("cnt"))
         self.tables.write("partials", partial, batch_id)
         if self.late_fields:
-            flagged = batch_late_flags(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s)
+            flagged = batch_late_flags(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s,
+                                       closers)
             self.tables.write("late", flagged.where("late"), batch_id)
         now = self.clock.record(batch_id, timed)
         touched = self.tables.all("partials").where(F.col("batch_id") == batch_id)
