@@ -34,17 +34,24 @@ def counters_for(error: float) -> int:
     return max(1, math.ceil(1.0 / error))
 
 
-def _reduce(counts: pd.DataFrame, group: str, k: int) -> pd.DataFrame:
+def _reduce(counts: pd.DataFrame, group: str, k: int, keep: int) -> pd.DataFrame:
     """One Misra-Gries reduction per group: subtract the (k+1)-th largest counter from all
-    counters of the group and keep the positive ones, leaving at most k."""
+    counters of the group and keep the positive ones, leaving at most k.
+
+    The ``keep`` largest counters stay even when they drop to zero. An item a reduction zeroes
+    has a true count of at most the total subtracted, within the error bound, so it remains a
+    valid answer; keeping it means a group with ``keep`` or more items always offers that many
+    candidates, even when ties at the cut zero every counter.
+    """
     counts = counts.sort_values([group, "cnt"], ascending=[True, False], kind="stable")
     rank = counts.groupby(group, sort=False).cumcount()
     cut = counts["cnt"].where(rank == k).groupby(counts[group], sort=False).transform("max").fillna(0)
-    counts = counts.assign(cnt=counts["cnt"] - cut.astype("int64"))
-    return counts[counts["cnt"] > 0]
+    reduced = counts["cnt"] - cut.astype("int64")
+    kept = (reduced > 0) | (rank < keep)
+    return counts[kept].assign(cnt=reduced[kept].clip(lower=0))
 
 
-def _task_summaries(group: str, item: str, k: int):
+def _task_summaries(group: str, item: str, k: int, keep: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.DataFrame({group: pd.Series(dtype="int64"), item: pd.Series(dtype=object),
                              "cnt": pd.Series(dtype="int64")})
@@ -54,9 +61,9 @@ def _task_summaries(group: str, item: str, k: int):
                     .sum().reset_index())
             groups = max(1, held[group].nunique())
             if len(held) > _REDUCE_FACTOR * k * groups:
-                held = _reduce(held, group, k)
+                held = _reduce(held, group, k, keep)
         if len(held):
-            yield _reduce(held, group, k)
+            yield _reduce(held, group, k, keep)
     return summarise
 
 
@@ -72,7 +79,7 @@ def heavy_hitters(rows: DataFrame, group: str, item: str, n: int, error: float,
     item_type = rows.schema[item].dataType
     schema = T.StructType([T.StructField(group, T.LongType()), T.StructField(item, item_type),
                            T.StructField("cnt", T.LongType())])
-    partial = rows.mapInPandas(_task_summaries(group, item, k), schema)
+    partial = rows.mapInPandas(_task_summaries(group, item, k, n), schema)
     # Summed task counters undercount by at most the sum of the tasks' W_t / (k + 1).
     merged = partial.groupBy(group, item).agg(F.sum("cnt").alias(est_col))
     by_estimate = Window.partitionBy(group).orderBy(F.col(est_col).desc(), F.col(item).asc())
