@@ -23,15 +23,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.sizing import broadcast_if_small
 from clickpulse.operators.windows import last_window_end, window_ends
-from clickpulse.session import checkpoint_root
 
 ARRIVAL = "_arrival"
 
-# A closers table at or under this many rows (one per window end, ~40 bytes each) is broadcast;
-# beyond it the join shuffles both sides.
-BROADCAST_MAX_ROWS = 2_000_000
-
 _DAY_SECONDS = 86_400
 
 
@@ -80,18 +76,10 @@ def window_closers(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: i
                     F.least("_within", "_later").alias("closed_by")))
 
 
-def _small_side(closers: DataFrame) -> DataFrame:
-    """Materialise a closers table in the shared checkpoint folder and broadcast it only when
-    its row count is within ``BROADCAST_MAX_ROWS``."""
-    checkpoint_root(closers.sparkSession)
-    closers = closers.checkpoint(eager=True)
-    return F.broadcast(closers) if closers.count() <= BROADCAST_MAX_ROWS else closers
-
-
 def closers_table(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: int = 0,
                   ts: str = "ts") -> DataFrame:
     """``window_closers`` materialised once, ready to be joined by several outputs."""
-    return _small_side(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
+    return broadcast_if_small(window_closers(seen_rows, size_s, slide_s, horizon_s, ts))
 
 
 def on_time_pairs(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s: int,

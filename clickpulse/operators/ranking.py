@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.sizing import broadcast_if_small
+from clickpulse.session import checkpoint_root
+
 
 def ranking_order(key: str, count: str = "cnt") -> list[Column]:
     """Count descending, then ``key`` ascending (strings by code point)."""
@@ -32,6 +35,29 @@ def top_n(counts: DataFrame, by: Sequence[str], order: Sequence[Column], n: int,
 
 def rank_all(counts: DataFrame, by: Sequence[str], order: Sequence[Column],
              rank_col: str = "row_num") -> DataFrame:
-    """Every row of each group of ``by`` numbered from 1 under ``order``."""
-    window = Window.partitionBy(*by).orderBy(*order)
-    return counts.withColumn(rank_col, F.row_number().over(window).cast("bigint"))
+    """Every row of each group of ``by`` numbered from 1 under ``order``, which must be a total
+    order within a group.
+
+    A ``row_number`` over ``partitionBy(by)`` would rank a whole group in one task. Instead the
+    rows are sorted globally, which range-partitions them evenly however large one group is; a
+    row's number is then its position within its sorted partition plus the rows of its group in
+    earlier partitions. Those offsets come from a table with one row per (partition, group) run,
+    at most the number of groups plus the number of partitions. The sorted rows are checkpointed
+    so that the positions and the offsets read the very same partitions.
+    """
+    checkpoint_root(counts.sparkSession)
+    low_bits = (1 << 33) - 1
+    numbered = (counts.orderBy(*[F.col(c).asc() for c in by], *order)
+                .withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_id", 33))
+                .withColumn("_pos", F.col("_id").bitwiseAND(F.lit(low_bits)))
+                .drop("_id")
+                .checkpoint(eager=True))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (numbered.groupBy("_part", *by)
+            .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+            .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    rank = F.col("_offset") + F.col("_pos") - F.col("_first") + 1
+    return (numbered.join(broadcast_if_small(runs.drop("_n")), ["_part", *by])
+            .withColumn(rank_col, rank.cast("bigint"))
+            .drop("_part", "_pos", "_first", "_offset"))
