@@ -127,7 +127,10 @@ def merge_behavior_events(spark: SparkSession, folder: str, workdir: str | None
     columns = [f.name for f in BEHAVIOR_EVENTS_SCHEMA.fields]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        existing = tables.before("events", batch_id)
+        low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+        # Only a stored row with an equal seq can match, so the batch's seq range bounds what
+        # must be read back; Parquet statistics skip the rest of the table.
+        existing = tables.before("events", batch_id).where(F.col("seq").between(low, high))
         tables.write("events", new_rows_by_key(batch.select(*columns), existing, "seq"), batch_id)
 
     run_until_caught_up(read_stream(spark, folder, EVENTS_TABLE, max_files_per_trigger), merge,

@@ -19,41 +19,57 @@ CLOCK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
 
 
 class Clock:
-    """The largest event time of each batch, so that any batch can ask for the largest event
-    time of all batches before it."""
+    """The largest event time of each batch, in epoch microseconds, so that any batch can ask
+    for the largest event time of all batches before it."""
 
     def __init__(self, tables: BatchTables, name: str = "clock"):
         self.tables = tables
         self.name = name
         tables.declare(name, CLOCK_SCHEMA)
 
-    def before(self, batch_id: int):
-        return self.tables.before(self.name, batch_id).agg(F.max("max_ts")).first()[0]
+    @staticmethod
+    def _largest(rows: DataFrame) -> int | None:
+        return rows.agg(F.unix_micros(F.max("max_ts"))).first()[0]
 
-    def record(self, batch_id: int, timed_rows: DataFrame):
+    def before(self, batch_id: int) -> int | None:
+        return self._largest(self.tables.before(self.name, batch_id))
+
+    def record(self, batch_id: int, timed_rows: DataFrame) -> int | None:
         """Record the batch's largest event time and return the clock after the batch."""
         self.tables.write(self.name, timed_rows.agg(F.max("ts").alias("max_ts")), batch_id)
-        return self.tables.upto(self.name, batch_id).agg(F.max("max_ts")).first()[0]
+        return self._largest(self.tables.upto(self.name, batch_id))
 
+    def final(self) -> int | None:
+        return self._largest(self.tables.all(self.name))
 
-def _micros(value) -> Column:
-    return F.unix_micros(F.lit(value).cast("timestamp"))
 
+def _instant(micros: int) -> Column:
+    """A timestamp literal, so that comparisons with it reach the Parquet scan."""
+    return F.timestamp_micros(F.lit(micros))
 
-def still_open(window_end: Column, prior_max, horizon_s: int) -> Column:
-    """True while a window had not expired before the batch: ``prior_max < end + horizon``."""
-    if prior_max is None:
+
+def still_open(window_end: Column, prior_us: int | None, horizon_s: int) -> Column:
+    """True while a window had not expired before the batch: ``prior < end + horizon``."""
+    if prior_us is None:
         return F.lit(True)
-    return _micros(prior_max) < F.unix_micros(window_end) + horizon_s * 1_000_000
+    return window_end > _instant(prior_us - horizon_s * 1_000_000)
 
 
-def crossed(window_end: Column, offset_s: int, prior_max, new_max) -> Column:
+def crossed(window_end: Column, offset_s: int, prior_us: int | None, now_us: int | None) -> Column:
     """True when the clock passed ``window_end + offset`` during this batch."""
-    mark = F.unix_micros(window_end) + offset_s * 1_000_000
-    now = mark <= _micros(new_max) if new_max is not None else F.lit(False)
-    if prior_max is None:
+    if now_us is None:
+        return F.lit(False)
+    now = window_end <= _instant(now_us - offset_s * 1_000_000)
+    if prior_us is None:
         return now
-    return now & (mark > _micros(prior_max))
+    return now & (window_end > _instant(prior_us - offset_s * 1_000_000))
+
+
+def not_reached(window_end: Column, offset_s: int, now_us: int | None) -> Column:
+    """True when the clock has not yet passed ``window_end + offset``."""
+    if now_us is None:
+        return F.lit(True)
+    return window_end > _instant(now_us - offset_s * 1_000_000)
 
 
 def batch_pairs(counted: DataFrame, timed: DataFrame, prior_max, size_s: int, slide_s: int,
@@ -71,8 +87,8 @@ def batch_late_flags(counted: DataFrame, timed: DataFrame, prior_max, size_s: in
         return flagged
     slide = slide_s * 1_000_000
     last_end = F.floor(F.unix_micros("ts") / slide) * slide + size_s * 1_000_000
-    expired_before = _micros(prior_max) >= last_end + horizon_s * 1_000_000
+    expired_before = F.lit(prior_max) >= last_end + horizon_s * 1_000_000
     return flagged.withColumn("late", F.col("late") | expired_before)
 
 
-__all__ = ["ARRIVAL", "Clock", "batch_late_flags", "batch_pairs", "crossed", "still_open"]
+__all__ = ["ARRIVAL", "Clock", "batch_late_flags", "batch_pairs", "crossed", "not_reached", "still_open"]

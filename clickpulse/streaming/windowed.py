@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
-from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed
+from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed, not_reached
 from clickpulse.streaming.state import BatchTables
 
 # The batch id under which outputs released at the end of a finite replay are written.
@@ -76,9 +76,19 @@ class WindowedStream:
     # -- helpers ---------------------------------------------------------------------------
 
     def _cumulative(self, batch_id: int, windows: DataFrame | None = None) -> DataFrame:
+        """Counts summed over the partials of all batches so far, for ``windows`` only (a small
+        table of window ends); the scan is bounded by their range, which the Parquet reader
+        prunes with its statistics."""
         partials = self.tables.upto("partials", batch_id)
         if windows is not None:
-            partials = partials.join(F.broadcast(windows), "window_end", "left_semi")
+            low, high = windows.agg(F.unix_micros(F.min("window_end")),
+                                    F.unix_micros(F.max("window_end"))).first()
+            if low is None:
+                return partials.limit(0).groupBy(*self.keys, "window_end").agg(
+                    F.sum("cnt").cast("bigint").alias("cnt"))
+            in_range = F.col("window_end").between(F.timestamp_micros(F.lit(low)),
+                                                   F.timestamp_micros(F.lit(high)))
+            partials = partials.where(in_range).join(F.broadcast(windows), "window_end", "left_semi")
         return partials.groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
@@ -130,12 +140,12 @@ class WindowedStream:
             self.tables.write("changes", changes, batch_id)
             self.tables.write("rankings", current, batch_id)
         if self.hold_s is not None:
-            releasing = (self.tables.upto("partials", batch_id).select("window_end").distinct()
-                         .where(crossed(F.col("window_end"), self.hold_s, prior, now)))
-            if now is not None:
-                held_mark = F.unix_micros("window_end") + self.hold_s * 1_000_000
-                released_before = touched_windows.where(held_mark <= F.unix_micros(F.lit(prior).cast("timestamp"))) \
-                    if prior is not None else touched_windows.limit(0)
+            releasing = (self.tables.upto("partials", batch_id)
+                         .where(crossed(F.col("window_end"), self.hold_s, prior, now))
+                         .select("window_end").distinct())
+            if prior is not None:
+                # Windows released earlier are published again when this batch revised them.
+                released_before = touched_windows.where(~not_reached(F.col("window_end"), self.hold_s, prior))
                 releasing = releasing.unionByName(released_before).distinct()
             self.tables.write("published", self._rank(self._cumulative(batch_id, releasing)), batch_id)
 
@@ -148,11 +158,10 @@ class WindowedStream:
 
     def flush(self) -> None:
         """Release what only the end of the input releases: windows the clock never passed."""
-        final = self.tables.all(self.clock.name).agg(F.max("max_ts")).first()[0]
+        final = self.clock.final()
         windows = self.tables.all("partials").select("window_end").distinct()
         if self.close_offset_s is not None:
-            mark = F.unix_micros("window_end") + self.close_offset_s * 1_000_000
-            pending = windows if final is None else windows.where(mark > F.unix_micros(F.lit(final).cast("timestamp")))
+            pending = windows.where(not_reached(F.col("window_end"), self.close_offset_s, final))
             counts = self._cumulative(FLUSH_BATCH, pending)
             self.tables.write("closed", self._rank(counts) if self.rank_key else counts, FLUSH_BATCH)
         if self.hold_s is not None:
