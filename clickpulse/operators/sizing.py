@@ -21,3 +21,17 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     checkpoint_root(table.sparkSession)
     table = table.checkpoint(eager=True)
     return F.broadcast(table) if table.count() <= max_rows else table
+
+
+def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
+    """Repartition ``rows`` over the session's cores when they come in fewer partitions than
+    that (a small or unsplittable file), so that CPU-heavy steps such as parsing or window
+    expansion use every core. Large inputs already arrive in many splits and pass unchanged.
+
+    ``key`` should be unique per row (a feed's sequence number); without one, rows are spread
+    by their position in the input, which also splits a large group of identical copies.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows
+    return rows.repartition(cores, F.col(key) if key else F.monotonically_increasing_id())

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.operators.sizing import spread
+
 
 def window_of(ts: Column | str, size_s: int, slide_s: int | None = None) -> Column:
     """The window struct(start, end) holding ``ts``: sliding, or tumbling without a slide."""
@@ -34,7 +36,7 @@ def windowed_counts(rows: DataFrame, keys: Sequence[str], size_s: int, slide_s:
 
     Rows with a null ``ts`` fall in no window.
     """
-    return (rows.where(F.col(ts).isNotNull())
+    return (spread(rows.where(F.col(ts).isNotNull()))
             .groupBy(*keys, window_of(F.col(ts), size_s, slide_s).alias("_w"))
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(*keys, F.col("_w.end").alias("window_end"), "cnt"))
@@ -42,7 +44,7 @@ def windowed_counts(rows: DataFrame, keys: Sequence[str], size_s: int, slide_s:
 
 def window_ends(rows: DataFrame, size_s: int, slide_s: int | None = None, ts: str = "ts") -> DataFrame:
     """Rows with one ``window_end`` per window holding their ``ts`` (``size / slide`` each)."""
-    return (rows.where(F.col(ts).isNotNull())
+    return (spread(rows.where(F.col(ts).isNotNull()))
             .withColumn("_w", window_of(F.col(ts), size_s, slide_s))
             .withColumn("window_end", F.col("_w.end")).drop("_w"))
 

@@ -31,16 +31,6 @@ def evaluate_once(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Hash-partition a raw feed by ``seq`` when it arrives as fewer splits than the session
-    has cores (a small or unsplittable file), so that parsing runs on all of them. Large feeds
-    already come in many splits and are left as they are."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "seq")
-
-
 def well_formed(parsed: DataFrame, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
     """The well-formed rows of a parsed feed.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickpulse.sources.lines import spread
+from clickpulse.operators.sizing import spread
 
 BEHAVIOR_EVENTS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
@@ -46,9 +46,9 @@ def behavior_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def behavior_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw behaviour feed, spread over the cores before it is parsed."""
-    return spread(read_table(spark, folder, "behavior_lines"))
+    return spread(read_table(spark, folder, "behavior_lines"), "seq")
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The raw access log, spread over the cores before it is parsed."""
-    return spread(read_table(spark, folder, "access_lines"))
+    return spread(read_table(spark, folder, "access_lines"), "seq")
