@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +26,8 @@ class BatchTables:
     """Tables partitioned by ``batch_id`` under one run folder.
 
     ``write`` overwrites the batch's own partition, ``before`` reads the partitions of earlier
-    batches, ``upto`` those up to and including a batch. Each table starts with an empty
-    partition ``batch_id=-1`` so that reads never find a missing folder.
+    batches, ``upto`` those up to and including a batch. A table nothing was written to yet
+    reads as empty.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -39,8 +40,6 @@ class BatchTables:
 
     def declare(self, name: str, schema: T.StructType) -> None:
         self.schemas[name] = schema
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id=-1")
 
     def write(self, name: str, df: DataFrame, batch_id: int | str) -> None:
         df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(
@@ -48,7 +47,12 @@ class BatchTables:
 
     def all(self, name: str) -> DataFrame:
         schema = T.StructType(self.schemas[name].fields + [T.StructField("batch_id", T.LongType())])
-        return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        try:
+            return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def before(self, name: str, batch_id: int) -> DataFrame:
         return self.all(name).where(F.col("batch_id") < batch_id)
