@@ -14,6 +14,7 @@ import sys
 from clickpulse.plans import audit, feed, items, pages, publish
 from clickpulse.session import build_session
 from clickpulse.streaming import jobs as streams
+from clickpulse.streaming import live
 
 JOBS = {
     "ingest_behavior": feed.ingest_behavior,
@@ -73,6 +74,7 @@ JOBS = {
     "stream_hot_pages": streams.stream_hot_pages,
     "hot_pages_changelog": streams.hot_pages_changelog,
     "hot_items_changelog": streams.hot_items_changelog,
+    "live_item_counts": live.live_item_counts,
 }
 
 
