@@ -295,8 +295,9 @@ class KeyedTable:
             self.schema = updates.schema
             self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy(
                 "window_hour").parquet(f"{self.root}/data")
-        hours = updates.select("window_hour").distinct()
-        current = self.read().join(F.broadcast(hours), "window_hour", "left_semi")
+        # The hours one batch touches are few; as literals they prune the table's folders.
+        hours = [r[0] for r in updates.select("window_hour").distinct().collect()]
+        current = self.read().where(F.col("window_hour").isin(hours))
         merged = current.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
         staged = f"{self.root}/staging/batch_id={batch_id}"
         merged.write.mode("overwrite").parquet(staged)

@@ -22,6 +22,11 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
 
 
+def window_day(window_end) -> F.Column:
+    """Days since the epoch of a window end, as a partition value."""
+    return F.floor(F.unix_seconds(window_end) / 86_400).cast("bigint")
+
+
 class BatchTables:
     """Tables partitioned by ``batch_id`` under one run folder.
 
@@ -34,19 +39,31 @@ class BatchTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas: dict[str, T.StructType] = {}
+        self.by_day: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def declare(self, name: str, schema: T.StructType) -> None:
+    def declare(self, name: str, schema: T.StructType, by_window_day: bool = False) -> None:
+        """Register a table. With ``by_window_day`` each batch's rows are further partitioned by
+        the UTC day of ``window_end``, so that reads for a few windows skip all other days."""
         self.schemas[name] = schema
+        if by_window_day:
+            self.by_day.add(name)
 
     def write(self, name: str, df: DataFrame, batch_id: int | str) -> None:
-        df.select(*self.schemas[name].fieldNames()).write.mode("overwrite").parquet(
-            f"{self.path(name)}/batch_id={batch_id}")
+        rows = df.select(*self.schemas[name].fieldNames())
+        writer = rows.write.mode("overwrite")
+        if name in self.by_day:
+            writer = rows.withColumn("window_day", window_day(F.col("window_end"))).write.mode(
+                "overwrite").partitionBy("window_day")
+        writer.parquet(f"{self.path(name)}/batch_id={batch_id}")
 
     def all(self, name: str) -> DataFrame:
-        schema = T.StructType(self.schemas[name].fields + [T.StructField("batch_id", T.LongType())])
+        extra = [T.StructField("batch_id", T.LongType())]
+        if name in self.by_day:
+            extra.append(T.StructField("window_day", T.LongType()))
+        schema = T.StructType(self.schemas[name].fields + extra)
         try:
             return self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(self.path(name))
         except AnalysisException as error:
@@ -64,7 +81,7 @@ class BatchTables:
         """The row of the latest batch per key."""
         rows = self.all(name)
         last = rows.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, keys + ["batch_id"]).drop("batch_id")
+        return rows.join(last, keys + ["batch_id"]).drop("batch_id", "window_day")
 
 
 def run_until_caught_up(stream: DataFrame, on_batch, checkpoint: str, name: str | None = None) -> None:

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed, not_reached
-from clickpulse.streaming.state import BatchTables
+from clickpulse.streaming.state import BatchTables, window_day
 
 # The batch id under which outputs released at the end of a finite replay are written.
 FLUSH_BATCH = 2 ** 62
@@ -59,7 +59,7 @@ class WindowedStream:
         window = [T.StructField("window_end", T.TimestampType())]
         count = [T.StructField("cnt", T.LongType())]
         ranking = window + [T.StructField("row_num", T.LongType())] + list(self.key_fields) + count
-        self.tables.declare("partials", T.StructType(list(self.key_fields) + window + count))
+        self.tables.declare("partials", T.StructType(list(self.key_fields) + window + count), by_window_day=True)
         if self.close_offset_s is not None:
             closed = ranking if self.rank_key else list(self.key_fields) + window + count
             self.tables.declare("closed", T.StructType(closed))
@@ -77,18 +77,13 @@ class WindowedStream:
 
     def _cumulative(self, batch_id: int, windows: DataFrame | None = None) -> DataFrame:
         """Counts summed over the partials of all batches so far, for ``windows`` only (a small
-        table of window ends); the scan is bounded by their range, which the Parquet reader
-        prunes with its statistics."""
+        table of window ends). Only the day folders of those windows are read: the days one
+        batch touches are few, and as literals they prune the state table's folders."""
         partials = self.tables.upto("partials", batch_id)
         if windows is not None:
-            low, high = windows.agg(F.unix_micros(F.min("window_end")),
-                                    F.unix_micros(F.max("window_end"))).first()
-            if low is None:
-                return partials.limit(0).groupBy(*self.keys, "window_end").agg(
-                    F.sum("cnt").cast("bigint").alias("cnt"))
-            in_range = F.col("window_end").between(F.timestamp_micros(F.lit(low)),
-                                                   F.timestamp_micros(F.lit(high)))
-            partials = partials.where(in_range).join(F.broadcast(windows), "window_end", "left_semi")
+            days = [r[0] for r in windows.select(window_day(F.col("window_end"))).distinct().collect()]
+            partials = (partials.where(F.col("window_day").isin(days))
+                        .join(F.broadcast(windows), "window_end", "left_semi"))
         return partials.groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ class WindowedStream:
                                        closers)
             self.tables.write("late", flagged.where("late"), batch_id)
         now = self.clock.record(batch_id, timed)
-        touched = self.tables.all("partials").where(F.col("batch_id") == batch_id)
+        touched = self.tables.all("partials").where(F.col("batch_id") == batch_id).drop("window_day")
         touched_windows = touched.select("window_end").distinct()
 
         if self.close_offset_s is not None:
