@@ -31,7 +31,10 @@ def spread(rows: DataFrame, key: str | None = None) -> DataFrame:
     ``key`` should be unique per row (a feed's sequence number); without one, rows are spread
     by their position in the input, which also splits a large group of identical copies.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    try:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() >= cores:
+            return rows
+    except Exception:  # a remote (Spark Connect) session exposes no partitions to inspect
         return rows
     return rows.repartition(cores, F.col(key) if key else F.monotonically_increasing_id())

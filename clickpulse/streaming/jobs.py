@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import ARRIVAL, arrival_key
+from clickpulse.operators.sizing import spread
 from clickpulse.plans.publish import new_rows_by_key
 from clickpulse.session import run_folder, use_utc
 from clickpulse.sources.access_log import REQUEST_COLUMNS, parse_access_lines
@@ -147,7 +148,7 @@ def _ingest(spark, folder, table, parse, typed_columns, root, max_files, name) -
     tables.declare("bad", T.StructType([sample.schema[c] for c in LINE_COLUMNS + ["reason"]]))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse(batch).persist()
+        parsed = parse(spread(batch, "seq")).persist()
         try:
             tables.write("typed", parsed.where(F.col("reason").isNull()), batch_id)
             tables.write("bad", parsed.where(F.col("reason").isNotNull()), batch_id)

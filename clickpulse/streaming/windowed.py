@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
+from clickpulse.operators.sizing import spread
 from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed, not_reached
 from clickpulse.streaming.state import BatchTables, window_day
 
@@ -93,7 +94,7 @@ class WindowedStream:
     # -- the foreachBatch function ----------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.prepare(batch).persist()
+        events = self.prepare(spread(batch)).persist()
         try:
             self._process(events, batch_id)
         finally:
