@@ -36,6 +36,7 @@ JOBS = {
     "hot_users_hourly": items.hot_users_hourly,
     "hourly_page_view_totals": items.hourly_page_view_totals,
     "hourly_counts_by_behavior": items.hourly_counts_by_behavior,
+    "unique_visitors_hourly": items.unique_visitors_hourly,
     "approx_hot_items_hourly": items.approx_hot_items_hourly,
     "arrival_lag_percentiles": items.arrival_lag_percentiles,
     "item_counts_on_time": items.item_counts_on_time,

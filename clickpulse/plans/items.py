@@ -15,7 +15,7 @@ from clickpulse.functions.time import hour_start
 from clickpulse.operators.lateness import ARRIVAL, arrival_key, fully_late, on_time_pairs
 from clickpulse.operators.ranking import rank_all, ranking_order, top_n
 from clickpulse.operators.sketches import heavy_hitters, lag_percentiles
-from clickpulse.operators.windows import windowed_counts
+from clickpulse.operators.windows import window_of, windowed_counts
 from clickpulse.session import use_utc
 from clickpulse.sources.tables import BEHAVIOR_EVENTS_SCHEMA, behavior_events
 
@@ -151,6 +151,17 @@ def hourly_page_view_totals(spark: SparkSession, folder: str) -> DataFrame:
     return windowed_counts(page_views(_events(spark, folder)), [], HOUR)
 
 
+def unique_visitors_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users with at least one page view per UTC hour, the visitor half of the hourly
+    page-view report. Spark runs the distinct count as two aggregations, (hour, user) then
+    hour, both combined map-side, so a scraping user with a huge share of rows costs one
+    partial row per task."""
+    views = page_views(_events(spark, folder)).where(F.col("ts").isNotNull())
+    return (views.groupBy(window_of(F.col("ts"), HOUR).alias("_w"))
+            .agg(F.countDistinct("user_id").alias("users"))
+            .select(F.col("_w.end").alias("window_end"), "users"))
+
+
 def hourly_counts_by_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per UTC hour and behaviour value as stored; null behaviour is a group of its own."""
     counts = windowed_counts(_events(spark, folder), ["behavior"], HOUR)

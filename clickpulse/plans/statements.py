@@ -164,6 +164,11 @@ HOT_USERS_HOURLY_SQL = _top(_window_counts("behavior_events", "user_id", 3600, 3
 HOURLY_PAGE_VIEW_TOTALS_SQL = _window_counts("behavior_events", "", 3600, 3600, "behavior = 'pv'")
 HOURLY_COUNTS_BY_BEHAVIOR_SQL = f"""
 SELECT window_end, behavior, cnt FROM ({_window_counts("behavior_events", "behavior", 3600, 3600, "true")})"""
+UNIQUE_VISITORS_HOURLY_SQL = """
+SELECT to_timestamp((CAST(floor(epoch(ts) / 3600) AS BIGINT) + 1) * 3600) AS window_end,
+       count(DISTINCT user_id) AS users
+FROM behavior_events WHERE behavior = 'pv' AND ts IS NOT NULL
+GROUP BY 1"""
 PUBLISH_HOT_ITEMS_SQL = f"""
 SELECT CAST(window_end AT TIME ZONE 'UTC' AS DATE) AS day, window_end, row_num, item_id, cnt
 FROM ({TOP_ITEMS_PER_WINDOW_SQL})"""
