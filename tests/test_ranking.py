@@ -12,7 +12,7 @@ def _counts(spark):
     return spark.createDataFrame(hot + cold, "g long, key long, cnt long")
 
 
-def _reference(counts):
+def _row_number_ranking(counts):
     window = Window.partitionBy("g").orderBy(F.col("cnt").desc(), F.col("key"))
     return counts.withColumn("row_num", F.row_number().over(window).cast("bigint"))
 
@@ -20,7 +20,7 @@ def _reference(counts):
 def test_rank_all_matches_row_number_when_one_group_dominates(spark):
     counts = _counts(spark).repartition(7)
     got = sorted(map(tuple, rank_all(counts, ["g"], ranking_order("key")).select("g", "key", "cnt", "row_num").collect()))
-    want = sorted(map(tuple, _reference(counts).select("g", "key", "cnt", "row_num").collect()))
+    want = sorted(map(tuple, _row_number_ranking(counts).select("g", "key", "cnt", "row_num").collect()))
     assert got == want
 
 
@@ -29,5 +29,5 @@ def test_top_n_cuts_ties_without_extra_rows(spark):
     top = top_n(counts, ["g"], ranking_order("key"), 5)
     assert top.groupBy("g").count().where("count > 5").count() == 0
     got = sorted(map(tuple, top.select("g", "key", "row_num").collect()))
-    want = sorted(map(tuple, _reference(counts).where("row_num <= 5").select("g", "key", "row_num").collect()))
+    want = sorted(map(tuple, _row_number_ranking(counts).where("row_num <= 5").select("g", "key", "row_num").collect()))
     assert got == want
