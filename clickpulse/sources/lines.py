@@ -50,7 +50,7 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
 
 
-def land(parsed: DataFrame, typed_columns: list[str], path: str, mode: str = "overwrite") -> None:
+def land(parsed: DataFrame, typed_columns: list[str], path: str, mode: str = "errorifexists") -> None:
     """Write a parsed feed in one pass: typed rows under ``ok=true``, set-aside lines under
     ``ok=false``, both in one table partitioned by ``ok``."""
     keep = list(dict.fromkeys(LINE_COLUMNS + typed_columns + ["reason"]))
