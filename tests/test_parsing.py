@@ -103,3 +103,18 @@ def test_every_line_lands_in_exactly_one_output(spark):
     bad = parsed.where("reason IS NOT NULL").count()
     assert good + bad == len(ACCESS_CASES)
     assert parsed.where("reason IS NULL AND (ip IS NULL OR ts IS NULL OR url IS NULL)").count() == 0
+
+
+def test_land_writes_typed_and_set_aside_lines_in_one_table(spark, tmp_path):
+    from clickpulse.sources.behavior_feed import EVENT_COLUMNS
+    from clickpulse.sources.lines import land
+
+    lines = raw_lines(spark, [line for line, _ in BEHAVIOR_CASES])
+    path = str(tmp_path / "landed")
+    land(parse_behavior_lines(lines), EVENT_COLUMNS, path)
+    landed = spark.read.parquet(path)
+    good = sum(1 for _, expected in BEHAVIOR_CASES if expected is not None)
+    assert landed.where("ok").count() == good
+    assert landed.where("NOT ok AND reason IS NOT NULL").count() == len(BEHAVIOR_CASES) - good
+    with pytest.raises(Exception):
+        land(parse_behavior_lines(lines), EVENT_COLUMNS, path)
