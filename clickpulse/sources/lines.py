@@ -51,8 +51,9 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def land(parsed: DataFrame, typed_columns: list[str], path: str, mode: str = "errorifexists") -> None:
-    """Write a parsed feed in one pass: typed rows under ``ok=true``, set-aside lines under
-    ``ok=false``, both in one table partitioned by ``ok``."""
+    """Write a parsed feed in one pass: typed rows under ``status=typed``, set-aside lines with
+    their reason under ``status=set_aside``, both in one table partitioned by ``status``."""
     keep = list(dict.fromkeys(LINE_COLUMNS + typed_columns + ["reason"]))
-    (parsed.select(*keep, F.col("reason").isNull().alias("ok"))
-     .write.mode(mode).partitionBy("ok").parquet(path))
+    status = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("set_aside"))
+    (parsed.select(*keep, status.alias("status"))
+     .write.mode(mode).partitionBy("status").parquet(path))

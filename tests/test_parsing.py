@@ -114,7 +114,7 @@ def test_land_writes_typed_and_set_aside_lines_in_one_table(spark, tmp_path):
     land(parse_behavior_lines(lines), EVENT_COLUMNS, path)
     landed = spark.read.parquet(path)
     good = sum(1 for _, expected in BEHAVIOR_CASES if expected is not None)
-    assert landed.where("ok").count() == good
-    assert landed.where("NOT ok AND reason IS NOT NULL").count() == len(BEHAVIOR_CASES) - good
+    assert landed.where("status = 'typed' AND reason IS NULL").count() == good
+    assert landed.where("status = 'set_aside' AND reason IS NOT NULL").count() == len(BEHAVIOR_CASES) - good
     with pytest.raises(Exception):
         land(parse_behavior_lines(lines), EVENT_COLUMNS, path)
