@@ -63,7 +63,8 @@ def window_closers(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: i
             .unionByName(needed)
             .withColumn("_day", F.floor(F.col("_v") / _DAY_SECONDS)))
     # Suffix minimum in two levels so that no single task sees the whole grid: within each
-    # day, then across the (few) later days.
+    # day, then across the (few) later days. The per-day minima are joined back without a
+    # hint; adaptive execution broadcasts them once it has measured how small they are.
     within_day = Window.partitionBy("_day").orderBy(F.col("_v").desc()).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     later_days = Window.orderBy(F.col("_day").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -71,7 +72,7 @@ def window_closers(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: i
                .select("_day", F.min("_dk").over(later_days).alias("_later")))
     return (grid.withColumn("_within", F.min("_k").over(within_day))
             .where("_need")
-            .join(F.broadcast(per_day), "_day")
+            .join(per_day, "_day")
             .select(F.timestamp_seconds("_v").alias("window_end"),
                     F.least("_within", "_later").alias("closed_by")))
 

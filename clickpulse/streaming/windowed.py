@@ -84,7 +84,7 @@ class WindowedStream:
         if windows is not None:
             days = [r[0] for r in windows.select(window_day(F.col("window_end"))).distinct().collect()]
             partials = (partials.where(F.col("window_day").isin(days))
-                        .join(F.broadcast(windows), "window_end", "left_semi"))
+                        .join(windows, "window_end", "left_semi"))
         return partials.groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ class WindowedStream:
             self.tables.write("published", self._rank(self._cumulative(batch_id, releasing)), batch_id)
 
     def _latest_before(self, name: str, batch_id: int, windows: DataFrame) -> DataFrame:
-        rows = self.tables.before(name, batch_id).join(F.broadcast(windows), "window_end", "left_semi")
+        rows = self.tables.before(name, batch_id).join(windows, "window_end", "left_semi")
         last = rows.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
         return rows.join(last, ["window_end", "batch_id"]).drop("batch_id")
 
