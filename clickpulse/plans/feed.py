@@ -17,8 +17,8 @@ from clickpulse.operators.lateness import ARRIVAL, arrival_key, closers_table, o
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.session import use_utc
 from clickpulse.sources.behavior_feed import (EVENT_COLUMNS, behavior_bad_lines_from,
-                                              behavior_events_from_lines)
-from clickpulse.sources.lines import OnBadLine
+                                              behavior_events_from_lines, parse_behavior_lines)
+from clickpulse.sources.lines import OnBadLine, set_aside
 from clickpulse.sources.tables import behavior_lines
 
 RANKING_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
@@ -46,17 +46,21 @@ WHERE row_num <= :n
 """
 
 
-def parsed_events(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
-    """Typed events of the raw feed with their arrival key."""
+def parsed_events(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP,
+                  bad_lines_path: str | None = None) -> DataFrame:
+    """Typed events of the raw feed with their arrival key; malformed lines are skipped (and
+    written to ``bad_lines_path`` when given) or fail the run."""
     use_utc(spark)
-    events = behavior_events_from_lines(behavior_lines(spark, folder), on_bad)
+    lines = behavior_lines(spark, folder)
+    set_aside(parse_behavior_lines(lines), bad_lines_path)
+    events = behavior_events_from_lines(lines, on_bad)
     return events.withColumn(ARRIVAL, arrival_key("received_at"))
 
 
-def ingest_behavior(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
+def ingest_behavior(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP,
+                    bad_lines_path: str | None = None) -> DataFrame:
     """Typed events, one per well-formed line, with the line's seq, received_at and source."""
-    use_utc(spark)
-    return behavior_events_from_lines(behavior_lines(spark, folder), on_bad).select(*EVENT_COLUMNS)
+    return parsed_events(spark, folder, on_bad, bad_lines_path).select(*EVENT_COLUMNS)
 
 
 def behavior_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +79,12 @@ def hot_items_ranking(events: DataFrame, size_s: int = 60, slide_s: int = 5, n:
 
 
 def hot_items(spark: SparkSession, folder: str, size_s: int = 60, slide_s: int = 5, n: int = 5,
-              lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
+              lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SKIP,
+              bad_lines_path: str | None = None) -> DataFrame:
     """The n most-viewed items per 60 s window sliding by 5 s, ignoring views whose windows had
     already closed when they arrived."""
-    return hot_items_ranking(parsed_events(spark, folder, on_bad), size_s, slide_s, n, lateness_s)
+    events = parsed_events(spark, folder, on_bad, bad_lines_path)
+    return hot_items_ranking(events, size_s, slide_s, n, lateness_s)
 
 
 def hot_items_report(spark: SparkSession, folder: str, key_label: str = "item_id",
@@ -89,10 +95,10 @@ def hot_items_report(spark: SparkSession, folder: str, key_label: str = "item_id
 
 def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s: int = 300,
                   n: int = 5, lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SKIP,
-                  view_name: str = "behavior_parsed") -> DataFrame:
+                  view_name: str = "behavior_parsed", bad_lines_path: str | None = None) -> DataFrame:
     """The n most-viewed items per one-hour window sliding by five minutes, stated in SQL over
     a view of the parsed feed."""
-    events = parsed_events(spark, folder, on_bad).withColumnRenamed(ARRIVAL, "arrival")
+    events = parsed_events(spark, folder, on_bad, bad_lines_path).withColumnRenamed(ARRIVAL, "arrival")
     events.createOrReplaceTempView(view_name)
     closers = closers_table(events.withColumnRenamed("arrival", ARRIVAL), size_s, slide_s, lateness_s)
     closers_view = f"{view_name}_closers"
@@ -102,10 +108,10 @@ def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s:
 
 
 def page_views_hourly(spark: SparkSession, folder: str, size_s: int = 3600, lateness_s: int = 60,
-                      on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
+                      on_bad: OnBadLine | str = OnBadLine.SKIP, bad_lines_path: str | None = None) -> DataFrame:
     """Site-wide views per hour from the raw feed, revising an hour's count for 60 s after it
     closes and dropping later views."""
-    events = parsed_events(spark, folder, on_bad)
+    events = parsed_events(spark, folder, on_bad, bad_lines_path)
     views = events.where(F.col("behavior") == "pv")
     pairs = on_time_pairs(views, events, size_s, size_s, lateness_s)
     return pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))

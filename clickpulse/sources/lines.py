@@ -1,8 +1,9 @@
 """What to do with raw lines that fail parsing.
 
-Every parser returns the lines with a ``reason`` column, null for a well-formed line. A job then
-either skips the malformed lines, fails the run on the first one, or sets them aside in a
-quarantine table, which is the default for landing jobs.
+Every parser returns the lines with a ``reason`` column, null for a well-formed line. A job
+either skips the malformed lines (``on_bad="skip"``) or fails the run on the first one
+(``on_bad="fail"``); given a ``bad_lines_path`` it also sets them aside there, each with its
+reason, so that nothing is lost silently.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ LINE_COLUMNS = ["seq", "received_at", "source", "line"]
 class OnBadLine(str, Enum):
     SKIP = "skip"
     FAIL = "fail"
-    QUARANTINE = "quarantine"
 
 
 def evaluate_once(parsed: DataFrame) -> DataFrame:
@@ -50,6 +50,13 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*LINE_COLUMNS, "reason")
 
 
+def set_aside(parsed: DataFrame, path: str | None) -> None:
+    """Write the malformed lines of a parsed feed to ``path`` (when given), exactly as stored
+    and with their reason. An existing path is never replaced."""
+    if path:
+        malformed(parsed).write.mode("errorifexists").parquet(path)
+
+
 def land(parsed: DataFrame, typed_columns: list[str], path: str, mode: str = "errorifexists") -> None:
     """Write a parsed feed in one pass: typed rows under ``status=typed``, set-aside lines with
     their reason under ``status=set_aside``, both in one table partitioned by ``status``."""

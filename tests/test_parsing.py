@@ -118,3 +118,18 @@ def test_land_writes_typed_and_set_aside_lines_in_one_table(spark, tmp_path):
     assert landed.where("status = 'set_aside' AND reason IS NOT NULL").count() == len(BEHAVIOR_CASES) - good
     with pytest.raises(Exception):
         land(parse_behavior_lines(lines), EVENT_COLUMNS, path)
+
+
+def test_jobs_set_malformed_lines_aside_or_fail(spark, tmp_path):
+    from clickpulse.plans import feed
+    from tests.util import write_folder
+
+    lines = raw_lines(spark, [line for line, _ in BEHAVIOR_CASES])
+    folder = write_folder({"behavior_lines": lines}, str(tmp_path / "in"))
+    aside = str(tmp_path / "bad")
+    feed.hot_items(spark, folder, bad_lines_path=aside).collect()
+    bad = spark.read.parquet(aside)
+    assert bad.count() == sum(1 for _, expected in BEHAVIOR_CASES if expected is None)
+    assert bad.where("reason IS NULL").count() == 0
+    with pytest.raises(Exception, match="malformed line"):
+        feed.hot_items(spark, folder, on_bad="fail").collect()
