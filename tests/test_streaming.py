@@ -143,3 +143,16 @@ def test_a_replayed_batch_changes_nothing(spark, source, tmp_path):
     first = rows_of(job.tables.all("revisions")), rows_of(job.tables.all("changes"))
     job.process(lines, 0)
     assert (rows_of(job.tables.all("revisions")), rows_of(job.tables.all("changes"))) == first
+
+
+def test_windows_closed_before_a_restart_are_not_appended_again(spark, source, tmp_path):
+    folder = str(tmp_path / "in")
+    work = str(tmp_path / "work")
+    _land(spark, source, folder, "behavior_events", range(2))
+    jobs.stream_item_counts(spark, folder, workdir=work, max_files_per_trigger=1)
+    _land(spark, source, folder, "behavior_events", range(2, CHUNKS))
+    counts = jobs.stream_item_counts(spark, folder, workdir=work, max_files_per_trigger=1)
+    # The first run's flush released the windows still open then; the resumed run's flush
+    # replaces that release, so each window is in the table once.
+    assert counts.groupBy("item_id", "window_end").count().where("count > 1").count() == 0
+    assert rows_of(counts) == rows_of(items.item_counts_on_time(spark, source))
