@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from clickpulse.functions.report import write_reports
 from clickpulse.plans import audit, feed, items, pages, publish
 from clickpulse.session import build_session
 from clickpulse.streaming import jobs as streams
@@ -87,6 +88,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     parser.add_argument("--shuffle-partitions", type=int, default=None)
     parser.add_argument("--mode", default="errorifexists", choices=["overwrite", "errorifexists"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "text"],
+                        help="text writes a report job's reports as text files")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -95,7 +98,13 @@ def main(argv: list[str] | None = None) -> int:
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
     spark = build_session(f"clickpulse-{args.job}", args.master, args.shuffle_partitions)
-    JOBS[args.job](spark, args.tables).write.mode(args.mode).parquet(args.out)
+    result = JOBS[args.job](spark, args.tables)
+    if args.format == "text":
+        if "report" not in result.columns:
+            parser.error("--format text is for report jobs")
+        write_reports(result, args.out, args.mode)
+    else:
+        result.write.mode(args.mode).parquet(args.out)
     return 0
 
 

@@ -28,3 +28,9 @@ def render_reports(ranking: DataFrame, key: str, key_label: str | None = None,
                     F.concat_ws("\n", F.concat(F.lit(f"{header_label}="), utc_text(F.col("window_end"))),
                                 F.array_join(F.transform("_lines", lambda x: x["line"]), "\n"))
                     .alias("report")))
+
+
+def write_reports(reports: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write reports as text files, one report after another in window order, each report's
+    lines as written; by default an existing path is never replaced."""
+    reports.orderBy("window_end").select("report").write.mode(mode).text(path)

@@ -3,8 +3,10 @@ stream to its end and returns the table it wrote, read back.
 
 ``workdir`` holds the stream's checkpoint and state; pass the same folder again to resume a
 stopped run (a new one under the shared checkpoint folder is taken when it is omitted), and
-``max_files_per_trigger`` to cut the input into more micro-batches. A finite replay ends with a
-flush that closes the windows still open, as the end of a file closes every window.
+``max_files_per_trigger`` to cut the input into more micro-batches. With ``finish=True`` (the
+default) the end of the input is the end of the stream: windows still open are released, as the
+end of a file closes every window. Pass ``finish=False`` to stop a live stream without releasing
+them; a later run over the same ``workdir`` carries on.
 """
 
 from __future__ import annotations
@@ -70,41 +72,44 @@ def _start(spark: SparkSession, job: str, workdir: str | None) -> str:
 
 
 def _replay(spark, job: WindowedStream, folder: str, table: str, root: str, max_files: int | None,
-            name: str) -> WindowedStream:
+            name: str, finish: bool = False) -> WindowedStream:
     run_until_caught_up(read_stream(spark, folder, table, max_files), job.process, f"{root}/checkpoint", name)
+    if finish:
+        job.flush()
     return job
 
 
 # -- typed events ------------------------------------------------------------------------------
 
 def stream_item_counts(spark: SparkSession, folder: str, workdir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """Views per item per 60 s / 5 s window, each window's counts appended once when the
     clock reaches its end; views arriving after their window closed are not counted."""
     root = _start(spark, "stream_item_counts", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, item_views, ITEM, 60, 5, close_offset_s=0)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "item_counts").flush()
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "item_counts", finish)
     return job.closed().select("item_id", "window_end", "cnt")
 
 
 def stream_hot_items(spark: SparkSession, folder: str, workdir: str | None = None,
-                     max_files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+                     max_files_per_trigger: int | None = None, n: int = 5, finish: bool = True) -> DataFrame:
     """Top n items per 60 s / 5 s window, each window's ranking appended once, when the clock
     reaches its end plus one second."""
     root = _start(spark, "stream_hot_items", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, item_views, ITEM, 60, 5,
                          rank_key="item_id", n=n, close_offset_s=1)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items").flush()
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items", finish)
     return job.closed().select("window_end", "row_num", "item_id", "cnt")
 
 
 def stream_hot_items_hourly(spark: SparkSession, folder: str, workdir: str | None = None,
-                            max_files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+                            max_files_per_trigger: int | None = None, n: int = 5,
+                            finish: bool = True) -> DataFrame:
     """Top n items per one-hour window sliding by five minutes, appended once at close."""
     root = _start(spark, "stream_hot_items_hourly", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, item_views, ITEM, 3600, 300,
                          rank_key="item_id", n=n, close_offset_s=0)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items_hourly").flush()
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items_hourly", finish)
     return job.closed().select("window_end", "row_num", "item_id", "cnt")
 
 
@@ -246,12 +251,12 @@ class HotPagesStream:
 
 
 def stream_hot_pages(spark: SparkSession, folder: str, workdir: str | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
     """The hot pages job as one streaming pass; returns its ranking table (latest version per
     window). Its counts and late tables are under the same work folder."""
     root = _start(spark, "stream_hot_pages", workdir)
     pages = HotPagesStream(spark, root)
-    _replay(spark, pages.job, folder, "access_lines", root, max_files_per_trigger, "hot_pages").flush()
+    _replay(spark, pages.job, folder, "access_lines", root, max_files_per_trigger, "hot_pages", finish)
     return pages.rankings()
 
 
