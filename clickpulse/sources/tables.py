@@ -41,7 +41,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def behavior_events(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "behavior_events")
+    """The typed behaviour events, spread over the cores before the window expansion."""
+    return spread(read_table(spark, folder, "behavior_events"), "seq")
 
 
 def behavior_lines(spark: SparkSession, folder: str) -> DataFrame:

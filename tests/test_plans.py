@@ -11,7 +11,9 @@ def _plan(df) -> str:
 def test_view_filter_and_pruning_reach_the_scan(spark, data_root):
     plan = _plan(items.top_items_per_window(spark, f"{data_root}/sf0.001"))
     assert "PushedFilters: [IsNotNull(behavior), EqualTo(behavior,pv)" in plan
-    assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in plan
+    schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    assert "item_id" in schema and "ts" in schema
+    assert not any(unused in schema for unused in ("user_id", "category_id", "arrived_at"))
 
 
 def test_top_n_is_cut_before_the_shuffle(spark, data_root):
