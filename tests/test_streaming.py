@@ -156,3 +156,29 @@ def test_windows_closed_before_a_restart_are_not_appended_again(spark, source, t
     # replaces that release, so each window is in the table once.
     assert counts.groupBy("item_id", "window_end").count().where("count > 1").count() == 0
     assert rows_of(counts) == rows_of(items.item_counts_on_time(spark, source))
+
+
+def test_revisions_only_grow_and_end_at_the_final_counts(spark, landed, source):
+    revisions = jobs.page_count_revisions(spark, landed, max_files_per_trigger=1).collect()
+    assert len({r["batch_id"] for r in revisions}) > 1
+    last = {}
+    for r in sorted(revisions, key=lambda r: r["batch_id"]):
+        key = (r["url"], r["window_end"])
+        assert r["cnt"] >= last.get(key, 0)
+        last[key] = r["cnt"]
+    final = {(r["url"], r["window_end"]): r["cnt"] for r in pages.page_counts_with_lateness(spark, source).collect()}
+    assert last == final
+
+
+def test_a_replayed_merge_leaves_the_keyed_table_unchanged(spark, tmp_path):
+    rows = [("/a", 10, 1), ("/b", 10, 2), ("/a", 4000, 3)]
+    updates = spark.createDataFrame(rows, "url string, t long, cnt long").select(
+        "url", F.timestamp_seconds("t").alias("window_end"), "cnt")
+    table = jobs.KeyedTable(spark, str(tmp_path / "keyed"), ["url", "window_end"])
+    table.merge(updates, 0)
+    revised = updates.where("url = '/a'").withColumn("cnt", F.col("cnt") + 10)
+    table.merge(revised, 1)
+    first = rows_of(table.read().drop("window_hour"))
+    table.merge(revised, 1)
+    assert rows_of(table.read().drop("window_hour")) == first
+    assert sorted(r[2] for r in first) == [2, 11, 13]
