@@ -23,7 +23,7 @@ from clickpulse.sources.access_log import REQUEST_COLUMNS, parse_access_lines
 from clickpulse.sources.behavior_feed import EVENT_COLUMNS as LINE_EVENT_COLUMNS
 from clickpulse.sources.behavior_feed import parse_behavior_lines
 from clickpulse.sources.lines import LINE_COLUMNS
-from clickpulse.sources.tables import BEHAVIOR_EVENTS_SCHEMA
+from clickpulse.sources.tables import BEHAVIOR_EVENTS_SCHEMA, SCHEMAS
 from clickpulse.streaming.state import BatchTables, read_stream, run_until_caught_up
 from clickpulse.streaming.windowed import WindowedStream
 
@@ -148,7 +148,7 @@ def merge_behavior_events(spark: SparkSession, folder: str, workdir: str | None
 
 def _ingest(spark, folder, table, parse, typed_columns, root, max_files, name) -> BatchTables:
     tables = BatchTables(spark, f"{root}/state")
-    sample = parse(spark.createDataFrame([], read_stream(spark, folder, table).schema))
+    sample = parse(spark.createDataFrame([], SCHEMAS[table]))
     tables.declare("typed", T.StructType([sample.schema[c] for c in typed_columns]))
     tables.declare("bad", T.StructType([sample.schema[c] for c in LINE_COLUMNS + ["reason"]]))
 

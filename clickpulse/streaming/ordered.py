@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.operators.lateness import ARRIVAL, flag_fully_late, on_time_pairs
+from clickpulse.operators.lateness import flag_fully_late, on_time_pairs
 from clickpulse.streaming.state import BatchTables
 
 CLOCK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
@@ -91,4 +91,4 @@ def batch_late_flags(counted: DataFrame, timed: DataFrame, prior_max, size_s: in
     return flagged.withColumn("late", F.col("late") | expired_before)
 
 
-__all__ = ["ARRIVAL", "Clock", "batch_late_flags", "batch_pairs", "crossed", "not_reached", "still_open"]
+__all__ = ["Clock", "batch_late_flags", "batch_pairs", "crossed", "not_reached", "still_open"]

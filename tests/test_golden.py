@@ -1,9 +1,6 @@
 """Hand-derived cases for window boundaries, ties, short windows and partial lateness."""
 
-from pyspark.sql import functions as F
-
 from clickpulse.plans import feed, items, pages
-from clickpulse.sources.tables import RAW_LINES_SCHEMA
 from tests.util import at, epoch, raw_lines, rows_of, typed_events, write_folder
 
 
