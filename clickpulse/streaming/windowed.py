@@ -115,19 +115,48 @@ class WindowedStream:
         now = self.clock.record(batch_id, timed)
         touched = self.tables.all("partials").where(F.col("batch_id") == batch_id).drop("window_day")
         touched_windows = touched.select("window_end").distinct()
+        sets = {"touched": touched_windows} if self.revisions or self.changelog else {}
+        if self.close_offset_s is not None:
+            sets["closing"] = self._crossing(batch_id, self.close_offset_s, prior, now)
+        if self.hold_s is not None:
+            releasing = self._crossing(batch_id, self.hold_s, prior, now)
+            if prior is not None:
+                # Windows released earlier are published again when this batch revised them.
+                again = touched_windows.where(~not_reached(F.col("window_end"), self.hold_s, prior))
+                releasing = releasing.unionByName(again).distinct()
+            sets["releasing"] = releasing
+        sets = {name: windows.persist() for name, windows in sets.items()}
+        needed = None
+        for windows in sets.values():
+            needed = windows if needed is None else needed.unionByName(windows)
+        # Cumulative counts once per batch, for every window some output needs.
+        cumulative = self._cumulative(batch_id, needed.distinct()).persist()
+        try:
+            self._emit(batch_id, touched, sets, cumulative)
+        finally:
+            cumulative.unpersist()
+            for windows in sets.values():
+                windows.unpersist()
+
+    def _crossing(self, batch_id: int, offset_s: int, prior: int | None, now: int | None) -> DataFrame:
+        """Window ends with counts so far that the clock passed, plus ``offset_s``, in this batch."""
+        return (self.tables.upto("partials", batch_id)
+                .where(crossed(F.col("window_end"), offset_s, prior, now))
+                .select("window_end").distinct())
+
+    def _emit(self, batch_id: int, touched: DataFrame, sets: dict[str, DataFrame], cumulative: DataFrame) -> None:
+        def counts_of(name: str) -> DataFrame:
+            return cumulative.join(sets[name], "window_end", "left_semi")
 
         if self.close_offset_s is not None:
-            closing = self.tables.upto("partials", batch_id).where(
-                crossed(F.col("window_end"), self.close_offset_s, prior, now)).select("window_end").distinct()
-            counts = self._cumulative(batch_id, closing)
+            counts = counts_of("closing")
             self.tables.write("closed", self._rank(counts) if self.rank_key else counts, batch_id)
         if self.revisions:
             keys = touched.select(*self.keys, "window_end")
-            cumulative = self._cumulative(batch_id, touched_windows).join(keys, self.keys + ["window_end"])
-            self.tables.write("revisions", cumulative, batch_id)
+            self.tables.write("revisions", cumulative.join(keys, self.keys + ["window_end"]), batch_id)
         if self.changelog:
-            current = self._rank(self._cumulative(batch_id, touched_windows))
-            previous = self._latest_before("rankings", batch_id, touched_windows)
+            current = self._rank(counts_of("touched"))
+            previous = self._latest_before("rankings", batch_id, sets["touched"])
             columns = ["window_end", "row_num", *self.keys, "cnt"]
             changes = (current.select(*columns).exceptAll(previous.select(*columns))
                        .withColumn("is_add", F.lit(True))
@@ -136,14 +165,7 @@ class WindowedStream:
             self.tables.write("changes", changes, batch_id)
             self.tables.write("rankings", current, batch_id)
         if self.hold_s is not None:
-            releasing = (self.tables.upto("partials", batch_id)
-                         .where(crossed(F.col("window_end"), self.hold_s, prior, now))
-                         .select("window_end").distinct())
-            if prior is not None:
-                # Windows released earlier are published again when this batch revised them.
-                released_before = touched_windows.where(~not_reached(F.col("window_end"), self.hold_s, prior))
-                releasing = releasing.unionByName(released_before).distinct()
-            self.tables.write("published", self._rank(self._cumulative(batch_id, releasing)), batch_id)
+            self.tables.write("published", self._rank(counts_of("releasing")), batch_id)
 
     def _latest_before(self, name: str, batch_id: int, windows: DataFrame) -> DataFrame:
         rows = self.tables.before(name, batch_id).join(windows, "window_end", "left_semi")
