@@ -38,6 +38,7 @@ JOBS = {
     "hourly_page_view_totals": items.hourly_page_view_totals,
     "hourly_counts_by_behavior": items.hourly_counts_by_behavior,
     "unique_visitors_hourly": items.unique_visitors_hourly,
+    "conversion_funnel_hourly": items.conversion_funnel_hourly,
     "approx_hot_items_hourly": items.approx_hot_items_hourly,
     "arrival_lag_percentiles": items.arrival_lag_percentiles,
     "item_counts_on_time": items.item_counts_on_time,

@@ -162,6 +162,23 @@ def unique_visitors_hourly(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.col("_w.end").alias("window_end"), "users"))
 
 
+def conversion_funnel_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour, the distinct users who viewed, carted, favourited and bought (behaviour
+    exactly ``pv``, ``cart``, ``fav``, ``buy``), and the share of viewers who also bought in
+    that hour. The four distinct counts are combined map-side per (hour, behaviour, user), so a
+    scraping user adds one partial row per task."""
+    events = _events(spark, folder).where(F.col("ts").isNotNull() & F.col("behavior").isin(*KNOWN_BEHAVIORS))
+    per_user = (events.groupBy(window_of(F.col("ts"), HOUR).alias("_w"), "user_id")
+                .agg(*[F.max(F.col("behavior") == b).alias(f"_{b}") for b in KNOWN_BEHAVIORS])
+                .withColumn("_converted", F.col("_pv") & F.col("_buy")))
+    funnel = per_user.groupBy(F.col("_w.end").alias("window_end")).agg(
+        F.count_if("_pv").alias("viewers"), F.count_if("_cart").alias("carters"),
+        F.count_if("_fav").alias("favourers"), F.count_if("_buy").alias("buyers"),
+        F.count_if("_converted").alias("viewers_who_bought"))
+    return funnel.withColumn("view_to_buy", F.when(F.col("viewers") > 0,
+                                                   F.col("viewers_who_bought") / F.col("viewers")))
+
+
 def hourly_counts_by_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per UTC hour and behaviour value as stored; null behaviour is a group of its own."""
     counts = windowed_counts(_events(spark, folder), ["behavior"], HOUR)

@@ -169,6 +169,21 @@ SELECT to_timestamp((CAST(floor(epoch(ts) / 3600) AS BIGINT) + 1) * 3600) AS win
        count(DISTINCT user_id) AS users
 FROM behavior_events WHERE behavior = 'pv' AND ts IS NOT NULL
 GROUP BY 1"""
+CONVERSION_FUNNEL_HOURLY_SQL = """
+WITH per_user AS (
+  SELECT to_timestamp((CAST(floor(epoch(ts) / 3600) AS BIGINT) + 1) * 3600) AS window_end, user_id,
+         bool_or(behavior = 'pv') AS pv, bool_or(behavior = 'cart') AS cart,
+         bool_or(behavior = 'fav') AS fav, bool_or(behavior = 'buy') AS buy
+  FROM behavior_events
+  WHERE ts IS NOT NULL AND behavior IN ('pv', 'cart', 'fav', 'buy')
+  GROUP BY 1, 2
+)
+SELECT window_end, count(*) FILTER (WHERE pv) AS viewers, count(*) FILTER (WHERE cart) AS carters,
+       count(*) FILTER (WHERE fav) AS favourers, count(*) FILTER (WHERE buy) AS buyers,
+       count(*) FILTER (WHERE pv AND buy) AS viewers_who_bought,
+       CASE WHEN count(*) FILTER (WHERE pv) > 0
+            THEN (count(*) FILTER (WHERE pv AND buy))::DOUBLE / count(*) FILTER (WHERE pv) END AS view_to_buy
+FROM per_user GROUP BY 1"""
 PUBLISH_HOT_ITEMS_SQL = f"""
 SELECT CAST(window_end AT TIME ZONE 'UTC' AS DATE) AS day, window_end, row_num, item_id, cnt
 FROM ({TOP_ITEMS_PER_WINDOW_SQL})"""

@@ -29,6 +29,7 @@ CASES = {
     "hourly_page_view_totals": (items.hourly_page_view_totals, sql.HOURLY_PAGE_VIEW_TOTALS_SQL),
     "hourly_counts_by_behavior": (items.hourly_counts_by_behavior, sql.HOURLY_COUNTS_BY_BEHAVIOR_SQL),
     "unique_visitors_hourly": (items.unique_visitors_hourly, sql.UNIQUE_VISITORS_HOURLY_SQL),
+    "conversion_funnel_hourly": (items.conversion_funnel_hourly, sql.CONVERSION_FUNNEL_HOURLY_SQL),
     "item_counts_on_time": (items.item_counts_on_time, sql.ITEM_COUNTS_ON_TIME_SQL),
     "late_item_views": (items.late_item_views, sql.LATE_ITEM_VIEWS_SQL),
     "page_views_with_lateness": (items.page_views_with_lateness, sql.PAGE_VIEWS_WITH_LATENESS_SQL),
@@ -56,7 +57,7 @@ CASES = {
 # Jobs whose rules meet the odd rows most: parsing, filters, copies and lateness.
 ODD = ["ingest_behavior", "ingest_access_log", "ingest_source_audit", "validate_behavior_events",
        "filter_page_views", "item_counts_on_time", "late_item_views", "late_page_views",
-       "hourly_counts_by_behavior", "unique_visitors_hourly", "hot_items", "hot_pages", "late_events"]
+       "hourly_counts_by_behavior", "unique_visitors_hourly", "conversion_funnel_hourly", "hot_items", "hot_pages", "late_events"]
 
 
 def _duck(folder: str):
