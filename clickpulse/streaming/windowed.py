@@ -125,6 +125,8 @@ class WindowedStream:
                 again = touched_windows.where(~not_reached(F.col("window_end"), self.hold_s, prior))
                 releasing = releasing.unionByName(again).distinct()
             sets["releasing"] = releasing
+        if not sets:
+            return
         sets = {name: windows.persist() for name, windows in sets.items()}
         needed = None
         for windows in sets.values():
