@@ -65,3 +65,18 @@ def test_reports_render_ranks_in_order(spark, tmp_path):
                for r in feed.hot_items_report(spark, folder).collect()}
     assert reports[5] == "window_end=2024-01-01 00:00:05\nNo1: item_id=1 views=2\nNo2: item_id=2 views=1"
     assert not reports[5].endswith("\n")
+
+
+def test_hot_items_sql_is_a_query_over_a_named_view_with_n_bound(spark, tmp_path):
+    views = [(1, 0), (1, 1), (2, 2), (3, 3)]
+    lines = [f"100,{item},1,pv,{epoch(t)}" for item, t in views]
+    folder = write_folder({"behavior_lines": raw_lines(spark, lines)}, str(tmp_path))
+    assert ":n" in feed.HOT_ITEMS_SQL and "{events}" in feed.HOT_ITEMS_SQL
+    top1 = feed.hot_items_sql(spark, folder, n=1, view_name="feed_view")
+    assert spark.catalog.tableExists("feed_view")
+    assert {r["row_num"] for r in top1.collect()} == {1}
+    top3 = feed.hot_items_sql(spark, folder, n=3, view_name="feed_view")
+    per_window = {}
+    for r in top3.collect():
+        per_window.setdefault(r["window_end"], []).append(r["item_id"])
+    assert max(len(v) for v in per_window.values()) == 3
