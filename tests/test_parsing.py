@@ -133,3 +133,16 @@ def test_jobs_set_malformed_lines_aside_or_fail(spark, tmp_path):
     assert bad.where("reason IS NULL").count() == 0
     with pytest.raises(Exception, match="malformed line"):
         feed.hot_items(spark, folder, on_bad="fail").collect()
+
+
+def test_access_log_jobs_set_malformed_lines_aside_or_fail(spark, tmp_path):
+    from clickpulse.plans import pages
+    from tests.util import write_folder
+
+    lines = raw_lines(spark, [line for line, _ in ACCESS_CASES])
+    folder = write_folder({"access_lines": lines}, str(tmp_path / "in"))
+    aside = str(tmp_path / "bad")
+    pages.hot_pages(spark, folder, bad_lines_path=aside).collect()
+    assert spark.read.parquet(aside).count() == sum(1 for _, expected in ACCESS_CASES if expected is None)
+    with pytest.raises(Exception, match="malformed line"):
+        pages.hot_pages(spark, folder, on_bad="fail").collect()
