@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickpulse.session import run_folder
 
@@ -18,3 +19,16 @@ def keep(table: DataFrame) -> DataFrame:
     spark, path = table.sparkSession, run_folder(table.sparkSession, "corpus")
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)
+
+
+def row_key() -> Column:
+    """A fingerprint of a document's id and text; only repeated rows share one."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose fingerprint is in ``keys`` (row_key, single), whatever else their
+    columns are called. Of repeated rows one is left where ``single`` is set."""
+    rows = docs.select(F.struct("*").alias("document"), row_key().alias("row_key"), F.monotonically_increasing_id().alias("row"))
+    return (rows.join(keys.distinct(), "row_key").withColumn("row", F.when(~F.col("single"), F.col("row")))
+            .dropDuplicates(["row_key", "row"]).select("document.*"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.corpus import keep, read
+from clickpulse.llm.corpus import keep, only, read, row_key
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 RUNS = 512
@@ -21,7 +21,7 @@ FAN_IN = 8
 
 
 def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, keep_id, group_size, kept and text_sha256 for each row of ``docs`` (doc_id, text).
+    """doc_id, keep_id, group_size, kept, text_sha256 and row_key for each row of ``docs`` (doc_id, text).
 
     Texts are equal when they are the same after deleting white space (U+0020, U+0009 to U+000D);
     a null text counts as empty. Of equal texts the one with the most characters stays, then the
@@ -31,9 +31,9 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = keep(
-        docs.select(F.col("doc_id").cast("long"), F.char_length(text).alias("n_chars"),
+        docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), F.char_length(text).alias("n_chars"),
                     F.regexp_replace(text, WHITE_SPACE, "").alias("solid"))
-        .select("doc_id", "n_chars", F.sha2("solid", 256).alias("text_sha256"), F.xxhash64("solid").alias("verify"),
+        .select("doc_id", "row_key", "n_chars", F.sha2("solid", 256).alias("text_sha256"), F.xxhash64("solid").alias("verify"),
                 F.monotonically_increasing_id().alias("row"), F.pmod(F.spark_partition_id(), F.lit(RUNS)).alias("run")))
 
     best = F.struct((-F.col("n_chars")).alias("fewer"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
@@ -47,7 +47,12 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     groups = runs.groupBy("text_sha256", "verify").agg(F.min("best").alias("best"), F.sum("copies").alias("group_size"))
     return (rows.join(groups, ["text_sha256", "verify"])
             .select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-                    (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256"))
+                    (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", "row_key"))
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every group of equal texts."""
+    return only(docs, exact_duplicate_groups(docs).where("kept").select("row_key", F.lit(True).alias("single")))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

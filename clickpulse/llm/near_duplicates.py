@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.llm.components import smallest_reachable
-from clickpulse.llm.corpus import keep, read
+from clickpulse.llm.corpus import keep, only, read, row_key
 from clickpulse.llm.words import mix, words
 
 SHINGLE_WORDS = 5
@@ -149,7 +149,7 @@ def _unsettled(members: DataFrame, groups: DataFrame, done: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for each row of ``docs`` (doc_id, text).
+    """doc_id, n_shingles, component_id, kept and row_key for each row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id of the group and ``kept`` marks that document. Null,
     empty and blank texts have no shingles and are linked with nothing, not even each other.
@@ -157,7 +157,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     its group has no other. Other columns are ignored; an empty table gives an empty result.
     """
     docs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .withColumn("row_key", F.xxhash64("doc_id", "text")))
+            .withColumn("row_key", row_key()))
     signed = keep(docs.mapInArrow(_sign, "doc_id long, row_key long, n_shingles long, node long, signature binary"))
     classes = (signed.where(F.col("node").isNotNull()).groupBy("node")
                .agg(F.min("row_key").alias("row_key"), F.first("signature").alias("signature")))
@@ -181,12 +181,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             groups = smallest_reachable(links)
         done, width = done + width, width * 4
 
-    labelled = signed.drop("signature", "row_key").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    labelled = signed.drop("signature").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = labelled.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     return (labelled.join(smallest, "group", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
-                    F.col("doc_id").eqNullSafe(component).alias("kept")))
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), "row_key"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of every group: the kept document's. Rows without words all stay."""
+    groups = keep(near_duplicate_groups(docs))
+    linked = (groups.where("kept AND n_shingles > 0").groupBy("component_id")
+              .agg(F.min("row_key").alias("row_key")).select("row_key", F.lit(True).alias("single")))
+    return only(docs, linked.union(groups.where("n_shingles = 0").select("row_key", F.lit(False))))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

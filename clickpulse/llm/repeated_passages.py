@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.corpus import keep, read
+from clickpulse.llm.corpus import keep, read, row_key
 from clickpulse.llm.words import Words, words
 
 WINDOW = 35
@@ -209,7 +209,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Repeated rows are copies of each other. An empty table gives an empty result.
     """
     docs = (docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-            .withColumn("row_key", F.xxhash64("doc_id", "text")))
+            .withColumn("row_key", row_key()))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(2, math.ceil(math.log2(max(size, 1) / BUCKET_BYTES)))
     hits = keep(_find_repeated(docs, _blocks_and_probes, bits, np.uint32))
