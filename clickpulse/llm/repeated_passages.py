@@ -36,7 +36,7 @@ BUCKET_BYTES = 16 << 20
 
 _U64 = np.uint64
 _PACKED = "bucket int, seen binary, asked binary, owners binary, counts binary, places binary"
-_FOUND = "row_key long, places binary"
+_ANSWERED = "share int, owners binary, counts binary, places binary"
 
 # (hash, owner, place, whether the owner asks if the hash occurs elsewhere) of some windows.
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -95,33 +95,48 @@ def _send(entries: Entries, bits: int, kind: type) -> Iterator[tuple]:
             yield bucket, _pack_sorted(cut(some)), cut(hashes[own]).tobytes(), *_by_owner(owner[own], place[own])
 
 
-def _answer(kind: type) -> Callable[[pa.Table], pa.Table]:
-    """For one bucket: the places whose hash occurs twice or more."""
+def _unpack(rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """(owner, place) of all rows."""
+    owner = [np.repeat(np.frombuffer(r["owners"], np.int64), np.frombuffer(r["counts"], np.uint32)) for r in rows]
+    place = [np.frombuffer(r["places"], np.uint32) for r in rows]
+    return np.concatenate([np.empty(0, np.int64), *owner]), np.concatenate([np.empty(0, np.uint32), *place])
+
+
+def _answer(kind: type, bits: int) -> Callable[[pa.Table], pa.Table]:
+    """For one bucket of hashes: the places whose hash occurs twice or more, packed by shares of owners."""
     def answer(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        seen = [_unpack_sorted(r["seen"], kind) for r in rows if r["seen"] is not None]
-        asked = [np.frombuffer(r["asked"], kind) for r in rows if r["asked"] is not None]
-        every = np.sort(np.concatenate([*seen, *asked, np.empty(0, kind)]))
+        asking = [r for r in rows if r["asked"] is not None]
+        asked = np.concatenate([np.empty(0, kind), *(np.frombuffer(r["asked"], kind) for r in asking)])
+        every = np.sort(np.concatenate([asked, *(_unpack_sorted(r["seen"], kind) for r in asking)]))
         twice = every[1:][every[1:] == every[:-1]]
-        keys, places = [], []
-        for r in rows:
-            owner = np.repeat(np.frombuffer(r["owners"], np.int64), np.frombuffer(r["counts"], np.uint32))
-            place = np.frombuffer(r["places"], np.uint32)
-            if r["asked"] is not None:
-                hashes = np.frombuffer(r["asked"], kind)
-                at = np.minimum(np.searchsorted(twice, hashes), max(len(twice) - 1, 0))
-                hit = twice[at] == hashes if len(twice) else np.zeros(len(hashes), bool)
-                owner, place = owner[hit], place[hit]
-            cuts = [*np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])).tolist(), len(owner)] if len(owner) else [0]
-            for low, high in zip(cuts[:-1], cuts[1:]):
-                keys.append(int(owner[low]))
-                places.append(place[low:high].tobytes())
-        return pa.table({"row_key": pa.array(keys, pa.int64()), "places": pa.array(places, pa.binary())})
+        hit = twice[np.minimum(np.searchsorted(twice, asked), len(twice) - 1)] == asked if len(twice) else np.zeros(len(asked), bool)
+        owner, place = _unpack(asking)
+        settled_owner, settled_place = _unpack([r for r in rows if r["asked"] is None])
+        owner, place = np.concatenate([owner[hit], settled_owner]), np.concatenate([place[hit], settled_place])
+        share = owner & ((1 << bits) - 1)
+        order = np.lexsort((owner, share))
+        owner, place, share = owner[order], place[order], share[order]
+        cuts = np.searchsorted(share, np.arange((1 << bits) + 1)).tolist()
+        out = [(i, *_by_owner(owner[low:high], place[low:high])) for i, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
+        columns = list(zip(*out)) or [()] * 4
+        return pa.table({name: pa.array(c, pa.binary() if i else pa.int32())
+                         for i, (name, c) in enumerate(zip(("share", "owners", "counts", "places"), columns))})
     return answer
 
 
+def _by_document(table: pa.Table) -> pa.Table:
+    """One row for each owner in a share, with all its places."""
+    owner, place = _unpack(table.to_pylist())
+    order = np.argsort(owner, kind="stable")
+    owner, place = owner[order], place[order]
+    keys, first = np.unique(owner, return_index=True)
+    found = [part.tobytes() for part in np.split(place, first[1:])] if len(keys) else []
+    return pa.table({"row_key": pa.array(keys, pa.int64()), "found": pa.array(found, pa.binary())})
+
+
 def _find_repeated(rows: DataFrame, windows: Callable[[Words, pa.RecordBatch], Entries], bits: int, kind: type) -> DataFrame:
-    """(row_key, list of packed places) of the windows that ask and occur more than once."""
+    """(row_key, packed places) of the windows that ask and occur more than once."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Entries] = []
         for batch in batches:
@@ -139,8 +154,8 @@ def _find_repeated(rows: DataFrame, windows: Callable[[Words, pa.RecordBatch], E
         return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
                                           ["bucket", "seen", "asked", "owners", "counts", "places"])
 
-    return (rows.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(_answer(kind), _FOUND)
-            .groupBy("row_key").agg(F.collect_list("places").alias("found")))
+    return (rows.mapInArrow(send, _PACKED).groupBy("bucket").applyInArrow(_answer(kind, bits), _ANSWERED)
+            .groupBy("share").applyInArrow(_by_document, "row_key long, found binary"))
 
 
 def _keys(block: Words, batch: pa.RecordBatch) -> np.ndarray:
@@ -162,7 +177,7 @@ def _marks(block: Words, batch: pa.RecordBatch, size: int) -> np.ndarray:
     marks = np.zeros(len(block.hash), bool)
     for i, found in enumerate(batch.column("found").slice(block.first_row, block.rows).to_pylist()):
         if found:
-            at = np.frombuffer(b"".join(found), np.uint32).astype(np.int64) * size + block.bounds[i]
+            at = np.frombuffer(found, np.uint32).astype(np.int64) * size + block.bounds[i]
             marks[at[at < block.bounds[i + 1]]] = True
     return marks
 
