@@ -9,14 +9,14 @@ special tokens, go through the complete tokenizer.
 from __future__ import annotations
 
 import json
+import struct
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
 # Distinct words kept by one task; the table is emptied when full.
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
 
 _PLAIN = regex.compile(r"[!-~\xA1-\xAC\xAE-\xFF]+")
 
@@ -38,36 +38,42 @@ class WordEncoder:
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("|".join(regex.escape(t["content"][:2]) for t in spec["added_tokens"]) or r"(?!)")
         self.letters = _byte_letters()
-        self.piece_ids: dict[str, list[int]] = {}
+        self.piece_ids: dict[str, bytes] = {}
         self.word_ids: dict[bytes, bytes] = {}
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
         ids = self.piece_ids.get(piece)
         if ids is None:
-            spelled = piece if piece.isascii() else "".join(self.letters[b] for b in piece.encode())
-            ids = self.piece_ids[piece] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+            spelled = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
+            ids = self.piece_ids[piece] = _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
         return ids
 
     def _word(self, raw: bytes) -> bytes:
+        if raw.isalpha():  # ASCII letters only: one piece
+            return self._piece(raw.lower().decode())
+        if raw[-1:] in (b".", b",") and raw[:-1].isalpha():
+            return self._piece(raw[:-1].lower().decode()) + self._piece(raw[-1:].decode())
         word = raw.decode("utf-8", "replace")
         if len(word) < 200 and _PLAIN.fullmatch(word) and not self.special.search(word):
-            ids = [i for piece in self.pieces.findall(word.lower()) for i in self._piece(piece)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return b"".join([self._piece(piece) for piece in self.pieces.findall(word.lower())])
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        if len(self.word_ids) > MAX_WORDS:
-            self.word_ids.clear()
-            self.piece_ids.clear()
-        known, out = self.word_ids, []
-        for word in text.split():
-            ids = known.get(word)
-            if ids is None:
-                ids = known[word] = self._word(word)
-            out.append(ids)
-        return b"".join(out)
+        known, words = self.word_ids, text.split()
+        ids = list(map(known.get, words))
+        if None in ids:
+            if len(known) > MAX_WORDS:
+                known.clear()
+                self.piece_ids.clear()
+            for i, word in enumerate(words):
+                if ids[i] is None:
+                    ids[i] = known[word] = known.get(word) or self._word(word)
+        return b"".join(ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
