@@ -11,9 +11,12 @@ sets' Jaccard similarity reaches the threshold, and linked documents form groups
   pair in a thousand, and for far fewer above it.
 * **Verification.** Every candidate is checked on the full sets of 64-bit shingle hashes.
 * **Large groups.** Documents with equal sets are one class from the start. Within a table's
-  bucket all members are compared with the smallest one, and their groups joined; only members
-  that are then still in different groups are compared further, so a bucket of thousands of
-  copies costs one comparison each and yet no link is left out.
+  bucket all members are compared with the smallest one, and their groups joined, so a bucket of
+  thousands of copies costs one comparison each. Links between members of different groups are
+  then looked for among pairs that can still be similar enough: a pair's overlap is at most the
+  number of shingles that the poorer of the two shares with any other candidate, and a sketch of
+  1024 one-bit minhashes must put it within three standard deviations of the threshold. Each such
+  pair is formed once, in the first collection where it agrees.
 """
 
 from __future__ import annotations
@@ -37,9 +40,14 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 COLLECTIONS = 12
 PER_COLLECTION = 2
+# One-bit minhashes of the sketch, in 64-bit words, and how many may differ. At similarity 0.75 an
+# eighth (128) is expected to, with a standard deviation of 10.6.
+SKETCH_WORDS = 16
+SKETCH_DIFFERENCES = 160
 
 _U64 = np.uint64
-_SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, COLLECTIONS * PER_COLLECTION), dtype=_U64)
+_SEEDS, _SKETCH_SEEDS = (np.random.default_rng(seed).integers(1, 1 << 63, (2, n), dtype=_U64)
+                         for seed, n in ((7, COLLECTIONS * PER_COLLECTION), (8, 64 * SKETCH_WORDS)))
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -58,10 +66,14 @@ def _shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
                 yield np.empty(0, _U64)
 
 
+def _minhashes(shingles: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    parts = (shingles[i:i + 512, None] for i in range(0, len(shingles), 512))
+    return np.min([((part ^ seeds[0]) * (seeds[1] | _U64(1))).min(axis=0) for part in parts], axis=0)
+
+
 def _signature(shingles: np.ndarray) -> np.ndarray:
     """One 64-bit value for each collection of minhashes."""
-    parts = (shingles[i:i + 4096, None] for i in range(0, len(shingles), 4096))
-    lowest = np.min([((part ^ _SEEDS[0]) * (_SEEDS[1] | _U64(1))).min(axis=0) for part in parts], axis=0)
+    lowest = _minhashes(shingles, _SEEDS)
     value = lowest[0::PER_COLLECTION]
     for i in range(1, PER_COLLECTION):
         value = mix(value) + lowest[i::PER_COLLECTION]
@@ -127,25 +139,55 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """Members (key, node, pivot, place) of the buckets with two or more classes. Tables whose
-    buckets hold the same members are kept once."""
+    """Members (node, pivot) of the buckets with two or more classes; the pivot is the smallest."""
     keys = classes.select("node", "signature").mapInArrow(_table_keys, "key long, node long")
     bucket = Window.partitionBy("key").orderBy("node")
     members = (keys.withColumn("pivot", F.first("node").over(bucket))
                .withColumn("next", F.lead("node").over(bucket))
-               .withColumn("place", F.row_number().over(bucket))
-               .where((F.col("pivot") != F.col("node")) | F.col("next").isNotNull()).drop("next"))
-    return keep(members)
+               .where((F.col("pivot") != F.col("node")) | F.col("next").isNotNull()))
+    return keep(members.select("node", "pivot").distinct())
 
 
-def _unsettled(members: DataFrame, groups: DataFrame, done: int) -> DataFrame:
-    """Members beyond place ``done``, with their groups, of buckets where these differ."""
-    rest = members.where(F.col("place") > done).join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    mixed = (rest.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
-                                     F.bit_xor(F.xxhash64("node")).alias("members"))
-             .where(F.col("low") != F.col("high"))
-             .groupBy("members").agg(F.min("key").alias("key")).select("key"))
-    return keep(rest.join(mixed, "key"))
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [np.frombuffer(s, _U64) for s in batch.column("shingles").to_pylist()]
+        signatures = [_signature(s).view(np.int64) for s in sets]
+        bits = [np.packbits(_minhashes(s, _SKETCH_SEEDS) >> _U64(20) & _U64(1)).view(np.int64) for s in sets]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
+             pa.array(signatures, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))], ["node", "size", "signature", "sketch"])
+
+
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for node, shingles in zip(batch.column("node").to_pylist(), batch.column("shingles").to_pylist()):
+            hashes = np.frombuffer(shingles, np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), node))], ["shingle", "node"])
+
+
+def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that may still be similar enough, each one once."""
+    own = (sets.mapInArrow(_single_shingles, "shingle long, node long").groupBy("shingle")
+           .agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
+           .groupBy("node").agg(F.count("*").alias("own")))
+    sketches = (sets.mapInArrow(_sketches, "node long, size long, signature array<long>, sketch array<long>")
+                .join(own, "node", "left").join(groups, "node", "left")
+                .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"),
+                        F.coalesce("group", "node").alias("group"),
+                        *(F.col("signature")[i].alias(f"u{i}") for i in range(COLLECTIONS)),
+                        *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)))
+                .where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("size")))
+    sketches = keep(sketches)
+    keyed = sketches.select("*", F.posexplode(F.array(*(f"u{i}" for i in range(COLLECTIONS)))).alias("collection", "value"))
+    a, b = keyed.alias("a"), keyed.alias("b")
+    first_agreement = F.coalesce(*(F.when(F.col(f"a.u{i}") == F.col(f"b.u{i}"), i) for i in range(COLLECTIONS)))
+    differences = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    overlap = F.least("a.shared", "b.shared")
+    return a.join(b, (F.col("a.collection") == F.col("b.collection")) & (F.col("a.value") == F.col("b.value"))
+                  & (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
+                  & ((100 + SIMILARITY_PERCENT) * overlap >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size")))
+                  & (differences <= SKETCH_DIFFERENCES) & (first_agreement == F.col("a.collection"))
+                  ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -167,19 +209,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .mapInArrow(_full_sets, "node long, shingles binary").dropDuplicates(["node"]))
 
     pairs = members.where(F.col("pivot") != F.col("node")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
-    links = keep(_verified(pairs.distinct(), sets))
+    links = keep(_verified(pairs, sets))
     groups = smallest_reachable(links)
-    done, width = 1, 4
-    while not (rest := _unsettled(members, groups, done)).isEmpty():
-        pivots = (rest.where(F.col("place") <= done + width)
-                  .select("key", F.col("node").alias("a"), F.col("group").alias("group_a"), F.col("place").alias("place_a")))
-        pairs = (pivots.join(rest, "key").where((F.col("place") > F.col("place_a")) & (F.col("group") != F.col("group_a")))
-                 .select("a", F.col("node").alias("b")).distinct())
-        found = keep(_verified(pairs, sets))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = smallest_reachable(links)
-        done, width = done + width, width * 4
+    found = keep(_verified(_pairs_between_groups(sets, groups), sets))
+    if not found.isEmpty():
+        groups = smallest_reachable(links.unionByName(found))
 
     labelled = signed.drop("signature").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     smallest = labelled.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest"))
