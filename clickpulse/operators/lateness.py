@@ -25,15 +25,22 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.sizing import broadcast_if_small
 from clickpulse.operators.windows import last_window_end, window_ends
+from clickpulse.session import checkpoint_root
 
 ARRIVAL = "_arrival"
+SEQ_RANGE = 2 ** 64
 
 _DAY_SECONDS = 86_400
 
 
 def arrival_key(at: str, seq: str = "seq") -> Column:
-    """The arrival order of a row as one comparable value: (arrival time, sequence number)."""
-    return F.struct(F.col(at).alias("at"), F.col(seq).alias("seq"))
+    """The arrival order of a row as one number, ordered by (arrival time, sequence number).
+
+    The time's microseconds stand above the 64 bits of the sequence number. Unlike a struct, a
+    number keeps its minimum in a hash aggregation, without sorting the rows.
+    """
+    micros = F.unix_micros(F.col(at)).cast("decimal(18,0)")
+    return (micros * F.lit(str(SEQ_RANGE)).cast("decimal(20,0)") + F.col(seq).cast("decimal(20,0)")).cast("decimal(38,0)")
 
 
 def window_closers(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: int,
@@ -53,6 +60,9 @@ def window_closers(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: i
     closers = (seen_rows.where(F.col(ts).isNotNull())
                .groupBy(group.alias("_g"))
                .agg(F.min(ARRIVAL).alias("_k")))
+    # One row per slide: written once, so that the branches below don't read the events again.
+    checkpoint_root(seen_rows.sparkSession)
+    closers = closers.checkpoint(eager=True)
     key_type = closers.schema["_k"].dataType
     first = F.col("_g") + horizon_s // slide_s + 1
     needed = (closers.select(F.explode(F.sequence(first, first + size_s // slide_s)).alias("_p"))

@@ -21,23 +21,3 @@ def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) ->
     checkpoint_root(table.sparkSession)
     table = table.checkpoint(eager=True)
     return F.broadcast(table) if table.count() <= max_rows else table
-
-
-def spread(scan: DataFrame, key: str | None = None) -> DataFrame:
-    """Repartition a freshly read table over the session's cores when it comes in fewer splits
-    than that (a small or unsplittable file), so that CPU-heavy steps such as parsing or window
-    expansion use every core. Large inputs already arrive in many splits and pass unchanged, so
-    only inputs smaller than a split per core are ever moved.
-
-    ``scan`` must be a plain read: counting the partitions of a plan with shuffles would run
-    them. Hashing by ``key`` keeps the repartition deterministic and lets filters on the read
-    stay in the scan; without a key, rows are spread by their position in the input.
-    """
-    try:
-        cores = scan.sparkSession.sparkContext.defaultParallelism
-        splits = scan.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):  # a remote (Spark Connect) session has no splits to inspect
-        return scan
-    if splits >= cores:
-        return scan
-    return scan.repartition(cores, F.col(key) if key else F.monotonically_increasing_id())

@@ -34,10 +34,14 @@ def publish_by_day(ranking: DataFrame, path: str, first_day: dt.date | None = No
     if last_day is not None:
         rows = rows.where(F.col("day") <= F.lit(last_day))
     (rows.select("day", "window_end", "row_num", "item_id", "cnt")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+
+
 def hot_items_by_window(events: DataFrame, size_s: int = 60, slide_s: int = 5, n: int = 5) -> DataFrame:
     counts = item_counts(events, size_s, slide_s)
     return top_n(counts, ["window_end"], ranking_order("item_id"), n)
@@ -48,7 +52,13 @@ def publish_hot_items(spark: SparkSession, folder: str, path: str | None = None,
     """Publish the per-window hot items ranking by day and return the table read back."""
     use_utc(spark)
     path = path or run_folder(spark, "publish_hot_items")
-    ranking = hot_items_by_window(behavior_events(spark, folder))
+    events = behavior_events(spark, folder)
+    # A window's views lie within its size before its end, so other days need not be read.
+    if first_day is not None:
+        events = events.where(F.col("ts") >= F.lit(_midnight(first_day) - dt.timedelta(seconds=60)))
+    if last_day is not None:
+        events = events.where(F.col("ts") < F.lit(_midnight(last_day) + dt.timedelta(days=1)))
+    ranking = hot_items_by_window(events)
     publish_by_day(ranking, path, first_day, last_day)
     return (spark.read.parquet(path)
             .select("day", "window_end", "row_num", "item_id", "cnt"))

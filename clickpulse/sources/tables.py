@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clickpulse.operators.sizing import spread
-
 BEHAVIOR_EVENTS_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("user_id", T.LongType()),
@@ -41,15 +39,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def behavior_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed behaviour events, spread over the cores before the window expansion."""
-    return spread(read_table(spark, folder, "behavior_events"), "seq")
+    """The typed behaviour events."""
+    return read_table(spark, folder, "behavior_events")
 
 
 def behavior_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw behaviour feed, spread over the cores before it is parsed."""
-    return spread(read_table(spark, folder, "behavior_lines"), "seq")
+    """The raw behaviour feed."""
+    return read_table(spark, folder, "behavior_lines")
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw access log, spread over the cores before it is parsed."""
-    return spread(read_table(spark, folder, "access_lines"), "seq")
+    """The raw access log."""
+    return read_table(spark, folder, "access_lines")

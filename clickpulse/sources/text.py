@@ -2,27 +2,32 @@
 
 ``read_text_lines`` gives such files the shape of a landing table of lines
 (``seq, received_at, source, line``) so that every raw-feed job can run on them: ``source`` is
-the file name, ``received_at`` the file's modification time and ``seq`` the line's position in
-the file (the index of its split, then its position within the split). Arrival order is
-therefore file by file in modification order, line by line within a file.
+the file name, ``received_at`` the file's modification time and ``seq`` the line's number over
+all files, in order of modification time, path and position.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_POSITION_BITS = 33
+from clickpulse.session import checkpoint_root
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` as ``seq, received_at, source, line``."""
-    split_bytes = int(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728").rstrip("b"))
-    raw = spark.read.text(path)
-    position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    split_index = F.floor(F.col("_metadata.file_block_start") / split_bytes).cast("bigint")
-    return raw.select(
-        (F.shiftleft(split_index, _POSITION_BITS) + position).alias("seq"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("_metadata.file_name").alias("source"),
-        F.col("value").alias("line"))
+    """Lines of the text files under ``path`` as ``seq, received_at, source, line``.
+
+    A first pass counts the lines of every split. Splits in file order then give each one the
+    number of its first line, and the rest follows from the position within the split.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.monotonically_increasing_id().alias("id"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("source"), F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("received_at"))
+    checkpoint_root(spark)
+    splits = (lines.groupBy("received_at", "file", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+              .checkpoint(eager=True))
+    earlier = Window.orderBy("received_at", "file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    return lines.join(starts, ["file", "block"]).select(
+        (F.col("start") + F.col("id") - F.col("first")).alias("seq"), "received_at", "source", F.col("value").alias("line"))

@@ -3,20 +3,23 @@ stream to its end and returns the table it wrote, read back.
 
 ``workdir`` holds the stream's checkpoint and state; pass the same folder again to resume a
 stopped run (a new one under the shared checkpoint folder is taken when it is omitted), and
-``max_files_per_trigger`` to cut the input into more micro-batches. With ``finish=True`` (the
-default) the end of the input is the end of the stream: windows still open are released, as the
-end of a file closes every window. Pass ``finish=False`` to stop a live stream without releasing
-them; a later run over the same ``workdir`` carries on.
+``max_files_per_trigger`` to cut the input into more micro-batches. Files may land out of arrival
+order when ``landing_delay_s`` covers the mix; a row that lands later than that stops the run.
+With ``finish=True`` (the default) the end of the input is the end of the stream: the returned table
+includes windows that are still open, as the end of a file closes every window. They are not stored,
+so a later run over the same ``workdir`` carries on. ``finish=False`` returns what was released.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import ARRIVAL, arrival_key
-from clickpulse.operators.sizing import spread
 from clickpulse.plans.publish import new_rows_by_key
 from clickpulse.session import run_folder, use_utc
 from clickpulse.sources.access_log import REQUEST_COLUMNS, parse_access_lines
@@ -24,6 +27,7 @@ from clickpulse.sources.behavior_feed import EVENT_COLUMNS as LINE_EVENT_COLUMNS
 from clickpulse.sources.behavior_feed import parse_behavior_lines
 from clickpulse.sources.lines import LINE_COLUMNS
 from clickpulse.sources.tables import BEHAVIOR_EVENTS_SCHEMA, SCHEMAS
+from clickpulse.streaming.ordered import ArrivalOrder
 from clickpulse.streaming.state import BatchTables, read_stream, run_until_caught_up
 from clickpulse.streaming.windowed import WindowedStream
 
@@ -71,56 +75,62 @@ def _start(spark: SparkSession, job: str, workdir: str | None) -> str:
     return workdir or run_folder(spark, job)
 
 
-def _replay(spark, job: WindowedStream, folder: str, table: str, root: str, max_files: int | None,
-            name: str, finish: bool = False) -> WindowedStream:
-    run_until_caught_up(read_stream(spark, folder, table, max_files), job.process, f"{root}/checkpoint", name)
+def _replay(spark: SparkSession, job: WindowedStream, folder: str, table: str, root: str, max_files: int | None,
+            name: str, landing_delay_s: int, finish: bool,
+            process: Callable[[DataFrame, int], None] | None = None) -> WindowedStream:
+    at = "arrived_at" if table == EVENTS_TABLE else "received_at"
+    in_order = ArrivalOrder(job.tables, SCHEMAS[table], at, process or job.process, landing_delay_s)
+    run_until_caught_up(read_stream(spark, folder, table, max_files), in_order, f"{root}/checkpoint", name)
     if finish:
-        job.flush()
+        in_order.finish()
     return job
 
 
 # -- typed events ------------------------------------------------------------------------------
 
 def stream_item_counts(spark: SparkSession, folder: str, workdir: str | None = None,
-                       max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Views per item per 60 s / 5 s window, each window's counts appended once when the
     clock reaches its end; views arriving after their window closed are not counted."""
     root = _start(spark, "stream_item_counts", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, item_views, ITEM, 60, 5, close_offset_s=0)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "item_counts", finish)
-    return job.closed().select("item_id", "window_end", "cnt")
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "item_counts", landing_delay_s, finish)
+    return job.closed(finish).select("item_id", "window_end", "cnt")
 
 
 def stream_hot_items(spark: SparkSession, folder: str, workdir: str | None = None,
-                     max_files_per_trigger: int | None = None, n: int = 5, finish: bool = True) -> DataFrame:
+                     max_files_per_trigger: int | None = None, n: int = 5,
+                     landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Top n items per 60 s / 5 s window, each window's ranking appended once, when the clock
     reaches its end plus one second."""
     root = _start(spark, "stream_hot_items", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, item_views, ITEM, 60, 5,
                          rank_key="item_id", n=n, close_offset_s=1)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items", finish)
-    return job.closed().select("window_end", "row_num", "item_id", "cnt")
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items", landing_delay_s, finish)
+    return job.closed(finish).select("window_end", "row_num", "item_id", "cnt")
 
 
 def stream_hot_items_hourly(spark: SparkSession, folder: str, workdir: str | None = None,
                             max_files_per_trigger: int | None = None, n: int = 5,
-                            finish: bool = True) -> DataFrame:
+                            landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Top n items per one-hour window sliding by five minutes, appended once at close."""
     root = _start(spark, "stream_hot_items_hourly", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, item_views, ITEM, 3600, 300,
                          rank_key="item_id", n=n, close_offset_s=0)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items_hourly", finish)
-    return job.closed().select("window_end", "row_num", "item_id", "cnt")
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "hot_items_hourly", landing_delay_s, finish)
+    return job.closed(finish).select("window_end", "row_num", "item_id", "cnt")
 
 
 def stream_page_views(spark: SparkSession, folder: str, workdir: str | None = None,
-                      max_files_per_trigger: int | None = None, lateness_s: int = 60) -> DataFrame:
+                      max_files_per_trigger: int | None = None, lateness_s: int = 60,
+                      landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Site-wide views per UTC hour, revised for 60 s after each hour closes; returns the
     latest revision per hour."""
     root = _start(spark, "stream_page_views", workdir)
     job = WindowedStream(spark, f"{root}/state", typed_events, any_views, [], 3600, 3600,
                          horizon_s=lateness_s, revisions=True)
-    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "page_views")
+    _replay(spark, job, folder, EVENTS_TABLE, root, max_files_per_trigger, "page_views", landing_delay_s, finish)
     return job.latest_counts().select("window_end", "cnt")
 
 
@@ -153,7 +163,7 @@ def _ingest(spark, folder, table, parse, typed_columns, root, max_files, name) -
     tables.declare("bad", T.StructType([sample.schema[c] for c in LINE_COLUMNS + ["reason"]]))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse(spread(batch, "seq")).persist()
+        parsed = parse(batch).persist()
         try:
             tables.write("typed", parsed.where(F.col("reason").isNull()), batch_id)
             tables.write("bad", parsed.where(F.col("reason").isNotNull()), batch_id)
@@ -185,13 +195,14 @@ def stream_ingest_access_log(spark: SparkSession, folder: str, workdir: str | No
 
 
 def hot_items_changelog(spark: SparkSession, folder: str, workdir: str | None = None,
-                        max_files_per_trigger: int | None = None, n: int = 5) -> DataFrame:
+                        max_files_per_trigger: int | None = None, n: int = 5,
+                        landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Additions and retractions that keep the hourly hot items ranking (one-hour windows
     sliding by five minutes, top n) current while the raw feed is read as a stream."""
     root = _start(spark, "hot_items_changelog", workdir)
     job = WindowedStream(spark, f"{root}/state", parsed_feed, lambda e: e.where(F.col("behavior") == "pv"),
                          ITEM, 3600, 300, rank_key="item_id", n=n, changelog=True)
-    _replay(spark, job, folder, "behavior_lines", root, max_files_per_trigger, "hot_items_changelog")
+    _replay(spark, job, folder, "behavior_lines", root, max_files_per_trigger, "hot_items_changelog", landing_delay_s, finish)
     return job.changes().select("batch_id", "is_add", "window_end", "row_num", "item_id", "cnt")
 
 
@@ -203,31 +214,34 @@ def _hot_pages_job(spark, root, **outputs) -> WindowedStream:
 
 
 def stream_page_counts(spark: SparkSession, folder: str, workdir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """GET counts per url and 10 s / 5 s window, revised for 60 s after each window closes;
     returns the latest revision per url and window."""
     root = _start(spark, "stream_page_counts", workdir)
     job = _replay(spark, _hot_pages_job(spark, root, revisions=True), folder, "access_lines", root,
-                  max_files_per_trigger, "page_counts")
+                  max_files_per_trigger, "page_counts", landing_delay_s, finish)
     return job.latest_counts().select("url", "window_end", "cnt")
 
 
 def page_count_revisions(spark: SparkSession, folder: str, workdir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Every revised GET count per url and window as the hot pages stream emits it."""
     root = _start(spark, "page_count_revisions", workdir)
     job = _replay(spark, _hot_pages_job(spark, root, revisions=True), folder, "access_lines", root,
-                  max_files_per_trigger, "page_count_revisions")
+                  max_files_per_trigger, "page_count_revisions", landing_delay_s, finish)
     return job.tables.all("revisions").select("batch_id", "url", "window_end", "cnt")
 
 
 def hot_pages_changelog(spark: SparkSession, folder: str, workdir: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Additions and retractions that keep the hot pages ranking current while the access
     log is read as a stream."""
     root = _start(spark, "hot_pages_changelog", workdir)
     job = _replay(spark, _hot_pages_job(spark, root, changelog=True), folder, "access_lines", root,
-                  max_files_per_trigger, "hot_pages_changelog")
+                  max_files_per_trigger, "hot_pages_changelog", landing_delay_s, finish)
     return job.changes().select("batch_id", "is_add", "window_end", "row_num", "url", "cnt")
 
 
@@ -246,35 +260,36 @@ class HotPagesStream:
     def late(self) -> DataFrame:
         return self.job.late().select(*[f.name for f in LATE_REQUEST_FIELDS])
 
-    def rankings(self) -> DataFrame:
-        return self.job.latest_published().select("window_end", "row_num", "url", "cnt")
+    def rankings(self, ended: bool = False) -> DataFrame:
+        return self.job.latest_published(ended).select("window_end", "row_num", "url", "cnt")
 
 
 def stream_hot_pages(spark: SparkSession, folder: str, workdir: str | None = None,
-                     max_files_per_trigger: int | None = None, finish: bool = True) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """The hot pages job as one streaming pass; returns its ranking table (latest version per
     window). Its counts and late tables are under the same work folder."""
     root = _start(spark, "stream_hot_pages", workdir)
     pages = HotPagesStream(spark, root)
-    _replay(spark, pages.job, folder, "access_lines", root, max_files_per_trigger, "hot_pages", finish)
-    return pages.rankings()
+    _replay(spark, pages.job, folder, "access_lines", root, max_files_per_trigger, "hot_pages", landing_delay_s, finish)
+    return pages.rankings(finish)
 
 
 def upsert_page_counts(spark: SparkSession, folder: str, workdir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """Keep a table of GET counts per url and 10 s window current by merging each batch's new
     and revised counts into it, keyed by (url, window_end); returns the table."""
     root = _start(spark, "upsert_page_counts", workdir)
     job = _hot_pages_job(spark, root, revisions=True)
-    table = KeyedTable(spark, f"{root}/table", ["url", "window_end"])
+    table = KeyedTable(spark, f"{root}/table", ["url", "window_end"], job.tables.schemas["revisions"])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        job.process(batch, batch_id)
-        table.merge(job.tables.all("revisions").where(F.col("batch_id") == batch_id).drop("batch_id"),
-                    batch_id)
+    def process(batch: DataFrame, number: int) -> None:
+        job.process(batch, number)
+        table.merge(job.tables.all("revisions").where(F.col("batch_id") == number).drop("batch_id"), number)
 
-    run_until_caught_up(read_stream(spark, folder, "access_lines", max_files_per_trigger), process,
-                        f"{root}/checkpoint", "upsert_page_counts")
+    _replay(spark, job, folder, "access_lines", root, max_files_per_trigger, "upsert_page_counts",
+            landing_delay_s, finish, process)
     return table.read().select("url", "window_end", "cnt")
 
 
@@ -283,30 +298,37 @@ class KeyedTable:
 
     ``merge`` replaces the rows of the keys it is given and inserts the new ones. It rewrites
     only the hours those keys fall in: the merged rows of those hours are staged first, then
-    swapped in with a dynamic partition overwrite, so replaying a merge gives the same table.
+    swapped in with a dynamic partition overwrite. A merge whose staging was completed is replayed
+    from there, not from a table that a crash may have left half swapped.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
-        self.schema: T.StructType | None = None
+        self.schema = T.StructType([*schema.fields, T.StructField("window_hour", T.LongType())])
+        self.staging = BatchTables(spark, f"{self.root}/staging")
+        self.staging.declare("rows", self.schema)
+        self.staging.declare("complete", T.StructType([T.StructField("id", T.LongType())]))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data")
+        try:
+            return self.spark.read.schema(self.schema).parquet(f"{self.root}/data")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], self.schema)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
-        updates = updates.withColumn("window_hour", F.floor(F.unix_seconds("window_end") / 3600))
-        if self.schema is None:
-            self.schema = updates.schema
-            self.spark.createDataFrame([], self.schema).write.mode("append").partitionBy(
-                "window_hour").parquet(f"{self.root}/data")
-        # The hours one batch touches are few; as literals they prune the table's folders.
-        hours = [r[0] for r in updates.select("window_hour").distinct().collect()]
-        current = self.read().where(F.col("window_hour").isin(hours))
-        merged = current.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates)
-        staged = f"{self.root}/staging/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        (self.spark.read.parquet(staged).select(*self.schema.fieldNames())
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        own = F.col("batch_id") == batch_id
+        if self.staging.all("complete").where(own).isEmpty():
+            updates = updates.withColumn("window_hour", F.floor(F.unix_seconds("window_end") / 3600))
+            hours = updates.select("window_hour").distinct()
+            current = self.read().join(hours, "window_hour", "left_semi").select(*self.schema.fieldNames())
+            self.staging.write("rows", current.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates), batch_id)
+            self.staging.write("complete", self.spark.range(1), batch_id)
+        self._swap(self.staging.all("rows").where(own).drop("batch_id"))
+
+    def _swap(self, rows: DataFrame) -> None:
+        (rows.repartition("window_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_hour").parquet(f"{self.root}/data"))

@@ -1,6 +1,7 @@
 """Arrival-order lateness across micro-batches.
 
-A stream delivers its rows in arrival order, batch after batch, so for a row of batch ``B``
+``ArrivalOrder`` hands a stream's rows on in arrival order, batch after batch, whatever files they
+landed in. So for a row of batch ``B``
 the largest event time seen before it is the larger of two values: the largest event time of
 all earlier batches (the *clock*, carried in a table) and the largest among earlier rows of its
 own batch (decided by the closers operator, as in the batch jobs).
@@ -8,16 +9,76 @@ own batch (decided by the closers operator, as in the batch jobs).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.operators.lateness import flag_fully_late, on_time_pairs
+from clickpulse.operators.lateness import SEQ_RANGE, arrival_key, flag_fully_late, on_time_pairs
 from clickpulse.streaming.state import BatchTables
 
 CLOCK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
 
 
+class ArrivalOrder:
+    """Passes the rows of micro-batches to ``process`` in arrival order.
+
+    Files need not land in the order their rows arrived. Rows wait until the latest arrival is
+    ``delay_s`` ahead of them; with a delay that covers the mix, every row is handed on after all
+    that arrived before it. A row that turns up later than that stops the run: it can no longer be
+    counted rightly. Without a delay nothing waits and each batch must follow on the one before.
+
+    Batch ``b`` is handed on as ``2 * b``; what still waits at the end of the input as the odd
+    number after the last batch. Replaying a batch hands on the same rows under the same number.
+    """
+
+    def __init__(self, tables: BatchTables, schema: T.StructType, at: str, process: Callable[[DataFrame, int], None],
+                 delay_s: int = 0):
+        self.tables, self.key, self.process, self.delay_s = tables, arrival_key(at), process, delay_s
+        tables.declare("landed", schema)
+        tables.declare("frontier", T.StructType([T.StructField("released", T.DecimalType(38, 0))]))
+
+    def _frontier(self, number: int) -> int | None:
+        released = self.tables.before("frontier", number).agg(F.max("released")).first()[0]
+        return None if released is None else int(released)
+
+    def _release(self, rows: DataFrame, number: int, after: int | None, upto: int) -> None:
+        if after is not None:
+            rows = rows.where(self.key > F.lit(str(after)).cast("decimal(38,0)"))
+        self.process(rows.where(self.key <= F.lit(str(upto)).cast("decimal(38,0)")), number)
+        frontier = self.tables.spark.range(1).select(F.lit(str(upto)).cast("decimal(38,0)").alias("released"))
+        self.tables.write("frontier", frontier, number)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        number = 2 * batch_id
+        first, last = batch.agg(F.min(self.key), F.max(self.key)).first()
+        if last is None:
+            return
+        before = self._frontier(number)
+        if before is not None and int(first) < before:
+            raise ValueError("a row arrived before rows that were already processed; allow for a longer landing delay")
+        if not self.delay_s:
+            self._release(batch, number, None, int(last))
+            return
+        self.tables.write("landed", batch, number)
+        latest = max(int(last), before or int(last))
+        arrived = (latest + SEQ_RANGE // 2) // SEQ_RANGE - self.delay_s * 1_000_000
+        upto = min(latest, arrived * SEQ_RANGE + SEQ_RANGE // 2 - 1)
+        if before is None or upto > before:
+            self._release(self.tables.upto("landed", number), number, before, upto)
+
+    def finish(self) -> None:
+        """Hand on what still waits, as no more rows will come that arrived before it."""
+        landed = self.tables.all("landed")
+        last, number = landed.agg(F.max(self.key), F.max("batch_id")).first()
+        if last is None:
+            return
+        before = self._frontier(number + 2)
+        if before is None or int(last) > before:
+            self._release(landed, number + 1, before, int(last))
+
+
 class Clock:
     """The largest event time of each batch, in epoch microseconds, so that any batch can ask
     for the largest event time of all batches before it."""
@@ -91,4 +152,4 @@ def batch_late_flags(counted: DataFrame, timed: DataFrame, prior_max, size_s: in
     return flagged.withColumn("late", F.col("late") | expired_before)
 
 
-__all__ = ["Clock", "batch_late_flags", "batch_pairs", "crossed", "not_reached", "still_open"]
+__all__ = ["ArrivalOrder", "Clock", "batch_late_flags", "batch_pairs", "crossed", "not_reached", "still_open"]

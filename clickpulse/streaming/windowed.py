@@ -6,7 +6,7 @@ batch's partial counts, then derives the outputs from the cumulative counts of t
 batch touched or closed:
 
 * ``closed``: each window's counts, or its top-n ranking, appended once when the clock passes
-  the window's end plus an offset (``close_offset_s``), and at the end of a finite replay;
+  the window's end plus an offset (``close_offset_s``);
 * ``revisions``: the cumulative count of every (key, window) the batch changed;
 * ``changes``: additions and retractions that turn the previous ranking of each touched window
   into its new one (a changelog of the ranking);
@@ -26,12 +26,11 @@ from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
-from clickpulse.operators.sizing import spread
 from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed, not_reached
 from clickpulse.streaming.state import BatchTables, window_day
 
-# The batch id under which outputs released at the end of a finite replay are written.
-FLUSH_BATCH = 2 ** 62
+# Later than any batch.
+LAST_BATCH = 2 ** 62
 
 
 @dataclass
@@ -94,7 +93,7 @@ class WindowedStream:
     # -- the foreachBatch function ----------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        events = self.prepare(spread(batch)).persist()
+        events = self.prepare(batch).persist()
         try:
             self._process(events, batch_id)
         finally:
@@ -174,31 +173,32 @@ class WindowedStream:
         last = rows.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
         return rows.join(last, ["window_end", "batch_id"]).drop("batch_id")
 
-    # -- the end of a finite replay ---------------------------------------------------------
+    # -- results: ``ended`` adds what only the end of the input releases --------------------
 
-    def flush(self) -> None:
-        """Release what only the end of the input releases: windows the clock never passed."""
-        final = self.clock.final()
-        windows = self.tables.all("partials").select("window_end").distinct()
-        if self.close_offset_s is not None:
-            pending = windows.where(not_reached(F.col("window_end"), self.close_offset_s, final))
-            counts = self._cumulative(FLUSH_BATCH, pending)
-            self.tables.write("closed", self._rank(counts) if self.rank_key else counts, FLUSH_BATCH)
-        if self.hold_s is not None:
-            published = self.tables.all("published").where(F.col("batch_id") < FLUSH_BATCH).select("window_end")
-            pending = windows.join(published, "window_end", "left_anti")
-            self.tables.write("published", self._rank(self._cumulative(FLUSH_BATCH, pending)), FLUSH_BATCH)
+    def _ranked_or_counts(self, counts: DataFrame) -> DataFrame:
+        return self._rank(counts) if self.rank_key else counts
 
-    # -- results ----------------------------------------------------------------------------
-
-    def closed(self) -> DataFrame:
-        return self.tables.all("closed").drop("batch_id")
+    def closed(self, ended: bool = False) -> DataFrame:
+        """The closed windows; with ``ended`` also those the clock has not passed yet. These are
+        computed for this answer and not stored, so a stream that goes on can still close them."""
+        rows = self.tables.all("closed").drop("batch_id")
+        if not ended:
+            return rows
+        windows = self.tables.all("partials").select("window_end").distinct()
+        pending = windows.where(not_reached(F.col("window_end"), self.close_offset_s, self.clock.final()))
+        return rows.unionByName(self._ranked_or_counts(self._cumulative(LAST_BATCH, pending)).select(*rows.columns))
 
     def latest_counts(self) -> DataFrame:
         return self.tables.latest("revisions", self.keys + ["window_end"])
 
-    def latest_published(self) -> DataFrame:
-        return self.tables.latest("published", ["window_end"])
+    def latest_published(self, ended: bool = False) -> DataFrame:
+        """Each window's latest published ranking; with ``ended`` also of those still on hold."""
+        rows = self.tables.latest("published", ["window_end"])
+        if not ended:
+            return rows
+        windows = self.tables.all("partials").select("window_end").distinct()
+        pending = windows.join(rows.select("window_end"), "window_end", "left_anti")
+        return rows.unionByName(self._rank(self._cumulative(LAST_BATCH, pending)).select(*rows.columns))
 
     def changes(self) -> DataFrame:
         return self.tables.all("changes")

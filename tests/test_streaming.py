@@ -174,7 +174,7 @@ def test_a_replayed_merge_leaves_the_keyed_table_unchanged(spark, tmp_path):
     rows = [("/a", 10, 1), ("/b", 10, 2), ("/a", 4000, 3)]
     updates = spark.createDataFrame(rows, "url string, t long, cnt long").select(
         "url", F.timestamp_seconds("t").alias("window_end"), "cnt")
-    table = jobs.KeyedTable(spark, str(tmp_path / "keyed"), ["url", "window_end"])
+    table = jobs.KeyedTable(spark, str(tmp_path / "keyed"), ["url", "window_end"], updates.schema)
     table.merge(updates, 0)
     revised = updates.where("url = '/a'").withColumn("cnt", F.col("cnt") + 10)
     table.merge(revised, 1)
@@ -182,3 +182,43 @@ def test_a_replayed_merge_leaves_the_keyed_table_unchanged(spark, tmp_path):
     table.merge(revised, 1)
     assert rows_of(table.read().drop("window_hour")) == first
     assert sorted(r[2] for r in first) == [2, 11, 13]
+
+
+def test_files_out_of_arrival_order_give_the_batch_tables(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    mixed = str(tmp_path / "mixed")
+    lines = read_table(spark, folder, "access_lines")
+    for i in range(4):  # each file holds a quarter of the lines by hash, from all over the feed
+        lines.where(F.pmod(F.xxhash64("seq"), F.lit(4)) == i).coalesce(1).write.mode("append").parquet(f"{mixed}/access_lines.parquet")
+    delay = 3 * 86_400
+    counts = jobs.stream_page_counts(spark, mixed, max_files_per_trigger=1, landing_delay_s=delay)
+    assert rows_of(counts) == rows_of(pages.page_counts_with_lateness(spark, folder), counts.columns)
+    with pytest.raises(Exception, match="longer landing delay"):
+        jobs.stream_page_counts(spark, mixed, max_files_per_trigger=1)
+
+
+def test_answers_at_the_end_of_input_are_not_stored(spark, source, tmp_path):
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _land(spark, source, folder, "behavior_events", range(2))
+    jobs.stream_item_counts(spark, folder, workdir=work)
+    _land(spark, source, folder, "behavior_events", range(2, CHUNKS))
+    closed = jobs.stream_item_counts(spark, folder, workdir=work, finish=False)
+    assert closed.count() == closed.select("item_id", "window_end").distinct().count()
+    both = jobs.stream_item_counts(spark, folder, workdir=work)
+    assert rows_of(both) == rows_of(items.item_counts_on_time(spark, source), both.columns)
+
+
+def test_upserted_table_survives_restarts_and_a_crash_while_swapping(spark, data_root, tmp_path, monkeypatch):
+    folder, work = f"{data_root}/sf0.001", str(tmp_path / "work")
+    swap = jobs.KeyedTable._swap
+
+    def lost(self, rows):
+        raise OSError("lost")
+
+    monkeypatch.setattr(jobs.KeyedTable, "_swap", lost)
+    with pytest.raises(Exception, match="lost"):
+        jobs.upsert_page_counts(spark, folder, workdir=work)
+    monkeypatch.setattr(jobs.KeyedTable, "_swap", swap)
+    expected = rows_of(pages.page_counts_with_lateness(spark, folder), ["url", "window_end", "cnt"])
+    assert rows_of(jobs.upsert_page_counts(spark, folder, workdir=work)) == expected
+    assert rows_of(jobs.upsert_page_counts(spark, folder, workdir=work)) == expected

@@ -15,3 +15,17 @@ def test_text_files_read_as_lines_in_file_order(spark, tmp_path):
     events = behavior_events_from_lines(lines).withColumn(ARRIVAL, arrival_key("received_at"))
     ranking = rows_of(hot_items_ranking(events).where("row_num = 1"), ["item_id", "cnt"])
     assert (1, 2) in ranking
+
+
+def test_line_numbers_over_splits_and_files(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name}{i}\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4kb")
+    try:
+        rows = read_text_lines(spark, str(tmp_path)).orderBy("seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r.seq for r in rows] == list(range(10_000))
+    for name in "ab":
+        assert [r.line for r in rows if r.source == f"{name}.txt"] == [f"{name}{i}" for i in range(5000)]
