@@ -1,7 +1,7 @@
 """Jobs over the raw behaviour CSV feed (``behavior_lines``).
 
-Lines are parsed strictly (see ``clickpulse.sources.behavior_feed``); a job either skips
-malformed lines, fails on the first, or leaves them to ``behavior_bad_lines``. Arrival order is
+Lines are parsed strictly (see ``clickpulse.sources.behavior_feed``); a job sets
+malformed lines aside or fails on the first. Arrival order is
 (received_at, seq), and lateness is decided by it: a (view, window) pair counts while no line
 with an event time at or past the window's end (plus the allowed lateness) has arrived before
 the view. Lines of every behaviour move that largest time seen, not only views.
@@ -16,9 +16,8 @@ from clickpulse.functions.report import render_reports
 from clickpulse.operators.lateness import ARRIVAL, arrival_key, closers_table, on_time_pairs
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.session import use_utc
-from clickpulse.sources.behavior_feed import (EVENT_COLUMNS, behavior_bad_lines_from,
-                                              behavior_events_from_lines, parse_behavior_lines)
-from clickpulse.sources.lines import OnBadLine, set_aside
+from clickpulse.sources.behavior_feed import EVENT_COLUMNS, behavior_bad_lines_from, parse_behavior_lines
+from clickpulse.sources.lines import OnBadLine, typed_rows
 from clickpulse.sources.tables import behavior_lines
 
 RANKING_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
@@ -46,18 +45,15 @@ WHERE row_num <= :n
 """
 
 
-def parsed_events(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP,
+def parsed_events(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
                   bad_lines_path: str | None = None) -> DataFrame:
-    """Typed events of the raw feed with their arrival key; malformed lines are skipped (and
-    written to ``bad_lines_path`` when given) or fail the run."""
+    """Typed events of the raw feed with their arrival key; malformed lines are set aside or fail the run."""
     use_utc(spark)
-    lines = behavior_lines(spark, folder)
-    set_aside(parse_behavior_lines(lines), bad_lines_path)
-    events = behavior_events_from_lines(lines, on_bad)
+    events = typed_rows(parse_behavior_lines(behavior_lines(spark, folder)), EVENT_COLUMNS, on_bad, bad_lines_path)
     return events.withColumn(ARRIVAL, arrival_key("received_at"))
 
 
-def ingest_behavior(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP,
+def ingest_behavior(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
                     bad_lines_path: str | None = None) -> DataFrame:
     """Typed events, one per well-formed line, with the line's seq, received_at and source."""
     return parsed_events(spark, folder, on_bad, bad_lines_path).select(*EVENT_COLUMNS)
@@ -79,7 +75,7 @@ def hot_items_ranking(events: DataFrame, size_s: int = 60, slide_s: int = 5, n:
 
 
 def hot_items(spark: SparkSession, folder: str, size_s: int = 60, slide_s: int = 5, n: int = 5,
-              lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SKIP,
+              lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
               bad_lines_path: str | None = None) -> DataFrame:
     """The n most-viewed items per 60 s window sliding by 5 s, ignoring views whose windows had
     already closed when they arrived."""
@@ -94,7 +90,7 @@ def hot_items_report(spark: SparkSession, folder: str, key_label: str = "item_id
 
 
 def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s: int = 300,
-                  n: int = 5, lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SKIP,
+                  n: int = 5, lateness_s: int = 0, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
                   view_name: str = "behavior_parsed", bad_lines_path: str | None = None) -> DataFrame:
     """The n most-viewed items per one-hour window sliding by five minutes, stated in SQL over
     a view of the parsed feed."""
@@ -108,7 +104,7 @@ def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s:
 
 
 def page_views_hourly(spark: SparkSession, folder: str, size_s: int = 3600, lateness_s: int = 60,
-                      on_bad: OnBadLine | str = OnBadLine.SKIP, bad_lines_path: str | None = None) -> DataFrame:
+                      on_bad: OnBadLine | str = OnBadLine.SET_ASIDE, bad_lines_path: str | None = None) -> DataFrame:
     """Site-wide views per hour from the raw feed, revising an hour's count for 60 s after it
     closes and dropping later views."""
     events = parsed_events(spark, folder, on_bad, bad_lines_path)

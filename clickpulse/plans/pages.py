@@ -20,9 +20,8 @@ from clickpulse.operators.ranking import rank_all, ranking_order, top_n
 from clickpulse.operators.sketches import heavy_hitters
 from clickpulse.operators.windows import windowed_counts
 from clickpulse.session import use_utc
-from clickpulse.sources.access_log import (REQUEST_COLUMNS, access_bad_lines_from, parse_access_lines,
-                                          requests_from_lines)
-from clickpulse.sources.lines import OnBadLine, set_aside
+from clickpulse.sources.access_log import REQUEST_COLUMNS, access_bad_lines_from, parse_access_lines
+from clickpulse.sources.lines import OnBadLine, typed_rows
 from clickpulse.sources.tables import access_lines
 
 RANKING_COLUMNS = ["window_end", "row_num", "url", "cnt"]
@@ -33,14 +32,13 @@ HOUR = 3600
 ASSET_SUFFIXES = (".css", ".js")
 
 
-def parsed_requests(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP,
+def parsed_requests(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
                     bad_lines_path: str | None = None) -> DataFrame:
-    """Typed requests of the log with their arrival key; malformed lines are skipped (and
-    written to ``bad_lines_path`` when given) or fail the run."""
+    """Typed requests of the log with their arrival key; malformed lines are set aside or
+    fail the run."""
     use_utc(spark)
-    lines = access_lines(spark, folder)
-    set_aside(parse_access_lines(lines), bad_lines_path)
-    return requests_from_lines(lines, on_bad).withColumn(ARRIVAL, arrival_key("received_at"))
+    requests = typed_rows(parse_access_lines(access_lines(spark, folder)), REQUEST_COLUMNS, on_bad, bad_lines_path)
+    return requests.withColumn(ARRIVAL, arrival_key("received_at"))
 
 
 def gets(requests: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ def pages_only(requests: DataFrame) -> DataFrame:
 
 # -- ingest -------------------------------------------------------------------------------------
 
-def ingest_access_log(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SKIP,
+def ingest_access_log(spark: SparkSession, folder: str, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
                       bad_lines_path: str | None = None) -> DataFrame:
     """Typed requests, one per well-formed line, with the line's seq, received_at and source."""
     return parsed_requests(spark, folder, on_bad, bad_lines_path).select(*REQUEST_COLUMNS)
@@ -143,7 +141,7 @@ def page_counts_with_lateness(spark: SparkSession, folder: str, size_s: int = 10
 
 def hot_pages(spark: SparkSession, folder: str, size_s: int = 10, slide_s: int = 5, n: int = 5,
               disorder_s: int = 1, lateness_s: int = 60, assets: bool = True,
-              on_bad: OnBadLine | str = OnBadLine.SKIP, bad_lines_path: str | None = None) -> DataFrame:
+              on_bad: OnBadLine | str = OnBadLine.SET_ASIDE, bad_lines_path: str | None = None) -> DataFrame:
     """The n most-requested urls per 10 s window sliding by 5 s, final after late revisions."""
     counts = hot_page_counts(parsed_requests(spark, folder, on_bad, bad_lines_path), size_s, slide_s,
                              disorder_s, lateness_s, assets)

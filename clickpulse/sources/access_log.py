@@ -40,7 +40,7 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(typed.withColumn("reason", reason).drop("_n"))
 
 
-def requests_from_lines(lines: DataFrame, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
+def requests_from_lines(lines: DataFrame, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE) -> DataFrame:
     """Typed requests, one per well-formed line, with the line's arrival columns."""
     return well_formed(parse_access_lines(lines), on_bad).select(*REQUEST_COLUMNS)
 

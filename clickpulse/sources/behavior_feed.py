@@ -46,7 +46,7 @@ def parse_behavior_lines(lines: DataFrame) -> DataFrame:
     return evaluate_once(typed.withColumn("reason", reason).drop("_n", "_secs"))
 
 
-def behavior_events_from_lines(lines: DataFrame, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
+def behavior_events_from_lines(lines: DataFrame, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE) -> DataFrame:
     """Typed behaviour events, one per well-formed line, with the line's arrival columns."""
     return well_formed(parse_behavior_lines(lines), on_bad).select(*EVENT_COLUMNS)
 

@@ -1,9 +1,9 @@
 """What to do with raw lines that fail parsing.
 
-Every parser returns the lines with a ``reason`` column, null for a well-formed line. A job
-either skips the malformed lines (``on_bad="skip"``) or fails the run on the first one
-(``on_bad="fail"``); given a ``bad_lines_path`` it also sets them aside there, each with its
-reason, so that nothing is lost silently.
+Every parser returns the lines with a ``reason`` column, null for a well-formed line. A job sets
+the malformed lines aside (``on_bad="set_aside"``), each with its reason, so that nothing is lost
+silently, or fails the run on the first one (``on_bad="fail"``). They go to ``bad_lines_path`` or,
+without one, to the table in the shared folder where the parsed feed is landed.
 """
 
 from __future__ import annotations
@@ -12,12 +12,15 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickpulse.session import run_folder
 
 LINE_COLUMNS = ["seq", "received_at", "source", "line"]
 
 
 class OnBadLine(str, Enum):
-    SKIP = "skip"
+    SET_ASIDE = "set_aside"
     FAIL = "fail"
 
 
@@ -31,7 +34,7 @@ def evaluate_once(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
-def well_formed(parsed: DataFrame, on_bad: OnBadLine | str = OnBadLine.SKIP) -> DataFrame:
+def well_formed(parsed: DataFrame, on_bad: OnBadLine | str = OnBadLine.SET_ASIDE) -> DataFrame:
     """The well-formed rows of a parsed feed.
 
     With ``fail`` the check runs inside the same scan: the first malformed line raises an error
@@ -64,3 +67,19 @@ def land(parsed: DataFrame, typed_columns: list[str], path: str, mode: str = "er
     status = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("set_aside"))
     (parsed.select(*keep, status.alias("status"))
      .write.mode(mode).partitionBy("status").parquet(path))
+
+
+def typed_rows(parsed: DataFrame, typed_columns: list[str], on_bad: OnBadLine | str = OnBadLine.SET_ASIDE,
+               bad_lines_path: str | None = None) -> DataFrame:
+    """The well-formed rows of a feed for a job, with the malformed ones dealt with.
+
+    Unless they go to ``bad_lines_path`` or fail the run, the feed is parsed and landed once, and
+    the typed rows are read from there however often the job needs them.
+    """
+    if OnBadLine(on_bad) is OnBadLine.FAIL or bad_lines_path:
+        set_aside(parsed, bad_lines_path)
+        return well_formed(parsed, on_bad).select(*typed_columns)
+    path = run_folder(parsed.sparkSession, "lines")
+    land(parsed, typed_columns, path)
+    schema = T.StructType([*parsed.select(*typed_columns).schema, T.StructField("status", T.StringType())])
+    return parsed.sparkSession.read.schema(schema).parquet(path).where("status = 'typed'").drop("status")

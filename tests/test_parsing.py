@@ -1,8 +1,10 @@
 import pytest
 
+from clickpulse.plans import feed
+from clickpulse.sources import lines as line_tables
 from clickpulse.sources.access_log import parse_access_lines, requests_from_lines
 from clickpulse.sources.behavior_feed import behavior_events_from_lines, parse_behavior_lines
-from tests.util import epoch, raw_lines
+from tests.util import epoch, raw_lines, rows_of
 
 NBSP = "\u00a0"  # a no-break space, which trimming keeps
 
@@ -146,3 +148,14 @@ def test_access_log_jobs_set_malformed_lines_aside_or_fail(spark, tmp_path):
     assert spark.read.parquet(aside).count() == sum(1 for _, expected in ACCESS_CASES if expected is None)
     with pytest.raises(Exception, match="malformed line"):
         pages.hot_pages(spark, folder, on_bad="fail").collect()
+
+
+def test_typed_and_set_aside_lines_together_are_the_input(spark, data_root, monkeypatch, tmp_path):
+    monkeypatch.setattr(line_tables, "run_folder", lambda spark, job: str(tmp_path / job))
+    folder = f"{data_root}/sf0.001"
+    typed = feed.ingest_behavior(spark, folder).count()
+    landed = spark.read.parquet(str(tmp_path / "lines"))
+    assert typed == landed.where("status = 'typed'").count() > 0
+    aside = landed.where("status = 'set_aside'").select("seq", "received_at", "source", "line")
+    assert rows_of(aside) == rows_of(feed.behavior_bad_lines(spark, folder), aside.columns)
+    assert landed.count() == spark.read.parquet(f"{folder}/behavior_lines.parquet").count()
