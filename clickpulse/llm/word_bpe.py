@@ -16,7 +16,7 @@ import regex
 from tokenizers import Tokenizer
 
 # Distinct words kept by one task; the table is emptied when full.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 700_000
 
 _PLAIN = regex.compile(r"[!-~\xA1-\xAC\xAE-\xFF]+")
 
