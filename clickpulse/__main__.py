@@ -2,6 +2,9 @@
 
     python -m clickpulse hot_items --tables /data/landing --out /data/out/hot_items
 
+A job's own parameters are given as ``--set name=value``, for example ``--set n=10``, or for a stream
+that a later run should carry on ``--set workdir=/data/state/hot_pages --set finish=false``.
+
 Options: ``--master`` (for local runs), ``--shuffle-partitions``, ``--mode`` (overwrite or
 errorifexists) and ``--list`` to print the job names.
 """
@@ -9,10 +12,12 @@ errorifexists) and ``--list`` to print the job names.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 import sys
 
 from clickpulse.functions.report import write_reports
-from clickpulse.plans import audit, feed, items, pages, publish
+from clickpulse.plans import audit, feed, items, pages, publish, visitors
 from clickpulse.session import build_session
 from clickpulse.streaming import jobs as streams
 from clickpulse.streaming import live
@@ -78,9 +83,34 @@ JOBS = {
     "hot_pages_changelog": streams.hot_pages_changelog,
     "hot_items_changelog": streams.hot_items_changelog,
     "live_item_counts": live.live_item_counts,
+    "user_sessions": visitors.user_sessions,
+    "abandoned_carts": visitors.abandoned_carts,
+    "also_bought_items": visitors.also_bought_items,
+    "page_transitions": visitors.page_transitions,
+    "app_bot_share_hourly": visitors.app_bot_share_hourly,
 }
 
 
+def job_parameters(job: str, settings: list[str]) -> dict[str, object]:
+    """``name=value`` settings as arguments of a job, each of the type its signature names."""
+    known = dict(list(inspect.signature(JOBS[job]).parameters.items())[2:])
+    values = {}
+    for setting in settings:
+        name, given, value = setting.partition("=")
+        if name not in known or not given:
+            raise ValueError(f"{job} takes name=value for: {', '.join(known) or 'no parameters'}")
+        kind = str(known[name].annotation)
+        if "bool" in kind:
+            if value.lower() not in ("true", "false"):
+                raise ValueError(f"{name} is true or false")
+            values[name] = value.lower() == "true"
+        elif "date" in kind:
+            values[name] = dt.date.fromisoformat(value)
+        else:
+            values[name] = int(value) if "int" in kind else float(value) if "float" in kind else value
+    return values
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clickpulse", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", choices=sorted(JOBS))
@@ -91,6 +121,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--mode", default="errorifexists", choices=["overwrite", "errorifexists"])
     parser.add_argument("--format", default="parquet", choices=["parquet", "text"],
                         help="text writes a report job's reports as text files")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                        help="a parameter of the job; may be repeated")
     parser.add_argument("--list", action="store_true", help="print the job names and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -98,8 +130,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if not args.tables or not args.out:
         parser.error("--tables and --out are required")
+    try:
+        parameters = job_parameters(args.job, args.settings)
+    except ValueError as error:
+        parser.error(str(error))
     spark = build_session(f"clickpulse-{args.job}", args.master, args.shuffle_partitions)
-    result = JOBS[args.job](spark, args.tables)
+    result = JOBS[args.job](spark, args.tables, **parameters)
     if args.format == "text":
         if "report" not in result.columns:
             parser.error("--format text is for report jobs")

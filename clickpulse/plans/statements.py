@@ -298,3 +298,65 @@ ON_TIME_HOT_ITEMS_HOURLY_SQL = f"""WITH {_seen_events()}
 {_top(_on_time_counts("events_seen", "item_id", 3600, 300, 0, _VIEW), "window_end", "item_id", 5, _RANKING_ITEMS)}"""
 
 DISTINCT_EVENTS_BY_SEQ_SQL = "SELECT DISTINCT * FROM behavior_events"
+
+USER_SESSIONS_SQL = """
+WITH once AS (
+  SELECT DISTINCT seq, user_id, ts, behavior FROM behavior_events WHERE ts IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM once
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY ts, seq) AS session FROM marked
+)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events,
+       count(*) FILTER (WHERE behavior = 'pv') AS views, count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs, count(*) FILTER (WHERE behavior = 'buy') AS buys
+FROM numbered GROUP BY user_id, session"""
+
+ABANDONED_CARTS_SQL = """
+WITH carts AS (
+  SELECT user_id, item_id, max(ts) AS carted_at FROM behavior_events
+  WHERE behavior = 'cart' AND item_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id, item_id
+)
+SELECT * FROM carts c WHERE NOT EXISTS (
+  SELECT 1 FROM behavior_events b
+  WHERE b.behavior = 'buy' AND b.user_id = c.user_id AND b.item_id = c.item_id AND b.ts >= c.carted_at)"""
+
+ALSO_BOUGHT_ITEMS_SQL = """
+WITH bought AS (
+  SELECT DISTINCT user_id, item_id FROM behavior_events WHERE behavior = 'buy' AND item_id IS NOT NULL
+), pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS users
+  FROM bought a JOIN bought b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY users DESC, other_item_id) AS row_num, other_item_id, users
+FROM pairs QUALIFY row_num <= 5"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH steps AS (
+  SELECT url AS to_url, ts - lag(ts) OVER visits AS gap, lag(url) OVER visits AS from_url
+  FROM ({NON_ASSET_REQUESTS_SQL}) WINDOW visits AS (PARTITION BY ip ORDER BY ts, received_at, seq)
+)
+SELECT from_url, to_url, count(*) AS cnt FROM steps WHERE gap <= INTERVAL 30 MINUTE GROUP BY from_url, to_url"""
+
+APP_BOT_SHARE_HOURLY_SQL = f"""
+WITH busy AS (
+  SELECT DISTINCT date_trunc('hour', window_end - INTERVAL 60 SECOND) AS hour_start, ip FROM ({HOT_CLIENTS_SQL})
+), requests AS (
+  SELECT date_trunc('hour', ts) AS hour_start, ip FROM ({INGEST_ACCESS_LOG_SQL})
+)
+SELECT r.hour_start, count(*) AS requests, count(b.ip) AS busy_requests, count(b.ip) / count(*) AS share
+FROM requests r LEFT JOIN busy b ON r.hour_start = b.hour_start AND r.ip = b.ip GROUP BY r.hour_start"""
+
+# Only for feeds without a line feed inside a line.
+INGEST_BEHAVIOR_FILES_SQL = f"""WITH {BEHAVIOR_PARSED_CTE}, numbered AS (
+  SELECT *, row_number() OVER (ORDER BY received_at, seq) AS line_no FROM behavior_parsed
+)
+SELECT line_no, user_id, item_id, category_id, behavior, ts FROM numbered WHERE reason IS NULL"""
+
+STREAM_ACCESS_LOG_FILES_SQL = f"""WITH {ACCESS_PARSED_CTE}, placed AS (
+  SELECT *, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS file_day,
+         row_number() OVER (PARTITION BY source, CAST(received_at AT TIME ZONE 'UTC' AS DATE) ORDER BY received_at, seq) AS line_no
+  FROM access_checked
+)
+SELECT source, file_day, line_no, ip, user_id, ts, method, url FROM placed WHERE reason IS NULL"""

@@ -3,31 +3,42 @@
 ``read_text_lines`` gives such files the shape of a landing table of lines
 (``seq, received_at, source, line``) so that every raw-feed job can run on them: ``source`` is
 the file name, ``received_at`` the file's modification time and ``seq`` the line's number over
-all files, in order of modification time, path and position.
+all files, by default in order of modification time, path and position. Only a line feed ends a line.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.session import checkpoint_root
 
+# What tells where a line comes from: its file and the split of the file that a task reads.
+POSITION = {"file": "_metadata.file_path", "source": "_metadata.file_name", "block": "_metadata.file_block_start",
+            "received_at": "_metadata.file_modification_time"}
+
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of the text files under ``path`` as ``seq, received_at, source, line``.
+def number_lines(lines: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("file", "block")) -> DataFrame:
+    """``lines`` (with ``file`` and ``block``) and their ``seq`` from 0 within each group of ``by``, in
+    ``order`` of their splits.
 
-    A first pass counts the lines of every split. Splits in file order then give each one the
-    number of its first line, and the rest follows from the position within the split.
+    A first pass counts the lines of every split. Splits in order then give each one the number of
+    its first line, and the rest follows from the position within the split.
     """
-    lines = spark.read.text(path).select(
-        "value", F.monotonically_increasing_id().alias("id"), F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_name").alias("source"), F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_modification_time").alias("received_at"))
-    checkpoint_root(spark)
-    splits = (lines.groupBy("received_at", "file", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-              .checkpoint(eager=True))
-    earlier = Window.orderBy("received_at", "file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = splits.select("file", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    return lines.join(starts, ["file", "block"]).select(
-        (F.col("start") + F.col("id") - F.col("first")).alias("seq"), "received_at", "source", F.col("value").alias("line"))
+    checkpoint_root(lines.sparkSession)
+    lines = lines.withColumn("id", F.monotonically_increasing_id())
+    columns = list(dict.fromkeys([*by, *order, "file", "block"]))
+    splits = lines.groupBy(*columns).agg(F.min("id").alias("first"), F.count("*").alias("n")).checkpoint(eager=True)
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = splits.select("file", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("start"))
+    return (lines.join(starts, ["file", "block"]).withColumn("seq", F.col("start") + F.col("id"))
+            .drop("file", "block", "id", "start"))
+
+
+def read_text_lines(spark: SparkSession, path: str, order: Sequence[str] = ("received_at", "file", "block")) -> DataFrame:
+    """Lines of the text files under ``path`` as ``seq, received_at, source, line``. Pass ``order``
+    ("file", "block") for files whose names say in which order they belong."""
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"), *(F.col(c).alias(n) for n, c in POSITION.items()))
+    return number_lines(lines, order=order).select("seq", "received_at", "source", "line")
