@@ -8,14 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators.ranking import ranking_order, top_n
-from clickpulse.plans.items import EVENT_COLUMNS, item_counts
-from clickpulse.session import run_folder, use_utc
+from clickpulse.plans.items import item_counts
+from clickpulse.session import checkpoint_root, run_folder, use_utc
 from clickpulse.sources.tables import behavior_events
 
+PUBLISHED = ["day", "window_end", "row_num", "item_id", "cnt"]
+
 
 def utc_day(ts: str) -> F.Column:
     """The UTC date of a timestamp, whatever the session time zone."""
@@ -25,17 +28,36 @@ def utc_day(ts: str) -> F.Column:
 def publish_by_day(ranking: DataFrame, path: str, first_day: dt.date | None = None,
                    last_day: dt.date | None = None) -> None:
     """Write ``ranking`` to a Parquet table partitioned by the UTC ``day`` of ``window_end``,
-    replacing only the partitions of the days from ``first_day`` to ``last_day`` (all days
-    when omitted). The ranking itself should be computed over all events, so that windows at
-    the edge of the range see their neighbours' views."""
-    rows = ranking.withColumn("day", utc_day("window_end"))
-    if first_day is not None:
-        rows = rows.where(F.col("day") >= F.lit(first_day))
-    if last_day is not None:
-        rows = rows.where(F.col("day") <= F.lit(last_day))
-    (rows.select("day", "window_end", "row_num", "item_id", "cnt")
-     .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(path))
+    replacing the partitions of the days from ``first_day`` to ``last_day`` (all days when omitted).
+    A day in that range without rows ends up empty: one row without a window takes the place of its
+    old ones, which ``read_published`` leaves out. The ranking itself should be computed over all
+    events, so that windows at the edge of the range see their neighbours' views."""
+    def in_range(rows: DataFrame) -> DataFrame:
+        if first_day is not None:
+            rows = rows.where(F.col("day") >= F.lit(first_day))
+        return rows if last_day is None else rows.where(F.col("day") <= F.lit(last_day))
+
+    rows = in_range(ranking.withColumn("day", utc_day("window_end"))).select(*PUBLISHED)
+    emptied = in_range(_published_days(ranking.sparkSession, path)).join(rows.select("day").distinct(), "day", "left_anti")
+    blank = emptied.select("day", *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in PUBLISHED[1:]))
+    (rows.unionByName(blank).repartition("day").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+
+
+def _published_days(spark: SparkSession, path: str) -> DataFrame:
+    """The days that have a partition, written out so that replacing these does not disturb it."""
+    try:
+        days = spark.read.parquet(path).select(F.col("day").cast("date").alias("day")).distinct()
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "day date")
+    checkpoint_root(spark)
+    return days.checkpoint(eager=True)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("window_end").isNotNull()).select(*PUBLISHED)
 
 
 def _midnight(day: dt.date) -> dt.datetime:
@@ -60,8 +82,7 @@ def publish_hot_items(spark: SparkSession, folder: str, path: str | None = None,
         events = events.where(F.col("ts") < F.lit(_midnight(last_day) + dt.timedelta(days=1)))
     ranking = hot_items_by_window(events)
     publish_by_day(ranking, path, first_day, last_day)
-    return (spark.read.parquet(path)
-            .select("day", "window_end", "row_num", "item_id", "cnt"))
+    return read_published(spark, path)
 
 
 def new_rows_by_key(batch: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
@@ -76,14 +97,3 @@ def new_rows_by_key(batch: DataFrame, existing: DataFrame | None, key: str) -> D
     if existing is not None:
         first = first.join(existing.select(key), key, "left_anti")
     return first.select(key, *columns)
-
-
-def merge_events_batch(batch: DataFrame, table_path: str, batch_id: int, existing: DataFrame | None) -> None:
-    """Merge one batch of events into the table keyed by seq under ``table_path``.
-
-    The batch's new rows go to their own ``batch_id=`` folder, written with overwrite, so a
-    replayed batch replaces its own output instead of adding to it. ``existing`` must hold the
-    rows of earlier batches only.
-    """
-    new = new_rows_by_key(batch.select(*EVENT_COLUMNS), existing, "seq")
-    new.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")

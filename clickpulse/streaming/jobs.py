@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from clickpulse.operators.lateness import ARRIVAL, arrival_key
 from clickpulse.plans.publish import new_rows_by_key
 from clickpulse.session import run_folder, use_utc
-from clickpulse.sources.access_log import REQUEST_COLUMNS, parse_access_lines
+from clickpulse.sources.access_log import REQUEST_COLUMNS, access_bad_lines_from, parse_access_lines
 from clickpulse.sources.behavior_feed import EVENT_COLUMNS as LINE_EVENT_COLUMNS
 from clickpulse.sources.behavior_feed import parse_behavior_lines
 from clickpulse.sources.lines import LINE_COLUMNS
@@ -248,11 +248,21 @@ def hot_pages_changelog(spark: SparkSession, folder: str, workdir: str | None =
 class HotPagesStream:
     """The hot pages job as one streaming pass with three outputs: final counts per url and
     window, late requests, and each window's ranking, published once the clock passes the
-    window's end plus a hold of six seconds and again whenever late requests change it."""
+    window's end plus a hold of six seconds and again whenever late requests change it. Malformed
+    lines are set aside in a table beside them, each with its reason."""
 
     def __init__(self, spark: SparkSession, root: str, hold_s: int = 6):
         self.job = _hot_pages_job(spark, root, revisions=True, hold_s=hold_s,
                                   late_fields=LATE_REQUEST_FIELDS)
+        bad = access_bad_lines_from(spark.createDataFrame([], SCHEMAS["access_lines"]))
+        self.job.tables.declare("bad_lines", bad.schema)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.job.tables.write("bad_lines", access_bad_lines_from(batch), number)
+        self.job.process(batch, number)
+
+    def bad_lines(self) -> DataFrame:
+        return self.job.tables.all("bad_lines").drop("batch_id")
 
     def counts(self) -> DataFrame:
         return self.job.latest_counts().select("url", "window_end", "cnt")
@@ -268,10 +278,11 @@ def stream_hot_pages(spark: SparkSession, folder: str, workdir: str | None = Non
                      max_files_per_trigger: int | None = None,
                      landing_delay_s: int = 0, finish: bool = True) -> DataFrame:
     """The hot pages job as one streaming pass; returns its ranking table (latest version per
-    window). Its counts and late tables are under the same work folder."""
+    window). Its counts, late requests and malformed lines are in tables under the same work folder."""
     root = _start(spark, "stream_hot_pages", workdir)
     pages = HotPagesStream(spark, root)
-    _replay(spark, pages.job, folder, "access_lines", root, max_files_per_trigger, "hot_pages", landing_delay_s, finish)
+    _replay(spark, pages.job, folder, "access_lines", root, max_files_per_trigger, "hot_pages", landing_delay_s, finish,
+            pages.process)
     return pages.rankings(finish)
 
 

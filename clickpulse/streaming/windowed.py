@@ -66,7 +66,7 @@ class WindowedStream:
         if self.revisions:
             self.tables.declare("revisions", T.StructType(list(self.key_fields) + window + count))
         if self.changelog:
-            self.tables.declare("rankings", T.StructType(ranking))
+            self.tables.declare("rankings", T.StructType(ranking), by_window_day=True)
             self.tables.declare("changes", T.StructType([T.StructField("is_add", T.BooleanType())] + ranking))
         if self.hold_s is not None:
             self.tables.declare("published", T.StructType(ranking))
@@ -75,15 +75,20 @@ class WindowedStream:
 
     # -- helpers ---------------------------------------------------------------------------
 
+    @staticmethod
+    def _of(rows: DataFrame, windows: DataFrame) -> DataFrame:
+        """Rows of a state table for ``windows``, reading only the folders of the days from the first
+        to the last of them."""
+        first, last = windows.agg(*(window_day(f("window_end")) for f in (F.min, F.max))).first()
+        days = F.lit(False) if first is None else F.col("window_day").between(first, last)
+        return rows.where(days).join(windows, "window_end", "left_semi")
+
     def _cumulative(self, batch_id: int, windows: DataFrame | None = None) -> DataFrame:
         """Counts summed over the partials of all batches so far, for ``windows`` only (a small
-        table of window ends). Only the day folders of those windows are read: the days one
-        batch touches are few, and as literals they prune the state table's folders."""
+        table of window ends)."""
         partials = self.tables.upto("partials", batch_id)
         if windows is not None:
-            days = [r[0] for r in windows.select(window_day(F.col("window_end"))).distinct().collect()]
-            partials = (partials.where(F.col("window_day").isin(days))
-                        .join(windows, "window_end", "left_semi"))
+            partials = self._of(partials, windows)
         return partials.groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt"))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
@@ -141,9 +146,10 @@ class WindowedStream:
 
     def _crossing(self, batch_id: int, offset_s: int, prior: int | None, now: int | None) -> DataFrame:
         """Window ends with counts so far that the clock passed, plus ``offset_s``, in this batch."""
-        return (self.tables.upto("partials", batch_id)
-                .where(crossed(F.col("window_end"), offset_s, prior, now))
-                .select("window_end").distinct())
+        partials = self.tables.upto("partials", batch_id).where(crossed(F.col("window_end"), offset_s, prior, now))
+        if prior is not None:  # closed days need not be read
+            partials = partials.where(F.col("window_day") >= (prior - offset_s * 1_000_000) // 86_400_000_000)
+        return partials.select("window_end").distinct()
 
     def _emit(self, batch_id: int, touched: DataFrame, sets: dict[str, DataFrame], cumulative: DataFrame) -> None:
         def counts_of(name: str) -> DataFrame:
@@ -169,7 +175,7 @@ class WindowedStream:
             self.tables.write("published", self._rank(counts_of("releasing")), batch_id)
 
     def _latest_before(self, name: str, batch_id: int, windows: DataFrame) -> DataFrame:
-        rows = self.tables.before(name, batch_id).join(windows, "window_end", "left_semi")
+        rows = self._of(self.tables.before(name, batch_id), windows)
         last = rows.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
         return rows.join(last, ["window_end", "batch_id"]).drop("batch_id")
 

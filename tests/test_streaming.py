@@ -78,6 +78,7 @@ def test_hot_pages_three_outputs_survive_a_restart(spark, source, tmp_path):
     ranking = jobs.stream_hot_pages(spark, folder, workdir=work, max_files_per_trigger=1)
     assert rows_of(ranking) == rows_of(pages.hot_pages(spark, source))
     stream = jobs.HotPagesStream(spark, work)
+    assert rows_of(stream.bad_lines()) == rows_of(pages.access_log_bad_lines(spark, source))
     assert rows_of(stream.counts()) == rows_of(pages.page_counts_with_lateness(spark, source))
     assert rows_of(stream.late()) == rows_of(pages.late_events(spark, source))
 
