@@ -29,7 +29,7 @@ _HEX = re.compile(r"[0-9a-f]+")
 _NAMES = "password|passwd|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?"
 _CONTEXTS = (
     re.compile(rf"""(?:{_NAMES})["']?\x20*[:=]\x20*(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']+))""", re.I | re.A),
-    re.compile(r"[a-z][a-z0-9+.-]*://[^\s/:@]*:([^\s/@]+)@", re.I | re.A),
+    re.compile(r"(?<=[a-z0-9+.-])://[^\s/:@]*:([^\s/@]+)@", re.I | re.A),
     re.compile(r"\bbearer\x20+([A-Za-z0-9+/_.=~-]+)", re.I | re.A),
 )
 # A text without any of these cannot hold a span, so most texts are passed over in one quick scan.
