@@ -99,16 +99,28 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row (key, node) for every pair of collections."""
+    """Rows (key, node) that put each class in a bucket for every pair of collections.
+
+    Classes of one part of the rows that meet in a bucket are paired with the smallest of them at
+    once, in a bucket of their own for each pair. Only the smallest goes on, so that a bucket that
+    a third of all classes share gets one row from each part.
+    """
     left, right = (np.array(side) for side in zip(*combinations(range(COLLECTIONS), 2)))
     table = np.arange(len(left), dtype=_U64)
     for batch in batches:
         for part in (batch.slice(i, 4096) for i in range(0, len(batch), 4096)):
             signature = np.frombuffer(b"".join(part.column("signature").to_pylist()), _U64).reshape(-1, COLLECTIONS)
-            keys = mix(mix(signature[:, left]) + signature[:, right] + table)
+            keys = mix(mix(signature[:, left]) + signature[:, right] + table).ravel()
+            nodes = np.repeat(part.column("node").to_numpy(), len(left))
+            order = np.lexsort((nodes, keys))
+            keys, nodes = keys[order], nodes[order]
+            first = np.concatenate([[True], keys[1:] != keys[:-1]])
+            smallest = nodes[first][np.cumsum(first) - 1]
+            pairs = np.unique(np.stack([smallest[~first], nodes[~first]], axis=1), axis=0)
+            own = mix(mix(pairs[:, 0].astype(_U64)) + pairs[:, 1].astype(_U64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)),
-                 pa.array(np.repeat(part.column("node").to_numpy(), len(left)))], ["key", "node"])
+                [pa.array(np.concatenate([keys[first], np.repeat(own, 2)]).view(np.int64)),
+                 pa.array(np.concatenate([nodes[first], pairs.ravel()]))], ["key", "node"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +178,11 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that may still be similar enough, each one once."""
+    """Pairs (a, b) of different groups that may still be similar enough, each one once.
+
+    In a bucket, only members outside its largest group look for partners. The pairs compared are
+    then at most twice those of different groups, however many members one group has there.
+    """
     own = (sets.mapInArrow(_single_shingles, "shingle long, node long").groupBy("shingle")
            .agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
            .groupBy("node").agg(F.count("*").alias("own")))
@@ -178,13 +194,21 @@ def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
                         *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)))
                 .where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("size")))
     sketches = keep(sketches)
-    keyed = sketches.select("*", F.posexplode(F.array(*(f"u{i}" for i in range(COLLECTIONS)))).alias("collection", "value"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+    signature = F.array(*(f"u{i}" for i in range(COLLECTIONS)))
+    bucket = ["collection", "value"]
+    members = sketches.select("node", "group", F.posexplode(signature).alias(*bucket))
+    largest = keep(members.groupBy(*bucket, "group").agg(F.count("*").alias("members")).groupBy(*bucket)
+                   .agg(F.count("*").alias("groups"), F.max_by("group", "members").alias("largest"))
+                   .where("groups > 1").drop("groups"))
+    buckets = (members.join(largest, bucket).groupBy("node")
+               .agg(F.collect_list(F.struct(*bucket, (F.col("group") != F.col("largest")).alias("asks"))).alias("buckets")))
+    keyed = keep(sketches.join(buckets, "node")).select("*", F.inline("buckets")).drop("buckets")
+    a, b = keyed.where("asks").alias("a"), keyed.alias("b")
     first_agreement = F.coalesce(*(F.when(F.col(f"a.u{i}") == F.col(f"b.u{i}"), i) for i in range(COLLECTIONS)))
     differences = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
     overlap = F.least("a.shared", "b.shared")
     return a.join(b, (F.col("a.collection") == F.col("b.collection")) & (F.col("a.value") == F.col("b.value"))
-                  & (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
+                  & (~F.col("b.asks") | (F.col("a.node") < F.col("b.node"))) & (F.col("a.group") != F.col("b.group"))
                   & ((100 + SIMILARITY_PERCENT) * overlap >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size")))
                   & (differences <= SKETCH_DIFFERENCES) & (first_agreement == F.col("a.collection"))
                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
