@@ -190,14 +190,11 @@ def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id, kept and row_key for each row of ``docs`` (doc_id, text).
+def grouped_rows(docs: DataFrame) -> DataFrame:
+    """doc_id, row_key, n_shingles and group for each row of ``docs`` (doc_id, text).
 
-    ``component_id`` is the smallest doc_id of the group and ``kept`` marks that document. Null,
-    empty and blank texts have no shingles and are linked with nothing, not even each other.
-    Repeated rows are members of the same group. A null doc_id takes its group's id, or null if
-    its group has no other. Other columns are ignored; an empty table gives an empty result.
-    """
+    ``group`` is the same for the rows of one group only, whatever their ids; it is null for rows
+    without shingles."""
     docs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .withColumn("row_key", row_key()))
     signed = keep(docs.mapInArrow(_sign, "doc_id long, row_key long, n_shingles long, node long, signature binary"))
@@ -215,7 +212,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     if not found.isEmpty():
         groups = smallest_reachable(links.unionByName(found))
 
-    labelled = signed.drop("signature").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    return (signed.join(groups, "node", "left")
+            .select("doc_id", "row_key", "n_shingles", F.coalesce("group", "node").alias("group")))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, component_id, kept and row_key for each row of ``docs`` (doc_id, text).
+
+    ``component_id`` is the smallest doc_id of the group and ``kept`` marks that document. Null,
+    empty and blank texts have no shingles and are linked with nothing, not even each other.
+    Repeated rows are members of the same group. A null doc_id takes its group's id, or null if
+    its group has no other. Other columns are ignored; an empty table gives an empty result.
+    """
+    labelled = grouped_rows(docs)
     smallest = labelled.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     return (labelled.join(smallest, "group", "left")
@@ -224,11 +233,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of every group: the kept document's. Rows without words all stay."""
-    groups = keep(near_duplicate_groups(docs))
-    linked = (groups.where("kept AND n_shingles > 0").groupBy("component_id")
-              .agg(F.min("row_key").alias("row_key")).select("row_key", F.lit(True).alias("single")))
-    return only(docs, linked.union(groups.where("n_shingles = 0").select("row_key", F.lit(False))))
+    """``docs`` with one row of every group: that of the smallest doc_id, if it has any. Groups are
+    told apart by their texts, not their ids. Rows without words all stay."""
+    rows = keep(grouped_rows(docs))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))  # null ids come last
+    linked = (rows.where(F.col("group").isNotNull()).groupBy("group").agg(first.alias("first"))
+              .select("first.row_key", F.lit(True).alias("single")))
+    return only(docs, linked.union(rows.where(F.col("group").isNull()).select("row_key", F.lit(False))))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 import re
 
 from clickpulse.llm.components import smallest_reachable
-from clickpulse.llm.near_duplicates import near_duplicate_groups
+from clickpulse.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from clickpulse.llm.corpus import read
 from tests.util import rows_of
 
@@ -74,6 +74,16 @@ def test_large_group_of_edited_copies_is_one_group(spark):
     assert results(near_duplicate_groups(docs)) == brute_force(rows)
 
 
+def test_different_texts_under_null_and_repeated_ids_all_stay(spark):
+    # Made-up rows: unrelated texts without an id and under one id, and copies of two of them.
+    texts = ["the cat sat on the mat", "rain fell over the hills all night", "she sold her old boat in spring"]
+    others = ["a train left the station late", "bread is baked before the sun rises"]
+    rows = [(None, t) for t in texts] + [(7, t) for t in others] + [(None, texts[0].upper()), (9, others[1].upper()), (3, texts[1].upper())]
+    left = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in left) == sorted(texts + others)
+    assert (7, others[1]) in left and (3, texts[1].upper()) in left
+
+
 def test_smallest_reachable(spark):
     chain = [(i, i + 1) for i in range(1, 30)] + [(100, 40), (40, 77), (5, 5)]
     found = rows_of(smallest_reachable(spark.createDataFrame(chain, "a long, b long")))

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from clickpulse.llm.corpus import keep, read
-from clickpulse.llm.near_duplicates import near_duplicate_groups
+from clickpulse.llm.near_duplicates import grouped_rows
 
 pipeline = importlib.import_module("corpus_pipeline")
 
@@ -20,7 +20,7 @@ def test_stages_on_odd_tables(spark, data_root):
         if name in ("exact duplicates", "near duplicates"):
             assert docs.subtract(before).isEmpty()
         if name == "near duplicates":
-            assert docs.count() == near_duplicate_groups(before).where("n_shingles > 0").select("component_id").distinct().count()
+            assert docs.count() == grouped_rows(before).where("n_shingles > 0").select("group").distinct().count()
     assert 800 < counts[1] < counts[0] and 700 < counts[2] < counts[1] and counts[3] > 0
     assert {"doc_id", "sequence_id", "offset"} <= set(docs.columns)
 
