@@ -2,8 +2,9 @@
 
 For every language a suffix automaton is built from a bounded sample of labelled text. A text is
 parsed greedily into the longest phrases that occur in that sample; a text in the same language
-needs few, long phrases. The phrase count, normalised to bits per character with the sample's size,
-estimates the cross-entropy, and the language with the lowest one wins.
+needs few, long phrases. The phrase count, normalised to bits per character, estimates the
+cross-entropy, and the language with the lowest one wins. A phrase costs the same in every language:
+if it cost less in a small sample, a label with hardly any text would win everywhere.
 
 Texts are reduced to lower-case letters with single spaces between words. They are parsed in strips
 of ``STRIP`` characters, many at a time, so that walking the automata is array work; every
@@ -28,6 +29,8 @@ UNKNOWN = "und"
 # The sample: so many labelled texts of each language at most, and so many letters of each language.
 SAMPLE_TEXTS = 200
 SAMPLE_LETTERS = 20_000
+# Labels with fewer letters than this in all their texts say nothing about a language.
+LEAST_LETTERS = 12
 STRIP = 1024
 
 _SPACE, _OTHER = 0, 1  # classes of characters; letters of the samples follow
@@ -89,7 +92,7 @@ class LanguageModel:
     classes: np.ndarray      # of code points
     steps: list[np.ndarray]  # for each language: 2 * (next state's row) + 1 if a new phrase begins
     width: int
-    bits: np.ndarray         # cost of one phrase for each language
+    bits: float              # cost of one phrase
 
     def entropies(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """(letters, bits per character by language) for each text, in order."""
@@ -124,23 +127,24 @@ class LanguageModel:
                 count[:n] += step & 1
                 state[:n] = step >> 1
             phrases[k] = np.bincount(owner, count, minlength=len(size))
-        yield from zip(letters.tolist(), (phrases * self.bits[:, None] / np.maximum(size, 1)).T)
+        yield from zip(letters.tolist(), (phrases * self.bits / np.maximum(size, 1)).T)
 
 
 def train(samples: dict[str, list[str]], letters: int = SAMPLE_LETTERS) -> LanguageModel:
-    """A model from labelled texts; of each language, texts are used until ``letters`` are reached."""
-    languages = sorted(samples)
-    alphabet = sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()})[:250]
+    """A model from labelled texts; of each language, texts are used until ``letters`` are reached.
+    Labels with fewer than ``LEAST_LETTERS`` letters are left out."""
+    languages = sorted(name for name, texts in samples.items() if sum(c.isalpha() for t in texts for c in t) >= LEAST_LETTERS)
+    alphabet = sorted({c for name in languages for t in samples[name] for c in t.lower() if c.isalpha()})[:250]
     classes = letter_class(alphabet)
-    width, steps, bits = len(alphabet) + 2, [], []
+    width, steps, longest = len(alphabet) + 2, [], 2
     for language in languages:
         joined = classes[np.frombuffer(" ".join(samples[language]).encode("utf-32-le"), np.uint32)]
         joined = joined[(joined != _SPACE) | (np.concatenate([[_SPACE], joined[:-1]]) != _SPACE)][:letters]
         table = suffix_automaton(joined, width)
         restart = np.maximum(table[0], 0)
         steps.append(np.where(table >= 0, 2 * width * table, 2 * width * restart + 1).astype(np.int32).ravel())
-        bits.append(math.log2(max(len(joined), 2)))
-    return LanguageModel(languages, classes, steps, width, np.array(bits))
+        longest = max(longest, len(joined))
+    return LanguageModel(languages, classes, steps, width, math.log2(longest))
 
 
 def labelled_sample(docs: DataFrame, usable: Column, texts: int = SAMPLE_TEXTS) -> dict[str, list[str]]:

@@ -38,7 +38,16 @@ def test_phrase_counts_equal_a_plain_parse():
                 phrase += c
             else:
                 phrases, phrase = phrases + 1, c if c in sample else ""
-        assert round(entropy[k] * len(plain) / model.bits[k]) == phrases
+        assert round(entropy[k] * len(plain) / model.bits) == phrases
+
+
+def test_labels_with_hardly_any_text_do_not_win():
+    # Made-up samples: two languages, a label of blanks and digits, one of a few letters, one of a short text.
+    english, german = "the cat and the dog went with the man to the house", "der hund und die katze gingen mit dem mann in das haus"
+    model = train({"en": [english] * 9, "de": [german] * 9, "zxx": ["12 34", " "], "qaa": ["abc"], "qab": ["one thin sample"]})
+    assert model.languages == ["de", "en", "qab"]
+    texts = ["a man and a dog with the cat", "the house with the thin dog", "ein mann mit dem hund und der katze", "das haus und der mann"]
+    assert [model.languages[int(np.argmin(e))] for _, e in model.entropies(pa.array(texts))] == ["en", "en", "de", "de"]
 
 
 def test_held_out_accuracy(spark, data_root):
