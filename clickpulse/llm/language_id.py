@@ -39,7 +39,7 @@ _POINTS = 0x110000
 
 def letter_class(letters: list[str]) -> np.ndarray:
     """The class of every code point: 0 for non-letters, 1 for letters that no sample has."""
-    table = np.zeros(_POINTS, np.uint8)
+    table = np.zeros(_POINTS, np.int32)
     points = (chr(p) for p in range(_POINTS) if not 0xD800 <= p < 0xE000)
     for c in points:
         if c.isalpha():
@@ -51,9 +51,9 @@ def letter_class(letters: list[str]) -> np.ndarray:
     return table
 
 
-def suffix_automaton(text: np.ndarray, classes: int) -> np.ndarray:
-    """Next state by state and character class of the smallest automaton that accepts exactly the
-    substrings of ``text``; -1 where there is none. State 0 is the start."""
+def suffix_automaton(text: np.ndarray) -> list[dict[int, int]]:
+    """For each state the next ones by character class, in the smallest automaton that accepts
+    exactly the substrings of ``text``. State 0 is the start."""
     follow, link, length = [{}], [-1], [0]
     last = 0
     for c in text.tolist():
@@ -79,19 +79,55 @@ def suffix_automaton(text: np.ndarray, classes: int) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.full((len(follow), classes), -1, np.int32)
+    return follow
+
+
+@dataclass
+class Steps:
+    """An automaton's transitions in two flat arrays, however many classes there are. A state is
+    named by its place: its transition by class c lies at place + c, where ``owner`` is the state."""
+
+    owner: np.ndarray
+    target: np.ndarray
+    restart: np.ndarray  # by class: the state after a new phrase's first character
+    start: int
+
+
+def packed_steps(follow: list[dict[int, int]], width: int) -> Steps:
+    """The transitions with the rows of all states slid into each other's gaps."""
+    place, used, named = [0] * len(follow), bytearray(4 * len(follow)), bytearray(4 * len(follow))
+    begin = 0
+    for state in sorted(range(len(follow)), key=lambda s: -len(follow[s])):
+        classes = list(follow[state]) or [0]
+        first, tries = classes[0], 0
+        at = max(begin, first)
+        while True:
+            if at - first + width > len(used):
+                used.extend(bytes(len(used) + width))
+                named.extend(bytes(len(named) + width))
+            if not named[at - first] and not any(used[at - first + c] for c in classes):
+                break
+            at, tries = used.find(0, at + 1), tries + 1
+            at = len(used) if at < 0 else at
+        if tries > 8:
+            begin = at  # it is crowded before here
+        place[state] = at - first
+        named[at - first] = 1
+        for c in follow[state]:
+            used[at - first + c] = 1
+    owner, target = np.full(max(place) + width, -1, np.int32), np.zeros(max(place) + width, np.int32)
     for state, edges in enumerate(follow):
-        for c, target in edges.items():
-            table[state, c] = target
-    return table
+        for c, after in edges.items():
+            owner[place[state] + c], target[place[state] + c] = place[state], place[after]
+    restart = np.array([place[follow[0].get(c, 0)] for c in range(width)], np.int32)
+    return Steps(owner, target, restart, place[0])
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
     classes: np.ndarray      # of code points
-    steps: list[np.ndarray]  # for each language: 2 * (next state's row) + 1 if a new phrase begins
-    width: int
+    steps: list[Steps]       # for each language
     bits: float              # cost of one phrase
 
     def entropies(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -120,12 +156,14 @@ class LanguageModel:
         active = len(at) - np.searchsorted(length[::-1], np.arange(STRIP), "right")
         phrases = np.zeros((len(self.languages), len(size)))
         for k, steps in enumerate(self.steps):
-            state, count = np.zeros(len(at), np.int32), np.ones(len(at), np.int32)
+            state, count = np.full(len(at), steps.start, np.int32), np.ones(len(at), np.int32)
             for i in range(int(length[0]) if len(length) else 0):
                 n = active[i]
-                step = steps[state[:n] + codes[at[:n] + i]]
-                count[:n] += step & 1
-                state[:n] = step >> 1
+                code = codes[at[:n] + i]
+                place = state[:n] + code
+                ends = steps.owner[place] != state[:n]
+                count[:n] += ends
+                state[:n] = np.where(ends, steps.restart[code], steps.target[place])
             phrases[k] = np.bincount(owner, count, minlength=len(size))
         yield from zip(letters.tolist(), (phrases * self.bits / np.maximum(size, 1)).T)
 
@@ -134,17 +172,15 @@ def train(samples: dict[str, list[str]], letters: int = SAMPLE_LETTERS) -> Langu
     """A model from labelled texts; of each language, texts are used until ``letters`` are reached.
     Labels with fewer than ``LEAST_LETTERS`` letters are left out."""
     languages = sorted(name for name, texts in samples.items() if sum(c.isalpha() for t in texts for c in t) >= LEAST_LETTERS)
-    alphabet = sorted({c for name in languages for t in samples[name] for c in t.lower() if c.isalpha()})[:250]
+    alphabet = sorted({c for name in languages for t in samples[name] for c in t.lower() if c.isalpha()})
     classes = letter_class(alphabet)
-    width, steps, longest = len(alphabet) + 2, [], 2
+    steps, longest = [], 2
     for language in languages:
         joined = classes[np.frombuffer(" ".join(samples[language]).encode("utf-32-le"), np.uint32)]
         joined = joined[(joined != _SPACE) | (np.concatenate([[_SPACE], joined[:-1]]) != _SPACE)][:letters]
-        table = suffix_automaton(joined, width)
-        restart = np.maximum(table[0], 0)
-        steps.append(np.where(table >= 0, 2 * width * table, 2 * width * restart + 1).astype(np.int32).ravel())
+        steps.append(packed_steps(suffix_automaton(joined), len(alphabet) + 2))
         longest = max(longest, len(joined))
-    return LanguageModel(languages, classes, steps, width, math.log2(longest))
+    return LanguageModel(languages, classes, steps, math.log2(longest))
 
 
 def labelled_sample(docs: DataFrame, usable: Column, texts: int = SAMPLE_TEXTS) -> dict[str, list[str]]:

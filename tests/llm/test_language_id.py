@@ -7,13 +7,13 @@ from clickpulse.llm.language_id import document_languages, identify_languages, l
 
 def test_automaton_accepts_exactly_the_substrings():
     text = np.array([2, 3, 3, 2, 3, 2, 2, 3, 3, 4, 2])
-    table = suffix_automaton(text, 5)
+    follow = suffix_automaton(text)
     substrings = {tuple(text[i:j]) for i in range(12) for j in range(i, 12)}
 
     def accepts(word):
         state = 0
         for c in word:
-            state = table[state, c]
+            state = follow[state].get(c, -1)
             if state < 0:
                 return False
         return True
@@ -50,6 +50,15 @@ def test_labels_with_hardly_any_text_do_not_win():
     assert [model.languages[int(np.argmin(e))] for _, e in model.entropies(pa.array(texts))] == ["en", "en", "de", "de"]
 
 
+def test_letters_of_large_alphabets_are_told_apart():
+    # Made-up samples: two languages without spaces that use different ideographs, and one in Hangul.
+    sets = {"a": range(0x4E00, 0x5200), "b": range(0x5200, 0x5600), "c": range(0xAC00, 0xB000)}
+    samples = {name: ["".join(map(chr, points))] for name, points in sets.items()}
+    model = train(samples)
+    texts = [samples[name][0][900:940] for name in sets]
+    assert [model.languages[int(np.argmin(e))] for _, e in model.entropies(pa.array(texts))] == list(sets)
+
+
 def test_held_out_accuracy(spark, data_root):
     truth = {r.doc_id: r.lang for r in read(spark, f"{data_root}/sf0.01", "documents").collect()}
     rows = document_languages(spark, f"{data_root}/sf0.01").collect()
