@@ -22,10 +22,13 @@ from clickpulse.llm.packing import VOCABULARY, pack_documents
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language (null or no letters); fill in ``lang`` where it is null."""
+    """Drop documents that are null or have no letters; fill in ``lang`` where it is null. It stays
+    null if no document has a label to learn from."""
     model = train(labelled_sample(docs, F.lit(True)))
-    found = identify_languages(docs.select(F.struct("*").alias("document"), "text"), model).where(F.col("lang_pred") != UNKNOWN)
-    return found.select(*(F.coalesce("document.lang", "lang_pred").alias("lang") if name == "lang" else F.col("document")[name].alias(name)
+    known = F.nullif(F.col("lang_pred"), F.lit(UNKNOWN))
+    found = (identify_languages(docs.select(F.struct("*").alias("document"), "text"), model)
+             .where(known.isNotNull() | F.col("text").rlike(r"\p{L}")))
+    return found.select(*(F.coalesce("document.lang", known).alias("lang") if name == "lang" else F.col("document")[name].alias(name)
                           for name in docs.columns))
 
 

@@ -37,3 +37,12 @@ def test_repeated_rows_and_clashing_names(spark, stage):
     expected = {"identify_language": {(1, rows[0][1]): 2}, "drop_exact_duplicates": {(1, rows[0][1]): 1, (2, ""): 1},
                 "drop_near_duplicates": {(1, rows[0][1]): 1, (2, ""): 2, (None, None): 1}, "mix": {(1, rows[0][1]): 2}}
     assert kept == expected[stage.__name__]
+
+
+def test_texts_stay_where_no_language_can_be_learnt(spark):
+    # Made-up rows: a table without labels, and one whose only label is that of undetermined texts.
+    rows = [(1, "the cat went home"), (2, "по-русски"), (3, "12 !?"), (4, None), (5, "漢字")]
+    for label in (None, "und"):
+        docs = spark.createDataFrame([(*r, label) for r in rows], "doc_id long, text string, lang string")
+        left = pipeline.identify_language(spark, docs, "").collect()
+        assert sorted(left) == [(*rows[i], label) for i in (0, 1, 4)]
