@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 # Words that people build passwords and placeholders from, most common first.
 COMMON_WORDS = (
@@ -22,6 +22,15 @@ COMMON_WORDS = (
     "house", "horse", "correct", "battery", "staple", "computer", "internet", "server", "database", "system",
     "public", "private", "access", "key", "pass", "word", "the", "and", "for", "with", "this", "that", "from",
 )
+
+
+def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """The place of each word in ``words`` (most common first) or ``COMMON_WORDS``, the better one."""
+    ranks = {word: place for place, word in enumerate(words, 1)}
+    return ranks | {word: min(place, ranks.get(word, place)) for place, word in enumerate(COMMON_WORDS, 1)}
+
+
+COMMON_RANKS = word_ranks()
 KEYBOARD_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 _DATE = re.compile(r"(?:19|20)\d\d([-./_]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])"
                    r"|(?:0?[1-9]|[12]\d|3[01])([-./_]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d|(?:19|20)\d\d")
@@ -45,10 +54,9 @@ def _char_bits(c: str) -> float:
     return math.log2(size)
 
 
-def guess_bits(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
+def guess_bits(value: str, ranks: Mapping[str, int] = COMMON_RANKS) -> float:
     """Binary logarithm of the guesses needed for ``value``; 0 for an empty one. The work grows with
     the value's length times the longest part."""
-    rank = {word: i + 1 for i, word in enumerate(words)}
     lower, n = value.lower(), len(value)
     best = [0.0] + [math.inf] * n
     for start in range(n):
@@ -58,9 +66,9 @@ def guess_bits(value: str, words: Sequence[str] = COMMON_WORDS) -> float:
             brute += _char_bits(value[end - 1])
             best[end] = min(best[end], brute)
             part = lower[start:end]
-            if part in rank:
+            if part in ranks:
                 capital = 0.0 if part == value[start:end] else 1.0
-                best[end] = min(best[end], here + math.log2(rank[part]) + 1 + capital)
+                best[end] = min(best[end], here + math.log2(ranks[part]) + 1 + capital)
             if end - start > 1 and walk == end - start - 1:
                 walk += (lower[end - 2], lower[end - 1]) in _NEIGHBOURS
                 if walk == end - start >= 3:
