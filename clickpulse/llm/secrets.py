@@ -18,12 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.corpus import read
+from clickpulse.llm.corpus import keep, read
 from clickpulse.llm.guessing import COMMON_RANKS, guess_bits, word_ranks
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_GUESS_BITS = 36.0
-# The dictionary: so many words at most, each in so many documents at least. Words of fewer than four
+# The dictionary: about so many words at most, each in so many documents at least. Words of fewer than four
 # letters are cheap anyway, and would make random letters look like words.
 DICTIONARY_WORDS = 50_000
 WORD_DOCUMENTS = 2
@@ -51,9 +51,14 @@ def ordinary_words(docs: DataFrame) -> list[str]:
     contexts = "(?i)" + "|".join(context.pattern for context in _CONTEXTS)
     prose = F.lower(F.regexp_replace("text", F.lit(contexts), F.lit(" ")))
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(prose, F.lit(_WORD), F.lit(0)))).alias("word"))
-    rows = (words.groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= WORD_DOCUMENTS)
-            .orderBy(F.desc("documents"), "word").limit(DICTIONARY_WORDS).collect())
-    return [r.word for r in rows]
+    counted = keep(words.groupBy("word").agg(F.count("*").alias("documents")).where(F.col("documents") >= WORD_DOCUMENTS))
+    room, chosen = DICTIONARY_WORDS, F.lit(False)
+    for documents, size in counted.groupBy("documents").count().orderBy(F.desc("documents")).collect():
+        if size > room:  # of equally common words as many as fit, by a hash
+            chosen = (F.col("documents") > documents) | ((F.col("documents") == documents) & (F.pmod(F.xxhash64("word"), F.lit(size)) < room))
+            break
+        room, chosen = room - size, F.col("documents") >= documents
+    return [r.word for r in sorted(counted.where(chosen).collect(), key=lambda r: (-r.documents, r.word))]
 
 
 def find_secrets(text: str, ranks: Mapping[str, int] = COMMON_RANKS) -> list[Span]:
@@ -84,7 +89,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     other columns are ignored; an empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(ordinary_words(docs)))  # at most DICTIONARY_WORDS more
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(ordinary_words(docs)))  # bounded by DICTIONARY_WORDS
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
