@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import hashlib
 import os
-from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,66 +40,87 @@ ALIGNED = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links
            "links array<int>, times array<int>, pairs array<long>, documents array<int>")
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
-    """Groups and links of two lists of token lengths in bytes that add up to the same.
+def align(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Groups and links of two arrays of token lengths in bytes that add up to the same.
 
-    A group is (first a, end a, first b, end b); a link is a pair of positions whose bytes overlap.
+    Returns where each group ends in a and in b, and the positions in a and in b of each link.
     """
-    a_ends = {end: i for i, end in enumerate(accumulate(a), 1)}
-    b_ends = {end: i for i, end in enumerate(accumulate(b), 1)}
-    groups, links, i, j = [], [], 0, 0
-    for end in sorted(a_ends.keys() & b_ends.keys()):
-        i_end, j_end = a_ends[end], b_ends[end]
-        groups.append((i, i_end, j, j_end))
-        if i_end - i == 1 or j_end - j == 1:
-            links += [(x, y) for x in range(i, i_end) for y in range(j, j_end)]
-        else:
-            # Both sides have inner ends, all different; the token that ends first is followed by the next.
-            ends = sorted([*((at, 0) for at in accumulate(a[i:i_end - 1])), *((at, 1) for at in accumulate(b[j:j_end - 1]))])
-            place = [i, j]
-            links.append((i, j))
-            for _, side in ends:
-                place[side] += 1
-                links.append((place[0], place[1]))
-        i, j = i_end, j_end
-    return groups, links
+    a_ends, b_ends = np.cumsum(a), np.cumsum(b)
+    a_index = dict(zip(a_ends.tolist(), range(1, len(a) + 1)))
+    b_index = dict(zip(b_ends.tolist(), range(1, len(b) + 1)))
+    common = sorted(a_index.keys() & b_index.keys())
+    # Between two neighbouring ends of either side lies the overlap of exactly one pair of tokens.
+    ends = np.union1d(a_ends, b_ends)
+    return (np.fromiter(map(a_index.__getitem__, common), np.int64, len(common)), np.fromiter(map(b_index.__getitem__, common), np.int64, len(common)),
+            np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends))
+
+
+@dataclass
+class AlignedWords:
+    """What the words of a chunk contribute to each text that has them, by the word's number."""
+
+    figures: np.ndarray  # FIGURES of each word, all 0 where a tokenizer changes its bytes
+    groups: list[str]    # each group ends with a semicolon
+    links: np.ndarray    # of all words, one after the other, as places in pairs
+    pairs: np.ndarray    # A id and B id in the upper and lower 32 bits
 
 
 class WordAligner:
-    """Alignments of words with the space before them, each distinct word computed once."""
+    """Aligns words with the space before them."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: bytes) -> None:
-        self.a = ByteBpeEncoder(byte_vocabulary, plain=True, max_table_bytes=20_000_000)
+        self.a = ByteBpeEncoder(byte_vocabulary, plain=True, max_table_bytes=100_000_000)
         self.b = SentencePieceProcessor(model_proto=piece_vocabulary)
         of_letter = {letter: byte for byte, letter in enumerate(byte_letters())}
         entries = {i: entry for entry, i in self.a.tokenizer.get_vocab().items()}
-        self.a_bytes = [bytes(of_letter.get(c, 0) for c in entries.get(i, "")) for i in range(max(entries) + 1)]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.forget()
-
-    def forget(self) -> None:
-        """Start a new chunk."""
-        self.numbers: dict[str, int] = {}
-        self.pairs: dict[int, int] = {}  # a pair of ids as one number: its place in the chunk
-        self.figures = array("i")  # four for each word
-        self.groups: list[str] = []
-        self.links = array("i")  # of all words, one after the other
-
-    def learn(self, words: list[str]) -> None:
-        """Align words that are new in this chunk. One whose bytes either tokenizer changes has no tokens."""
-        for word, b in zip(words, self.b.encode(words, num_threads=1)):
-            a = np.frombuffer(self.a.after_space(word), "<u4").tolist()
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            self.numbers[word] = len(self.groups)
-            if not (b"".join(a_parts) == b"".join(b_parts) == b" " + word.encode()):
-                self.figures.extend((0, 0, 0, 0))
-                self.groups.append("")
-                continue
-            groups, links = align([*map(len, a_parts)], [*map(len, b_parts)])
-            self.figures.extend((len(a), len(b), len(groups), len(links)))
-            self.groups.append(";".join([f"{','.join(map(str, a[i:x]))}|{','.join(map(str, b[j:y]))}" for i, x, j, y in groups]))
-            self.links.extend([self.pairs.setdefault(a[i] << 32 | b[j], len(self.pairs)) for i, j in links])
+        self.bytes = ([bytes(of_letter.get(c, 0) for c in entries.get(i, "")) for i in range(max(entries) + 1)],
+                      [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        self.sizes = [np.array([*map(len, side)]) for side in self.bytes]
+        # How an id is written inside a group and at the end of its side.
+        self.written = [f"{i}{mark}" for side, end in zip(self.bytes, "|;") for i in range(len(side)) for mark in f",{end}"]
+
+    def align(self, words: list[str]) -> AlignedWords:
+        a_ids = [*map(self.a.after_space, words)]
+        b_ids = self.b.encode(words, num_threads=1)
+        counts = np.array([[len(ids) // 4 for ids in a_ids], [*map(len, b_ids)]], np.int64)
+        a, b = np.frombuffer(b"".join(a_ids), "<u4").astype(np.int64), np.fromiter(chain.from_iterable(b_ids), np.int64, int(counts[1].sum()))
+        del a_ids, b_ids
+        changed = self._changed(words, a, b, counts)
+        if changed.any():
+            a, b = (ids[np.repeat(~changed, count)] for ids, count in zip((a, b), counts))
+            counts[:, changed] = 0
+        a_cuts, b_cuts, a_links, b_links = align(self.sizes[0][a], self.sizes[1][b])
+        # Every word ends with a group, so groups and links belong to the word of their a token.
+        word = np.repeat(np.arange(len(words)), counts[0])
+        n_groups, n_links = (np.bincount(word[places], minlength=len(words)) for places in (a_cuts - 1, a_links))
+        pairs, links = np.unique(a[a_links] << 32 | b[b_links], return_inverse=True)
+        return AlignedWords(np.column_stack([*counts, n_groups, n_links]), self._groups(a, b, a_cuts, b_cuts, counts), links, pairs)
+
+    def _changed(self, words: list[str], a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Which words' tokens don't have the bytes of a space and the word."""
+        plain = [b" " + word.encode() for word in words]
+        whole, sizes = b"".join(plain), np.array([*map(len, plain)])
+        changed = np.zeros(len(words), bool)
+        for ids, count, of, size in zip((a, b), counts, self.bytes, self.sizes):
+            ends = np.cumsum(count)
+            own = np.diff(np.concatenate([[0], np.cumsum(size[ids])])[np.concatenate([[0], ends])])
+            if (own != sizes).any() or b"".join(map(of.__getitem__, ids.tolist())) != whole:
+                changed |= [b"".join([of[i] for i in ids[end - n:end]]) != text for text, end, n in zip(plain, ends.tolist(), count.tolist())]
+        return changed
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The groups of each word as text: each group's A ids, then its B ids."""
+        codes, order = [], []
+        for side, (ids, cuts) in enumerate(((a, a_cuts), (b, b_cuts))):
+            last = np.zeros(len(ids), np.int64)
+            last[cuts - 1] = 1
+            codes.append(2 * (ids + side * len(self.bytes[0])) + last)
+            order.append(2 * (np.cumsum(last) - last) + side)
+        codes = np.concatenate(codes)[np.argsort(np.concatenate(order), kind="stable")]
+        written = [*map(self.written.__getitem__, codes.tolist())]
+        ends = np.cumsum(counts.sum(0)).tolist()
+        return ["".join(written[start:end]) for start, end in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -109,36 +131,32 @@ def word_aligner(byte_vocabulary: str, piece_vocabulary: bytes) -> WordAligner:
 
 def _aligned_chunk(aligner: WordAligner, chunk: int, doc_ids: list[int | None], texts: list[str]) -> Iterator[pa.RecordBatch]:
     """A row for each document, and a last one with the chunk's pairs and the number of documents that have each."""
-    aligner.forget()
-    rows = []
-    for text in texts:
-        words = cut_into_words(text) if text else []
-        aligner.learn([word for word in dict.fromkeys(words) if word not in aligner.numbers])
-        rows.append(np.fromiter(map(aligner.numbers.__getitem__, words), np.int64, len(words)))
-    figures = np.array(aligner.figures, np.int64).reshape(-1, len(FIGURES))
-    sizes = figures[:, FIGURES.index("n_links")]
+    known: defaultdict[str, int] = defaultdict()
+    known.default_factory = known.__len__  # words are numbered as they come
+    rows = [np.fromiter(map(known.__getitem__, cut_into_words(text) if text else ()), np.int64) for text in texts]
+    words = aligner.align([*known])
+    del known
+    sizes = words.figures[:, FIGURES.index("n_links")]
     starts = np.cumsum(sizes) - sizes
-    links = np.array(aligner.links, np.int64)
-    documents = np.zeros(len(aligner.pairs), np.int64)
+    documents = np.zeros(len(words.pairs), np.int64)
     columns = {name: [] for name in [*FIGURES, "groups_sha256", "links", "times"]}
     for numbers in rows:
-        if len(numbers) and not figures[numbers, 0].all():
+        if not words.figures[numbers, 0].all():
             numbers = numbers[:0]
-        words, repeats = np.unique(numbers, return_counts=True)
-        own = sizes[words]
+        distinct, repeats = np.unique(numbers, return_counts=True)
+        own = sizes[distinct]
         # The places in ``links`` of all links of the document's distinct words.
-        places = np.repeat(starts[words] - np.cumsum(own) + own, own) + np.arange(own.sum())
-        used, inverse = np.unique(links[places], return_inverse=True)
-        times = np.bincount(inverse, np.repeat(repeats, own), len(used)).astype(np.int64)
+        places = np.repeat(starts[distinct] - np.cumsum(own) + own, own) + np.arange(own.sum())
+        used, inverse = np.unique(words.links[places], return_inverse=True)
         documents[used] += 1
-        for name, value in zip(FIGURES, figures[numbers].sum(0).tolist()):
+        for name, value in zip(FIGURES, words.figures[numbers].sum(0).tolist()):
             columns[name].append(value)
-        groups = ";".join(map(aligner.groups.__getitem__, numbers.tolist()))
+        groups = "".join(map(words.groups.__getitem__, numbers.tolist()))[:-1]
         columns["groups_sha256"].append(hashlib.sha256(groups.encode()).hexdigest() if groups else "")
         columns["links"].append(used)
-        columns["times"].append(times)
+        columns["times"].append(np.bincount(inverse, np.repeat(repeats, own), len(used)).astype(np.int64))
     yield _batch(chunk, len(rows), doc_id=doc_ids, **columns)
-    yield _batch(chunk, 1, pairs=[np.fromiter(aligner.pairs, np.int64, len(documents))], documents=[documents])
+    yield _batch(chunk, 1, pairs=[words.pairs], documents=[documents])
 
 
 _SCHEMA = pa.schema([("chunk", pa.int64()), ("doc_id", pa.int64()), *((name, pa.int64()) for name in FIGURES), ("groups_sha256", pa.string()),
@@ -177,7 +195,6 @@ def align_tokenizers(docs: DataFrame, byte_vocabulary_path: str, piece_vocabular
                     doc_ids, texts, held, chunk = [], [], 0, chunk + 1
         if texts:
             yield from _aligned_chunk(aligner, chunk, doc_ids, texts)
-        aligner.forget()
 
     aligned = keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(align_rows, ALIGNED))
     own = (aligned.where(F.col("pairs").isNotNull())

@@ -24,7 +24,7 @@ _PLAIN = regex.compile(r"[\n!-~\xA1-\xAC\xAE-\xFF]+")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 # How these vocabularies spell a space.
 SPACE = "\u0120"
-MAX_TABLE_BYTES = 100_000_000
+MAX_TABLE_BYTES = 250_000_000
 
 
 def byte_letters() -> list[str]:
@@ -63,6 +63,7 @@ class ByteBpeEncoder:
         self.special = re.compile("|".join(map(re.escape, special)) if special and not plain else r"(?!)")
         self.letters = str.maketrans({chr(byte): letter for byte, letter in enumerate(byte_letters())})
         self.words = Remembered(self._word, max_table_bytes)
+        self.stops = {stop: self._piece(stop) for stop in ",."}
 
     def _piece(self, piece: str) -> bytes:
         """The ids of what the vocabulary's pattern leaves in one piece."""
@@ -83,8 +84,8 @@ class ByteBpeEncoder:
                 return self._ids(SPACE + word)
             if _PLAIN.fullmatch(word):
                 return self._piece(" " + word)
-        elif word[-1:] in (",", ".") and word[:-1].isalpha():
-            return self.words[word[:-1]] + self._piece(word[-1])
+        elif word[-1:] in self.stops and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.stops[word[-1]]
         if len(word) < 200 and _PLAIN.fullmatch(word) and not self.special.search(word):
             return b"".join(map(self._piece, PIECES.findall(" " + word)))
         return self.whole(" " + word)

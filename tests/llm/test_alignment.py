@@ -3,6 +3,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -35,10 +36,10 @@ def test_links_are_all_overlaps():
         size = pick.randint(1, 12)
         a, b = ([y - x for x, y in zip(cut, cut[1:])] for cut in
                 (sorted({0, size, *pick.choices(range(1, size + 1), k=pick.randint(0, 6))}) for _ in range(2)))
-        groups, links = align(a, b)
-        assert sorted(links) == overlaps(a, b)
+        a_cuts, b_cuts, *links = align(np.array(a), np.array(b))
+        assert sorted(zip(*map(list, links))) == overlaps(a, b)
         common = {y for _, y in spans(a)} & {y for _, y in spans(b)}
-        assert [spans(a)[x - 1][1] for _, x, _, _ in groups] == [spans(b)[y - 1][1] for *_, y in groups] == sorted(common)
+        assert [spans(a)[x - 1][1] for x in a_cuts] == [spans(b)[y - 1][1] for y in b_cuts] == sorted(common)
 
 
 def plain_alignment(docs):
