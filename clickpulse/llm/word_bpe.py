@@ -15,18 +15,13 @@ from functools import lru_cache
 import regex
 from tokenizers import Tokenizer
 
-# Distinct words kept by one task; the table is emptied when full.
-MAX_WORDS = 700_000
-
-_PLAIN = regex.compile(r"[!-~\xA1-\xAC\xAE-\xFF]+")
+from clickpulse.llm.byte_bpe import byte_letters
+from clickpulse.llm.remembered import Remembered
 
+# What the tables of words and of their pieces may take of a worker's memory.
+MAX_WORD_BYTES, MAX_PIECE_BYTES = 110_000_000, 45_000_000
 
-def _byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies: printable
-    Latin-1 bytes stand for themselves, the others for U+0100 onwards in order."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = (chr(0x100 + i) for i in range(256))
-    return [chr(b) if b in printable else next(others) for b in range(256)]
+_PLAIN = regex.compile(r"[!-~\xA1-\xAC\xAE-\xFF]+")
 
 
 class WordEncoder:
@@ -37,39 +32,27 @@ class WordEncoder:
         spec = json.loads(vocabulary)
         self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = regex.compile("|".join(regex.escape(t["content"][:2]) for t in spec["added_tokens"]) or r"(?!)")
-        self.letters = _byte_letters()
-        self.piece_ids: dict[str, bytes] = {}
-        self.word_ids: dict[bytes, bytes] = {}
+        self.letters = byte_letters()
+        self.piece_ids = Remembered(self._piece, MAX_PIECE_BYTES)
+        self.word_ids = Remembered(self._word, MAX_WORD_BYTES)
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.piece_ids.get(piece)
-        if ids is None:
-            spelled = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
-            ids = self.piece_ids[piece] = _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
-        return ids
+        spelled = piece if piece.isascii() else "".join([self.letters[b] for b in piece.encode()])
+        return _packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
 
     def _word(self, raw: bytes) -> bytes:
         if raw.isalpha():  # ASCII letters only: one piece
-            return self._piece(raw.lower().decode())
+            return self.piece_ids[raw.lower().decode()]
         if raw[-1:] in (b".", b",") and raw[:-1].isalpha():
-            return self._piece(raw[:-1].lower().decode()) + self._piece(raw[-1:].decode())
+            return self.piece_ids[raw[:-1].lower().decode()] + self.piece_ids[raw[-1:].decode()]
         word = raw.decode("utf-8", "replace")
         if len(word) < 200 and _PLAIN.fullmatch(word) and not self.special.search(word):
-            return b"".join([self._piece(piece) for piece in self.pieces.findall(word.lower())])
+            return b"".join(map(self.piece_ids.__getitem__, self.pieces.findall(word.lower())))
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian unsigned 32-bit integers."""
-        known, words = self.word_ids, text.split()
-        ids = list(map(known.get, words))
-        if None in ids:
-            if len(known) > MAX_WORDS:
-                known.clear()
-                self.piece_ids.clear()
-            for i, word in enumerate(words):
-                if ids[i] is None:
-                    ids[i] = known[word] = known.get(word) or self._word(word)
-        return b"".join(ids)
+        return b"".join(map(self.word_ids.__getitem__, text.split()))
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -36,7 +36,7 @@ class _Powers:
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, 2 * BLOCK_BYTES)
+            size = 1 << n.bit_length()
             self.up = np.cumprod(np.concatenate([np.ones(1, _U64), np.full(size, self.base, _U64)]))
             self.down = np.cumprod(np.concatenate([np.ones(1, _U64), np.full(size, self.inverse, _U64)]))
         return self.up, self.down
