@@ -10,7 +10,7 @@ from clickpulse.session import run_folder, use_utc
 from clickpulse.sources.access_log import parse_access_lines
 from clickpulse.sources.behavior_feed import parse_behavior_lines
 from clickpulse.sources.lines import OnBadLine, typed_rows
-from clickpulse.sources.text import POSITION, number_lines, read_text_lines
+from clickpulse.sources.text import POSITION, number_lines, read_text_lines, with_place
 from clickpulse.streaming.state import BatchTables, run_until_caught_up
 
 EVENT_FIELDS = ["user_id", "item_id", "category_id", "behavior", "ts"]
@@ -49,7 +49,8 @@ class AccessLogFiles:
         self.tables.declare("bad_lines", T.StructType(place + [text["line"], text["reason"]]))
 
     def _land(self, batch: DataFrame, batch_id: int) -> None:
-        lines = number_lines(batch, by=("log", "file_day")).withColumn("seq", F.col("seq") + 1)
+        read = with_place(batch).persist()
+        lines = number_lines(read, by=("log", "file_day")).withColumn("seq", F.col("seq") + 1)
         # The parser hands the arrival columns through, so the day travels as the time of arrival.
         parsed = parse_access_lines(lines.withColumn("received_at", F.col("file_day")).withColumn("source", F.col("log")))
         parsed = (parsed.withColumn("source", F.coalesce("source", F.lit("")))
@@ -59,6 +60,7 @@ class AccessLogFiles:
             self.tables.write("bad_lines", parsed.where("reason IS NOT NULL"), batch_id)
         finally:
             parsed.unpersist()
+            read.unpersist()
 
     def catch_up(self, max_files_per_trigger: int | None = None) -> None:
         """Land all files that are there and were not read before."""

@@ -62,8 +62,10 @@ def set_aside(parsed: DataFrame, path: str | None) -> None:
 
 def land(parsed: DataFrame, typed_columns: list[str], path: str, mode: str = "errorifexists") -> None:
     """Write a parsed feed in one pass: typed rows under ``status=typed``, set-aside lines with
-    their reason under ``status=set_aside``, both in one table partitioned by ``status``."""
+    their reason under ``status=set_aside``, both in one table partitioned by ``status``. Only
+    set-aside lines keep their text."""
     keep = list(dict.fromkeys(LINE_COLUMNS + typed_columns + ["reason"]))
+    parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     status = F.when(F.col("reason").isNull(), F.lit("typed")).otherwise(F.lit("set_aside"))
     (parsed.select(*keep, status.alias("status"))
      .write.mode(mode).partitionBy("status").parquet(path))

@@ -29,3 +29,17 @@ def test_line_numbers_over_splits_and_files(spark, tmp_path):
     assert [r.seq for r in rows] == list(range(10_000))
     for name in "ab":
         assert [r.line for r in rows if r.source == f"{name}.txt"] == [f"{name}{i}" for i in range(5000)]
+
+
+def test_line_numbers_when_files_are_split_anew(spark, tmp_path):
+    """Cores that come or go between two reads of a file change how it is split."""
+    (tmp_path / "a.txt").write_text("".join(f"line {i}\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for first, then in (("7kb", "50kb"), ("128mb", "3kb")):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", first)
+            lines = read_text_lines(spark, str(tmp_path / "a.txt"))
+            spark.conf.set("spark.sql.files.maxPartitionBytes", then)
+            assert [(r.seq, r.line) for r in lines.orderBy("seq").collect()] == [(i, f"line {i}") for i in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
