@@ -4,10 +4,11 @@ stream to its end and returns the table it wrote, read back.
 ``workdir`` holds the stream's checkpoint and state; pass the same folder again to resume a
 stopped run (a new one under the shared checkpoint folder is taken when it is omitted), and
 ``max_files_per_trigger`` to cut the input into more micro-batches. Files may land out of arrival
-order when ``landing_delay_s`` covers the mix; a row that lands later than that stops the run.
+order when ``landing_delay_s`` covers the mix; rows that land later than that go to the state table
+``too_late`` and are not counted.
 With ``finish=True`` (the default) the end of the input is the end of the stream: the returned table
-includes windows that are still open, as the end of a file closes every window. They are not stored,
-so a later run over the same ``workdir`` carries on. ``finish=False`` returns what was released.
+includes rows that still wait and windows that are still open, as the end of a file closes every window.
+The stream's own state leaves them as they are, so a later run over the same ``workdir`` carries on. ``finish=False`` returns what was released.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from pyspark.sql import types as T
 from clickpulse.operators.lateness import ARRIVAL, arrival_key
 from clickpulse.plans.publish import new_rows_by_key
 from clickpulse.session import run_folder, use_utc
-from clickpulse.sources.access_log import REQUEST_COLUMNS, access_bad_lines_from, parse_access_lines
+from clickpulse.sources.access_log import REQUEST_COLUMNS, parse_access_lines
 from clickpulse.sources.behavior_feed import EVENT_COLUMNS as LINE_EVENT_COLUMNS
 from clickpulse.sources.behavior_feed import parse_behavior_lines
-from clickpulse.sources.lines import LINE_COLUMNS
+from clickpulse.sources.lines import LINE_COLUMNS, malformed
 from clickpulse.sources.tables import BEHAVIOR_EVENTS_SCHEMA, SCHEMAS
 from clickpulse.streaming.ordered import ArrivalOrder
-from clickpulse.streaming.state import BatchTables, read_stream, run_until_caught_up
+from clickpulse.streaming.state import ANSWER, BatchTables, read_stream, run_until_caught_up
 from clickpulse.streaming.windowed import WindowedStream
 
 ITEM = [T.StructField("item_id", T.LongType())]
@@ -52,10 +53,13 @@ def parsed_feed(batch: DataFrame) -> DataFrame:
     return parsed.select(*LINE_EVENT_COLUMNS).withColumn(ARRIVAL, arrival_key("received_at"))
 
 
+def well_formed_requests(parsed: DataFrame) -> DataFrame:
+    """Well-formed lines of the parsed access log with their arrival key (received_at, seq)."""
+    return parsed.where(F.col("reason").isNull()).select(*REQUEST_COLUMNS).withColumn(ARRIVAL, arrival_key("received_at"))
+
+
 def parsed_log(batch: DataFrame) -> DataFrame:
-    """Well-formed lines of the access log with their arrival key (received_at, seq)."""
-    parsed = parse_access_lines(batch).where(F.col("reason").isNull())
-    return parsed.select(*REQUEST_COLUMNS).withColumn(ARRIVAL, arrival_key("received_at"))
+    return well_formed_requests(parse_access_lines(batch))
 
 
 def item_views(events: DataFrame) -> DataFrame:
@@ -208,8 +212,8 @@ def hot_items_changelog(spark: SparkSession, folder: str, workdir: str | None =
 
 # -- the access log ----------------------------------------------------------------------------
 
-def _hot_pages_job(spark, root, **outputs) -> WindowedStream:
-    return WindowedStream(spark, f"{root}/state", parsed_log, get_requests, URL, 10, 5, horizon_s=61,
+def _hot_pages_job(spark, root, prepare=parsed_log, **outputs) -> WindowedStream:
+    return WindowedStream(spark, f"{root}/state", prepare, get_requests, URL, 10, 5, horizon_s=61,
                           rank_key="url", **outputs)
 
 
@@ -231,7 +235,7 @@ def page_count_revisions(spark: SparkSession, folder: str, workdir: str | None =
     root = _start(spark, "page_count_revisions", workdir)
     job = _replay(spark, _hot_pages_job(spark, root, revisions=True), folder, "access_lines", root,
                   max_files_per_trigger, "page_count_revisions", landing_delay_s, finish)
-    return job.tables.all("revisions").select("batch_id", "url", "window_end", "cnt")
+    return job.tables.committed("revisions").select("batch_id", "url", "window_end", "cnt")
 
 
 def hot_pages_changelog(spark: SparkSession, folder: str, workdir: str | None = None,
@@ -252,17 +256,21 @@ class HotPagesStream:
     lines are set aside in a table beside them, each with its reason."""
 
     def __init__(self, spark: SparkSession, root: str, hold_s: int = 6):
-        self.job = _hot_pages_job(spark, root, revisions=True, hold_s=hold_s,
+        self.job = _hot_pages_job(spark, root, well_formed_requests, revisions=True, hold_s=hold_s,
                                   late_fields=LATE_REQUEST_FIELDS)
-        bad = access_bad_lines_from(spark.createDataFrame([], SCHEMAS["access_lines"]))
+        bad = malformed(parse_access_lines(spark.createDataFrame([], SCHEMAS["access_lines"])))
         self.job.tables.declare("bad_lines", bad.schema)
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self.job.tables.write("bad_lines", access_bad_lines_from(batch), number)
-        self.job.process(batch, number)
+        parsed = parse_access_lines(batch).persist()
+        try:
+            self.job.tables.write("bad_lines", malformed(parsed), number)
+            self.job.process(parsed, number)
+        finally:
+            parsed.unpersist()
 
     def bad_lines(self) -> DataFrame:
-        return self.job.tables.all("bad_lines").drop("batch_id")
+        return self.job.tables.committed("bad_lines").drop("batch_id")
 
     def counts(self) -> DataFrame:
         return self.job.latest_counts().select("url", "window_end", "cnt")
@@ -297,11 +305,13 @@ def upsert_page_counts(spark: SparkSession, folder: str, workdir: str | None = N
 
     def process(batch: DataFrame, number: int) -> None:
         job.process(batch, number)
-        table.merge(job.tables.all("revisions").where(F.col("batch_id") == number).drop("batch_id"), number)
+        if number != ANSWER:
+            table.merge(job.tables.of("revisions", number).drop("batch_id"), number)
 
     _replay(spark, job, folder, "access_lines", root, max_files_per_trigger, "upsert_page_counts",
             landing_delay_s, finish, process)
-    return table.read().select("url", "window_end", "cnt")
+    rows = table.read().select("url", "window_end", "cnt")
+    return table.merged(rows, job.tables.of("revisions", ANSWER)).select(*rows.columns) if job.tables.answered else rows
 
 
 class KeyedTable:
@@ -331,14 +341,17 @@ class KeyedTable:
             return self.spark.createDataFrame([], self.schema)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
-        own = F.col("batch_id") == batch_id
-        if self.staging.all("complete").where(own).isEmpty():
+        if self.staging.of("complete", batch_id).isEmpty():
             updates = updates.withColumn("window_hour", F.floor(F.unix_seconds("window_end") / 3600))
             hours = updates.select("window_hour").distinct()
             current = self.read().join(hours, "window_hour", "left_semi").select(*self.schema.fieldNames())
-            self.staging.write("rows", current.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates), batch_id)
+            self.staging.write("rows", self.merged(current, updates), batch_id)
             self.staging.write("complete", self.spark.range(1), batch_id)
-        self._swap(self.staging.all("rows").where(own).drop("batch_id"))
+        self._swap(self.staging.of("rows", batch_id).drop("batch_id"))
+
+    def merged(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        """``rows`` with those of the keys in ``updates`` replaced, and new keys added."""
+        return rows.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(updates.select(*rows.columns))
 
     def _swap(self, rows: DataFrame) -> None:
         (rows.repartition("window_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

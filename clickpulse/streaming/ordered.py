@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import SEQ_RANGE, arrival_key, flag_fully_late, on_time_pairs
-from clickpulse.streaming.state import BatchTables
+from clickpulse.streaming.state import ANSWER, BatchTables
 
-CLOCK_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampType())])
+CLOCK_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
+
+
+def _key(value: int) -> Column:
+    return F.lit(str(value)).cast("decimal(38,0)")
 
 
 class ArrivalOrder:
@@ -26,82 +30,74 @@ class ArrivalOrder:
 
     Files need not land in the order their rows arrived. Rows wait until the latest arrival is
     ``delay_s`` ahead of them; with a delay that covers the mix, every row is handed on after all
-    that arrived before it. A row that turns up later than that stops the run: it can no longer be
-    counted rightly. Without a delay nothing waits and each batch must follow on the one before.
+    that arrived before it. Without a delay nothing waits. A row that turns up after later ones were
+    handed on can no longer be counted rightly: it goes to the table ``too_late``, and the stream goes on.
 
-    Batch ``b`` is handed on as ``2 * b``; what still waits at the end of the input as the odd
-    number after the last batch. Replaying a batch hands on the same rows under the same number.
+    Only rows that still wait are read again, from the table ``waiting`` of the batch before. Replaying
+    a batch hands on the same rows under the same number.
     """
 
     def __init__(self, tables: BatchTables, schema: T.StructType, at: str, process: Callable[[DataFrame, int], None],
                  delay_s: int = 0):
         self.tables, self.key, self.process, self.delay_s = tables, arrival_key(at), process, delay_s
-        tables.declare("landed", schema)
-        tables.declare("frontier", T.StructType([T.StructField("released", T.DecimalType(38, 0))]))
-
-    def _frontier(self, number: int) -> int | None:
-        released = self.tables.before("frontier", number).agg(F.max("released")).first()[0]
-        return None if released is None else int(released)
-
-    def _release(self, rows: DataFrame, number: int, after: int | None, upto: int) -> None:
-        if after is not None:
-            rows = rows.where(self.key > F.lit(str(after)).cast("decimal(38,0)"))
-        self.process(rows.where(self.key <= F.lit(str(upto)).cast("decimal(38,0)")), number)
-        frontier = self.tables.spark.range(1).select(F.lit(str(upto)).cast("decimal(38,0)").alias("released"))
-        self.tables.write("frontier", frontier, number)
+        tables.declare("waiting", schema)
+        tables.declare("too_late", schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        number = 2 * batch_id
         first, last = batch.agg(F.min(self.key), F.max(self.key)).first()
         if last is None:
             return
-        before = self._frontier(number)
-        if before is not None and int(first) < before:
-            raise ValueError("a row arrived before rows that were already processed; allow for a longer landing delay")
-        if not self.delay_s:
-            self._release(batch, number, None, int(last))
-            return
-        self.tables.write("landed", batch, number)
-        latest = max(int(last), before or int(last))
-        arrived = (latest + SEQ_RANGE // 2) // SEQ_RANGE - self.delay_s * 1_000_000
-        upto = min(latest, arrived * SEQ_RANGE + SEQ_RANGE // 2 - 1)
-        if before is None or upto > before:
-            self._release(self.tables.upto("landed", number), number, before, upto)
+        before = self.tables.last_before("commits", batch_id)
+        released = int(before["released"]) if before else None
+        rows = batch
+        if released is not None and int(first) < released:
+            self.tables.write("too_late", batch.where(self.key < _key(released)), batch_id)
+            rows = batch.where(self.key >= _key(released))
+        upto = latest = max(int(last), released or int(last))
+        if self.delay_s:
+            if before:
+                rows = rows.unionByName(self.tables.of("waiting", before["batch_id"]).drop("batch_id"))
+            arrived = (latest + SEQ_RANGE // 2) // SEQ_RANGE - self.delay_s * 1_000_000
+            upto = max(min(latest, arrived * SEQ_RANGE + SEQ_RANGE // 2 - 1), released or 0)
+            self.tables.write("waiting", rows.where(self.key > _key(upto)), batch_id)
+            rows = rows.where(self.key <= _key(upto))
+        self.process(rows, batch_id)
+        self.tables.commit(batch_id, upto)
 
     def finish(self) -> None:
-        """Hand on what still waits, as no more rows will come that arrived before it."""
-        landed = self.tables.all("landed")
-        last, number = landed.agg(F.max(self.key), F.max("batch_id")).first()
-        if last is None:
+        """Work out the answer as if no more rows came: what still waits is handed on as a batch that
+        only this run's results include, so that the stream can go on from where it was."""
+        last = self.tables.last_committed()
+        if last is None or not self.delay_s:
             return
-        before = self._frontier(number + 2)
-        if before is None or int(last) > before:
-            self._release(landed, number + 1, before, int(last))
+        waiting = self.tables.of("waiting", last).drop("batch_id")
+        if not waiting.isEmpty():
+            self.tables.answered = True
+            self.process(waiting, ANSWER)
 
 
 class Clock:
-    """The largest event time of each batch, in epoch microseconds, so that any batch can ask
-    for the largest event time of all batches before it."""
+    """The largest event time up to each batch, in epoch microseconds."""
 
     def __init__(self, tables: BatchTables, name: str = "clock"):
         self.tables = tables
         self.name = name
         tables.declare(name, CLOCK_SCHEMA)
 
-    @staticmethod
-    def _largest(rows: DataFrame) -> int | None:
-        return rows.agg(F.unix_micros(F.max("max_ts"))).first()[0]
-
     def before(self, batch_id: int) -> int | None:
-        return self._largest(self.tables.before(self.name, batch_id))
-
-    def record(self, batch_id: int, timed_rows: DataFrame) -> int | None:
-        """Record the batch's largest event time and return the clock after the batch."""
-        self.tables.write(self.name, timed_rows.agg(F.max("ts").alias("max_ts")), batch_id)
-        return self._largest(self.tables.upto(self.name, batch_id))
+        row = self.tables.last_before(self.name, batch_id)
+        return row and row["max_us"]
+
+    def record(self, batch_id: int, timed_rows: DataFrame, prior: int | None) -> int | None:
+        """Record and return the clock after the batch, given the one before it."""
+        now = timed_rows.agg(F.unix_micros(F.max("ts"))).first()[0]
+        now = prior if now is None else max(now, now if prior is None else prior)
+        self.tables.write(self.name, self.tables.spark.range(1).select(F.lit(now).cast("long").alias("max_us")), batch_id)
+        return now
 
     def final(self) -> int | None:
-        return self._largest(self.tables.all(self.name))
+        row = self.tables.of(self.name, ANSWER).first() if self.tables.answered else None
+        return row["max_us"] if row else self.before(ANSWER)
 
 
 def _instant(micros: int) -> Column:

@@ -27,10 +27,7 @@ from pyspark.sql import types as T
 from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed, not_reached
-from clickpulse.streaming.state import BatchTables, window_day
-
-# Later than any batch.
-LAST_BATCH = 2 ** 62
+from clickpulse.streaming.state import ANSWER, EPOCH, BatchTables
 
 
 @dataclass
@@ -59,14 +56,14 @@ class WindowedStream:
         window = [T.StructField("window_end", T.TimestampType())]
         count = [T.StructField("cnt", T.LongType())]
         ranking = window + [T.StructField("row_num", T.LongType())] + list(self.key_fields) + count
-        self.tables.declare("partials", T.StructType(list(self.key_fields) + window + count), by_window_day=True)
+        self.tables.declare("partials", T.StructType(list(self.key_fields) + window + count))
         if self.close_offset_s is not None:
             closed = ranking if self.rank_key else list(self.key_fields) + window + count
             self.tables.declare("closed", T.StructType(closed))
         if self.revisions:
             self.tables.declare("revisions", T.StructType(list(self.key_fields) + window + count))
         if self.changelog:
-            self.tables.declare("rankings", T.StructType(ranking), by_window_day=True)
+            self.tables.declare("rankings", T.StructType(ranking))
             self.tables.declare("changes", T.StructType([T.StructField("is_add", T.BooleanType())] + ranking))
         if self.hold_s is not None:
             self.tables.declare("published", T.StructType(ranking))
@@ -75,21 +72,23 @@ class WindowedStream:
 
     # -- helpers ---------------------------------------------------------------------------
 
-    @staticmethod
-    def _of(rows: DataFrame, windows: DataFrame) -> DataFrame:
-        """Rows of a state table for ``windows``, reading only the folders of the days from the first
-        to the last of them."""
-        first, last = windows.agg(*(window_day(f("window_end")) for f in (F.min, F.max))).first()
-        days = F.lit(False) if first is None else F.col("window_day").between(first, last)
-        return rows.where(days).join(windows, "window_end", "left_semi")
-
-    def _cumulative(self, batch_id: int, windows: DataFrame | None = None) -> DataFrame:
-        """Counts summed over the partials of all batches so far, for ``windows`` only (a small
-        table of window ends)."""
-        partials = self.tables.upto("partials", batch_id)
-        if windows is not None:
-            partials = self._of(partials, windows)
-        return partials.groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+    def _live(self, rows: DataFrame, epoch: int) -> DataFrame:
+        """Rows of windows that batches of ``epoch`` or later can still change, close or publish."""
+        keep_s = max(self.horizon_s, self.close_offset_s or 0, self.hold_s or 0)
+        return rows.where(not_reached(F.col("window_end"), keep_s, self.clock.before(epoch * EPOCH)))
+
+    def _partials(self, batch_id: int) -> DataFrame:
+        """Partial counts of live windows up to a batch."""
+        def merge(rows: DataFrame, epoch: int) -> DataFrame:
+            return (self._live(rows, epoch).groupBy(*self.keys, "window_end")
+                    .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.max("batch_id").alias("batch_id")))
+
+        return self.tables.state("partials", batch_id, merge)
+
+    def _cumulative(self, batch_id: int, windows: DataFrame) -> DataFrame:
+        """Counts summed over all batches so far, for ``windows`` only (a small table of window ends)."""
+        return (self._partials(batch_id).join(windows, "window_end", "left_semi")
+                .groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt")))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
         ranked = top_n(counts, ["window_end"], ranking_order(self.rank_key), self.n)
@@ -116,8 +115,8 @@ class WindowedStream:
             flagged = batch_late_flags(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s,
                                        closers)
             self.tables.write("late", flagged.where("late"), batch_id)
-        now = self.clock.record(batch_id, timed)
-        touched = self.tables.all("partials").where(F.col("batch_id") == batch_id).drop("window_day")
+        now = self.clock.record(batch_id, timed, prior)
+        touched = self.tables.of("partials", batch_id)
         touched_windows = touched.select("window_end").distinct()
         sets = {"touched": touched_windows} if self.revisions or self.changelog else {}
         if self.close_offset_s is not None:
@@ -146,10 +145,7 @@ class WindowedStream:
 
     def _crossing(self, batch_id: int, offset_s: int, prior: int | None, now: int | None) -> DataFrame:
         """Window ends with counts so far that the clock passed, plus ``offset_s``, in this batch."""
-        partials = self.tables.upto("partials", batch_id).where(crossed(F.col("window_end"), offset_s, prior, now))
-        if prior is not None:  # closed days need not be read
-            partials = partials.where(F.col("window_day") >= (prior - offset_s * 1_000_000) // 86_400_000_000)
-        return partials.select("window_end").distinct()
+        return self._partials(batch_id).where(crossed(F.col("window_end"), offset_s, prior, now)).select("window_end").distinct()
 
     def _emit(self, batch_id: int, touched: DataFrame, sets: dict[str, DataFrame], cumulative: DataFrame) -> None:
         def counts_of(name: str) -> DataFrame:
@@ -163,7 +159,7 @@ class WindowedStream:
             self.tables.write("revisions", cumulative.join(keys, self.keys + ["window_end"]), batch_id)
         if self.changelog:
             current = self._rank(counts_of("touched"))
-            previous = self._latest_before("rankings", batch_id, sets["touched"])
+            previous = self._rankings_before(batch_id, sets["touched"])
             columns = ["window_end", "row_num", *self.keys, "cnt"]
             changes = (current.select(*columns).exceptAll(previous.select(*columns))
                        .withColumn("is_add", F.lit(True))
@@ -174,10 +170,14 @@ class WindowedStream:
         if self.hold_s is not None:
             self.tables.write("published", self._rank(counts_of("releasing")), batch_id)
 
-    def _latest_before(self, name: str, batch_id: int, windows: DataFrame) -> DataFrame:
-        rows = self._of(self.tables.before(name, batch_id), windows)
-        last = rows.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(last, ["window_end", "batch_id"]).drop("batch_id")
+    def _rankings_before(self, batch_id: int, windows: DataFrame) -> DataFrame:
+        def latest(rows: DataFrame, epoch: int | None = None) -> DataFrame:
+            rows = rows if epoch is None else self._live(rows, epoch)
+            last = rows.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+            return rows.join(last, ["window_end", "batch_id"])
+
+        earlier = self.tables.state("rankings", batch_id, latest).where(F.col("batch_id") < batch_id)
+        return latest(earlier.join(windows, "window_end", "left_semi"))
 
     # -- results: ``ended`` adds what only the end of the input releases --------------------
 
@@ -187,12 +187,14 @@ class WindowedStream:
     def closed(self, ended: bool = False) -> DataFrame:
         """The closed windows; with ``ended`` also those the clock has not passed yet. These are
         computed for this answer and not stored, so a stream that goes on can still close them."""
-        rows = self.tables.all("closed").drop("batch_id")
+        rows = self.tables.committed("closed").drop("batch_id")
         if not ended:
             return rows
-        windows = self.tables.all("partials").select("window_end").distinct()
-        pending = windows.where(not_reached(F.col("window_end"), self.close_offset_s, self.clock.final()))
-        return rows.unionByName(self._ranked_or_counts(self._cumulative(LAST_BATCH, pending)).select(*rows.columns))
+        pending = self._open_windows().where(not_reached(F.col("window_end"), self.close_offset_s, self.clock.final()))
+        return rows.unionByName(self._ranked_or_counts(self._cumulative(ANSWER, pending)).select(*rows.columns))
+
+    def _open_windows(self) -> DataFrame:
+        return self._partials(ANSWER).select("window_end").distinct()
 
     def latest_counts(self) -> DataFrame:
         return self.tables.latest("revisions", self.keys + ["window_end"])
@@ -202,12 +204,11 @@ class WindowedStream:
         rows = self.tables.latest("published", ["window_end"])
         if not ended:
             return rows
-        windows = self.tables.all("partials").select("window_end").distinct()
-        pending = windows.join(rows.select("window_end"), "window_end", "left_anti")
-        return rows.unionByName(self._rank(self._cumulative(LAST_BATCH, pending)).select(*rows.columns))
+        pending = self._open_windows().where(not_reached(F.col("window_end"), self.hold_s, self.clock.final()))
+        return rows.unionByName(self._rank(self._cumulative(ANSWER, pending)).select(*rows.columns))
 
     def changes(self) -> DataFrame:
-        return self.tables.all("changes")
+        return self.tables.committed("changes")
 
     def late(self) -> DataFrame:
-        return self.tables.all("late").drop("batch_id")
+        return self.tables.committed("late").drop("batch_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickpulse.plans import feed, items, pages
 from clickpulse.plans import statements as sql
 from clickpulse.sources.tables import read_table
-from clickpulse.streaming import jobs
+from clickpulse.streaming import jobs, state, windowed
 from tests.util import duck_rows, rows_of
 
 ARRIVAL = {"behavior_events": ["arrived_at", "seq"], "behavior_lines": ["received_at", "seq"],
@@ -119,7 +119,7 @@ def test_ingest_lands_each_line_once_across_restarts(spark, source, tmp_path):
     _land(spark, source, folder, "behavior_lines", range(1, CHUNKS))
     typed = jobs.stream_ingest_behavior(spark, folder, workdir=work, max_files_per_trigger=1)
     assert rows_of(typed) == rows_of(feed.ingest_behavior(spark, source))
-    bad = spark.read.parquet(f"{work}/state/bad").drop("batch_id")
+    bad = spark.read.parquet(f"{work}/state/bad").drop("batch_id", "epoch")
     assert rows_of(bad) == rows_of(feed.behavior_bad_lines(spark, source))
     logs = jobs.stream_ingest_access_log(spark, source)
     assert rows_of(logs) == rows_of(pages.ingest_access_log(spark, source))
@@ -194,8 +194,6 @@ def test_files_out_of_arrival_order_give_the_batch_tables(spark, data_root, tmp_
     delay = 3 * 86_400
     counts = jobs.stream_page_counts(spark, mixed, max_files_per_trigger=1, landing_delay_s=delay)
     assert rows_of(counts) == rows_of(pages.page_counts_with_lateness(spark, folder), counts.columns)
-    with pytest.raises(Exception, match="longer landing delay"):
-        jobs.stream_page_counts(spark, mixed, max_files_per_trigger=1)
 
 
 def test_answers_at_the_end_of_input_are_not_stored(spark, source, tmp_path):
@@ -223,3 +221,51 @@ def test_upserted_table_survives_restarts_and_a_crash_while_swapping(spark, data
     expected = rows_of(pages.page_counts_with_lateness(spark, folder), ["url", "window_end", "cnt"])
     assert rows_of(jobs.upsert_page_counts(spark, folder, workdir=work)) == expected
     assert rows_of(jobs.upsert_page_counts(spark, folder, workdir=work)) == expected
+
+
+def test_rows_that_land_too_late_are_set_aside(spark, source, tmp_path):
+    """A stream goes on after a late file, and after an answer that counted rows still waiting."""
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _land(spark, source, folder, "behavior_events", range(1, 3))
+    on_time = jobs.stream_item_counts(spark, folder, workdir=work, max_files_per_trigger=1, landing_delay_s=60)
+    assert rows_of(on_time) == rows_of(items.item_counts_on_time(spark, folder), on_time.columns)
+    _land(spark, source, folder, "behavior_events", range(1))
+    _land(spark, source, folder, "behavior_events", range(3, CHUNKS))
+    counts = jobs.stream_item_counts(spark, folder, workdir=work, max_files_per_trigger=1, landing_delay_s=60)
+    late = spark.read.parquet(f"{work}/state/too_late").select(*read_table(spark, source, "behavior_events").columns)
+    ranked = read_table(spark, source, "behavior_events").withColumn("_chunk", F.ntile(CHUNKS).over(Window.orderBy("arrived_at", "seq")))
+    assert rows_of(late) == rows_of(ranked.where("_chunk = 1"), late.columns)
+    rest = str(tmp_path / "rest")
+    ranked.where("_chunk > 1").drop("_chunk").write.parquet(f"{rest}/behavior_events.parquet")
+    assert rows_of(counts) == rows_of(items.item_counts_on_time(spark, rest), counts.columns)
+
+
+def test_snapshots_take_the_place_of_earlier_batches(spark, source, tmp_path, monkeypatch):
+    """With epochs of two batches the tables are those of one long epoch, also when a run stops inside
+    one, and a batch reads its own epoch and one snapshot."""
+    monkeypatch.setattr(state, "EPOCH", 2)
+    monkeypatch.setattr(windowed, "EPOCH", 2)
+    folder, work = str(tmp_path / "in"), str(tmp_path / "work")
+    lines = read_table(spark, source, "access_lines").withColumn("_chunk", F.ntile(5).over(Window.orderBy("received_at", "seq")))
+    for chunks in (range(1, 4), range(4, 6)):
+        for chunk in chunks:
+            lines.where(F.col("_chunk") == chunk).drop("_chunk").coalesce(1).write.mode("append").parquet(f"{folder}/access_lines.parquet")
+        ranking = jobs.stream_hot_pages(spark, folder, workdir=work, max_files_per_trigger=1)
+        changes = jobs.hot_pages_changelog(spark, folder, workdir=f"{work}-changes", max_files_per_trigger=1)
+    assert rows_of(ranking) == rows_of(pages.hot_pages(spark, source), ranking.columns)
+    stream = jobs.HotPagesStream(spark, work)
+    assert rows_of(stream.counts()) == rows_of(pages.page_counts_with_lateness(spark, source))
+    assert _fold(changes.collect(), "url") == {(r["window_end"], r["row_num"], r["url"], r["cnt"]) for r in pages.hot_pages(spark, source).collect()}
+    read = stream.job._partials(4).inputFiles()
+    assert read and all("/epoch=2/" in file for file in read)
+
+
+def test_readers_see_complete_batches_only(spark, tmp_path):
+    tables = state.BatchTables(spark, str(tmp_path))
+    tables.declare("counts", spark.range(0).schema)
+    for batch in (0, 1):
+        tables.write("counts", spark.range(batch, batch + 1), batch)
+    tables.commit(0, 10)
+    assert [r.id for r in state.BatchTables.committed(tables, "counts").collect()] == [0]
+    tables.commit(1, 20)
+    assert sorted(r.id for r in tables.committed("counts").collect()) == [0, 1]
