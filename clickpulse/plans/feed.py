@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.report import render_reports
-from clickpulse.operators.lateness import ARRIVAL, arrival_key, closers_table, on_time_pairs
+from clickpulse.operators.lateness import ARRIVAL, arrival_key, closing_slides, on_time_counts
 from clickpulse.operators.ranking import ranking_order, top_n
 from clickpulse.session import use_utc
 from clickpulse.sources.behavior_feed import EVENT_COLUMNS, behavior_bad_lines_from, parse_behavior_lines
@@ -22,18 +22,25 @@ from clickpulse.sources.tables import behavior_lines
 
 RANKING_COLUMNS = ["window_end", "row_num", "item_id", "cnt"]
 
-# The hot-items query stated in SQL over two views: the parsed events and the closers of
-# their windows. The window count and the rank cut are SQL; N is a bound parameter.
+# The hot-items query stated in SQL over two views: the parsed events and the closers by slide. Events
+# are counted by how many of their windows had closed, and these counts spread over the open ones. The
+# window count and the rank cut are SQL; N is a bound parameter.
 HOT_ITEMS_SQL = """
-WITH pairs AS (
-  SELECT item_id, window(ts, '{size} seconds', '{slide} seconds').end AS window_end, arrival
+WITH views AS (
+  SELECT item_id, arrival, floor(unix_micros(ts) / ({slide} * 1000000)) AS slide
   FROM {events}
   WHERE behavior = 'pv'
+), by_slide AS (
+  SELECT item_id, slide, closed, count(*) AS cnt
+  FROM (SELECT v.item_id, v.slide,
+               CASE WHEN c.closing IS NULL THEN 0 ELSE size(filter(c.closing, closer -> closer <= v.arrival)) END AS closed
+        FROM views v LEFT JOIN {closers} c ON v.slide = c.slide)
+  GROUP BY item_id, slide, closed
 ), counts AS (
-  SELECT p.item_id, p.window_end, count(*) AS cnt
-  FROM pairs p LEFT JOIN {closers} c ON p.window_end = c.window_end
-  WHERE c.closed_by IS NULL OR c.closed_by > p.arrival
-  GROUP BY p.item_id, p.window_end
+  SELECT item_id, timestamp_seconds(end * {slide}) AS window_end, sum(cnt) AS cnt
+  FROM by_slide LATERAL VIEW explode(sequence(slide + closed + 1, slide + {windows})) AS end
+  WHERE closed < {windows}
+  GROUP BY item_id, end
 ), ranked AS (
   SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS row_num,
          item_id, cnt
@@ -69,8 +76,7 @@ def hot_items_ranking(events: DataFrame, size_s: int = 60, slide_s: int = 5, n:
                       lateness_s: int = 0) -> DataFrame:
     """Top ``n`` items per window over parsed events that carry ``_arrival``."""
     views = events.where(F.col("behavior") == "pv")
-    pairs = on_time_pairs(views, events, size_s, slide_s, lateness_s)
-    counts = pairs.groupBy("item_id", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = on_time_counts(views, events, ["item_id"], size_s, slide_s, lateness_s)
     return top_n(counts, ["window_end"], ranking_order("item_id"), n).select(*RANKING_COLUMNS)
 
 
@@ -96,10 +102,10 @@ def hot_items_sql(spark: SparkSession, folder: str, size_s: int = 3600, slide_s:
     a view of the parsed feed."""
     events = parsed_events(spark, folder, on_bad, bad_lines_path).withColumnRenamed(ARRIVAL, "arrival")
     events.createOrReplaceTempView(view_name)
-    closers = closers_table(events.withColumnRenamed("arrival", ARRIVAL), size_s, slide_s, lateness_s)
+    closers = closing_slides(events.withColumnRenamed("arrival", ARRIVAL), size_s, slide_s, lateness_s)
     closers_view = f"{view_name}_closers"
     closers.createOrReplaceTempView(closers_view)
-    sql = HOT_ITEMS_SQL.format(size=size_s, slide=slide_s, events=view_name, closers=closers_view)
+    sql = HOT_ITEMS_SQL.format(windows=size_s // slide_s, slide=slide_s, events=view_name, closers=closers_view)
     return spark.sql(sql, args={"n": n})
 
 
@@ -109,5 +115,4 @@ def page_views_hourly(spark: SparkSession, folder: str, size_s: int = 3600, late
     closes and dropping later views."""
     events = parsed_events(spark, folder, on_bad, bad_lines_path)
     views = events.where(F.col("behavior") == "pv")
-    pairs = on_time_pairs(views, events, size_s, size_s, lateness_s)
-    return pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    return on_time_counts(views, events, [], size_s, size_s, lateness_s)

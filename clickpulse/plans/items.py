@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import hour_start
-from clickpulse.operators.lateness import ARRIVAL, arrival_key, fully_late, on_time_pairs
+from clickpulse.operators.lateness import ARRIVAL, arrival_key, fully_late, on_time_counts
 from clickpulse.operators.ranking import rank_all, ranking_order, top_n
 from clickpulse.operators.sketches import heavy_hitters, lag_percentiles
 from clickpulse.operators.windows import window_of, windowed_counts
@@ -201,8 +201,7 @@ def on_time_item_counts(events: DataFrame, size_s: int = 60, slide_s: int = 5,
     """Views per item and window, leaving out (view, window) pairs whose window had already
     closed (plus ``lateness_s``) when the view arrived."""
     events = with_arrival(events)
-    pairs = on_time_pairs(item_views(events), timed(events), size_s, slide_s, lateness_s)
-    return pairs.groupBy("item_id", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    return on_time_counts(item_views(events), timed(events), ["item_id"], size_s, slide_s, lateness_s)
 
 
 def item_counts_on_time(spark: SparkSession, folder: str, size_s: int = 60, slide_s: int = 5) -> DataFrame:
@@ -221,8 +220,7 @@ def hourly_views_with_lateness(events: DataFrame, lateness_s: int = 60, size_s:
     after it closes, decided by arrival order."""
     events = with_arrival(events)
     views = timed(page_views(events))
-    pairs = on_time_pairs(views, timed(events), size_s, size_s, lateness_s)
-    return pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    return on_time_counts(views, timed(events), [], size_s, size_s, lateness_s)
 
 
 def page_views_with_lateness(spark: SparkSession, folder: str, lateness_s: int = 60) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.report import render_reports
 from clickpulse.functions.text import ends_with_any
 from clickpulse.functions.time import hour_start
-from clickpulse.operators.lateness import ARRIVAL, arrival_key, flag_fully_late, on_time_pairs
+from clickpulse.operators.lateness import ARRIVAL, arrival_key, flag_fully_late, on_time_counts
 from clickpulse.operators.ranking import rank_all, ranking_order, top_n
 from clickpulse.operators.sketches import heavy_hitters
 from clickpulse.operators.windows import windowed_counts
@@ -128,8 +128,7 @@ def hot_page_counts(requests: DataFrame, size_s: int = 10, slide_s: int = 5, dis
     ``_arrival``. With ``assets=False`` stylesheets and scripts are not counted, though they
     still move the largest time seen."""
     counted = gets(requests) if assets else pages_only(gets(requests))
-    pairs = on_time_pairs(counted, requests, size_s, slide_s, disorder_s + lateness_s)
-    return pairs.groupBy("url", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
+    return on_time_counts(counted, requests, ["url"], size_s, slide_s, disorder_s + lateness_s)
 
 
 def page_counts_with_lateness(spark: SparkSession, folder: str, size_s: int = 10, slide_s: int = 5,

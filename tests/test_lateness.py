@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators.lateness import ARRIVAL, arrival_key, fully_late, on_time_pairs
+from clickpulse.operators.lateness import ARRIVAL, arrival_key, fully_late, on_time_counts, on_time_pairs
 from tests.util import at, typed_events
 
 
@@ -56,5 +56,7 @@ def test_on_time_pairs_match_brute_force(spark, seed, size, slide, horizon):
            for r in pairs.groupBy("item_id", "window_end").count().withColumnRenamed("count", "cnt").collect()}
     want, late = _brute(rows, size, slide, horizon)
     assert got == want
+    counts = on_time_counts(views, timed, ["item_id"], size, slide, horizon)
+    assert {(r["item_id"], int(r["window_end"].timestamp() - at(0).timestamp())): r["cnt"] for r in counts.collect()} == want
     got_late = sorted(r["seq"] for r in fully_late(views, timed, size, slide, horizon).collect())
     assert got_late == late
