@@ -12,8 +12,9 @@ sets' Jaccard similarity reaches the threshold, and linked documents form groups
 * **Verification.** Every candidate is checked on the full sets of 64-bit shingle hashes.
 * **Large groups.** Documents with equal sets are one class from the start. Within a table's
   bucket all members are compared with the smallest one, and their groups joined, so a bucket of
-  thousands of copies costs one comparison each. Links between members of different groups are
-  then looked for among pairs that can still be similar enough: a pair's overlap is at most the
+  thousands of copies costs one comparison each. Then every member is compared with one of another
+  group in each of its buckets, groups are joined, and so on until no link is found. What links are
+  left between groups is looked for among all pairs that can still be similar enough: a pair's overlap is at most the
   number of shingles that the poorer of the two shares with any other candidate, and a sketch of
   1024 one-bit minhashes must put it within three standard deviations of the threshold. Each such
   pair is formed once, in the first collection where it agrees.
@@ -23,12 +24,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,29 +166,63 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), node))], ["shingle", "node"])
 
 
-def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that may still be similar enough, each one once."""
+def _comparable(sets: DataFrame) -> DataFrame:
+    """node, size, shared, sketch and a row for each collection (collection, value) of the classes that
+    share enough shingles with others to be linked to any."""
     own = (sets.mapInArrow(_single_shingles, "shingle long, node long").groupBy("shingle")
            .agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
            .groupBy("node").agg(F.count("*").alias("own")))
-    sketches = (sets.mapInArrow(_sketches, "node long, size long, signature array<long>, sketch array<long>")
-                .join(own, "node", "left").join(groups, "node", "left")
-                .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"),
-                        F.coalesce("group", "node").alias("group"),
-                        *(F.col("signature")[i].alias(f"u{i}") for i in range(COLLECTIONS)),
-                        *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)))
-                .where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("size")))
-    sketches = keep(sketches)
-    keyed = sketches.select("*", F.posexplode(F.array(*(f"u{i}" for i in range(COLLECTIONS)))).alias("collection", "value"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    first_agreement = F.coalesce(*(F.when(F.col(f"a.u{i}") == F.col(f"b.u{i}"), i) for i in range(COLLECTIONS)))
-    differences = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (sets.mapInArrow(_sketches, "node long, size long, signature array<long>, sketch array<long>")
+            .join(own, "node", "left").withColumn("shared", F.col("size") - F.coalesce("own", F.lit(0)))
+            .where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("size")).drop("own"))
+
+
+def _alike() -> Column:
+    """Whether the classes a and b may be similar enough, by their sizes and sketches."""
+    differences = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH_WORDS)), F.lit(0))
     overlap = F.least("a.shared", "b.shared")
-    return a.join(b, (F.col("a.collection") == F.col("b.collection")) & (F.col("a.value") == F.col("b.value"))
-                  & (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
-                  & ((100 + SIMILARITY_PERCENT) * overlap >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size")))
-                  & (differences <= SKETCH_DIFFERENCES) & (first_agreement == F.col("a.collection"))
-                  ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    return (((100 + SIMILARITY_PERCENT) * overlap >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size")))
+            & (differences <= SKETCH_DIFFERENCES))
+
+
+def _in_buckets(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``classes`` with their group, a row for each collection that agrees with other classes there."""
+    return (classes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+            .select("*", F.posexplode("signature").alias("collection", "value")))
+
+
+def _one_partner_each(classes: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+    """Pairs (a, b) of every class with one of another group in each of its buckets, if they may be similar.
+
+    Of a bucket's members the first and the last in an order by hash of group are the partners on
+    offer; the order is another one for each ``number``."""
+    members = _in_buckets(classes.select("node", "signature"), groups).drop("signature")
+    place = F.struct(F.xxhash64("group", F.lit(number)), F.xxhash64("node", F.lit(number)), "group", "node")
+    offers = (members.groupBy("collection", "value").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first.group != last.group"))
+    partner = F.when(F.col("group") == F.col("first.group"), F.col("last.node")).otherwise(F.col("first.node"))
+    pairs = (members.join(offers, ["collection", "value"]).withColumn("partner", partner)
+             .select(F.least("node", "partner").alias("one"), F.greatest("node", "partner").alias("other")).distinct())
+    sketches = classes.drop("signature")
+    return (pairs.join(sketches.alias("a"), F.col("one") == F.col("a.node")).join(sketches.alias("b"), F.col("other") == F.col("b.node"))
+            .where(_alike()).select(F.col("one").alias("a"), F.col("other").alias("b")))
+
+
+def _pairs_between_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups that may be similar enough, each one once. In every bucket
+    only members outside its largest group look for partners."""
+    members = keep(_in_buckets(classes, groups))
+    largest = (members.groupBy("collection", "value", "group").agg(F.count("*").alias("n"))
+               .groupBy("collection", "value").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").drop("groups"))
+    members = members.join(largest, ["collection", "value"])
+    a, b = members.where("group != largest").alias("a"), members.alias("b")
+    first_agreement = F.coalesce(*(F.when(F.col("a.signature")[i] == F.col("b.signature")[i], i) for i in range(COLLECTIONS)))
+    both_look = F.col("b.group") != F.col("b.largest")
+    return (a.join(b, (F.col("a.collection") == F.col("b.collection")) & (F.col("a.value") == F.col("b.value"))
+                   & (F.col("a.group") != F.col("b.group")) & (~both_look | (F.col("a.node") < F.col("b.node")))
+                   & _alike() & (first_agreement == F.col("a.collection")))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
 def grouped_rows(docs: DataFrame) -> DataFrame:
@@ -208,7 +243,14 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     pairs = members.where(F.col("pivot") != F.col("node")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     links = keep(_verified(pairs, sets))
     groups = smallest_reachable(links)
-    found = keep(_verified(_pairs_between_groups(sets, groups), sets))
+    comparable = keep(_comparable(sets))
+    for number in count():
+        found = keep(_verified(_one_partner_each(comparable, groups, number), sets))
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+        groups = keep(smallest_reachable(links))
+    found = keep(_verified(_pairs_between_groups(comparable, groups), sets))
     if not found.isEmpty():
         groups = smallest_reachable(links.unionByName(found))
 
