@@ -185,18 +185,22 @@ def _alike() -> Column:
             & (differences <= SKETCH_DIFFERENCES))
 
 
-def _in_buckets(classes: DataFrame, groups: DataFrame) -> DataFrame:
-    """``classes`` with their group, a row for each collection that agrees with other classes there."""
-    return (classes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-            .select("*", F.posexplode("signature").alias("collection", "value")))
+def _shared_buckets(classes: DataFrame) -> DataFrame:
+    """(node, collection, value) of the classes that agree with another one in a collection."""
+    every = classes.select("node", F.posexplode("signature").alias("collection", "value"))
+    return every.join(every.groupBy("collection", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n"), ["collection", "value"])
 
 
-def _one_partner_each(classes: DataFrame, groups: DataFrame, number: int) -> DataFrame:
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+
+def _one_partner_each(classes: DataFrame, buckets: DataFrame, groups: DataFrame, number: int) -> DataFrame:
     """Pairs (a, b) of every class with one of another group in each of its buckets, if they may be similar.
 
     Of a bucket's members the first and the last in an order by hash of group are the partners on
     offer; the order is another one for each ``number``."""
-    members = _in_buckets(classes.select("node", "signature"), groups).drop("signature")
+    members = _with_group(buckets, groups)
     place = F.struct(F.xxhash64("group", F.lit(number)), F.xxhash64("node", F.lit(number)), "group", "node")
     offers = (members.groupBy("collection", "value").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first.group != last.group"))
@@ -208,14 +212,14 @@ def _one_partner_each(classes: DataFrame, groups: DataFrame, number: int) -> Dat
             .where(_alike()).select(F.col("one").alias("a"), F.col("other").alias("b")))
 
 
-def _pairs_between_groups(classes: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_between_groups(classes: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """All pairs (a, b) of different groups that may be similar enough, each one once. In every bucket
     only members outside its largest group look for partners."""
-    members = keep(_in_buckets(classes, groups))
+    members = _with_group(buckets, groups)
     largest = (members.groupBy("collection", "value", "group").agg(F.count("*").alias("n"))
                .groupBy("collection", "value").agg(F.max(F.struct("n", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
                .where("groups > 1").drop("groups"))
-    members = members.join(largest, ["collection", "value"])
+    members = keep(members.join(largest, ["collection", "value"])).join(classes, "node")
     a, b = members.where("group != largest").alias("a"), members.alias("b")
     first_agreement = F.coalesce(*(F.when(F.col("a.signature")[i] == F.col("b.signature")[i], i) for i in range(COLLECTIONS)))
     both_look = F.col("b.group") != F.col("b.largest")
@@ -244,13 +248,14 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     links = keep(_verified(pairs, sets))
     groups = smallest_reachable(links)
     comparable = keep(_comparable(sets))
+    buckets = keep(_shared_buckets(comparable))
     for number in count():
-        found = keep(_verified(_one_partner_each(comparable, groups, number), sets))
+        found = keep(_verified(_one_partner_each(comparable, buckets, groups, number), sets))
         if found.isEmpty():
             break
         links = links.unionByName(found)
         groups = keep(smallest_reachable(links))
-    found = keep(_verified(_pairs_between_groups(comparable, groups), sets))
+    found = keep(_verified(_pairs_between_groups(comparable, buckets, groups), sets))
     if not found.isEmpty():
         groups = smallest_reachable(links.unionByName(found))
 
