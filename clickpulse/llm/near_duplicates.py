@@ -12,11 +12,13 @@ sets' Jaccard similarity reaches the threshold, and linked documents form groups
 * **Verification.** Every candidate is checked on the full sets of 64-bit shingle hashes.
 * **Large groups.** Documents with equal sets are one class from the start. Within a table's
   bucket all members are compared with the smallest one, and their groups joined, so a bucket of
-  thousands of copies costs one comparison each. Links between members of different groups are
-  then looked for among pairs that can still be similar enough: a pair's overlap is at most the
-  number of shingles that the poorer of the two shares with any other candidate, and a sketch of
-  1024 one-bit minhashes must put it within three standard deviations of the threshold. Each such
-  pair is formed once, in the first collection where it agrees.
+  thousands of copies costs one comparison each. Then every bucket offers a few members to all
+  others, those that are most like the rest of it, which joins the copies that differ too much from
+  the smallest one. Links that are left between groups are looked for among all pairs that can still
+  be similar enough: a pair's overlap is at most the number of shingles that the poorer of the two
+  shares with any other candidate, and a sketch of 1024 one-bit minhashes must put it within three
+  standard deviations of the threshold. Each such pair is formed once, in the first collection where
+  it agrees.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +46,7 @@ PER_COLLECTION = 2
 # eighth (128) is expected to, with a standard deviation of 10.6.
 SKETCH_WORDS = 16
 SKETCH_DIFFERENCES = 160
+OFFERS = 6
 
 _U64 = np.uint64
 _SEEDS, _SKETCH_SEEDS = (np.random.default_rng(seed).integers(1, 1 << 63, (2, n), dtype=_U64)
@@ -165,28 +168,63 @@ def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(hashes), node))], ["shingle", "node"])
 
 
-def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (a, b) of different groups that may still be similar enough, each one once."""
+def _described(sets: DataFrame) -> DataFrame:
+    """Size, shingles shared with others, signature (u0, ...) and sketch (s0, ...) of each class that
+    shares enough to be linked with another."""
     own = (sets.mapInArrow(_single_shingles, "shingle long, node long").groupBy("shingle")
            .agg(F.count("*").alias("holders"), F.min("node").alias("node")).where("holders = 1")
            .groupBy("node").agg(F.count("*").alias("own")))
-    sketches = (sets.mapInArrow(_sketches, "node long, size long, signature array<long>, sketch array<long>")
-                .join(own, "node", "left").join(groups, "node", "left")
+    return keep(sets.mapInArrow(_sketches, "node long, size long, signature array<long>, sketch array<long>")
+                .join(own, "node", "left")
                 .select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"),
-                        F.coalesce("group", "node").alias("group"),
                         *(F.col("signature")[i].alias(f"u{i}") for i in range(COLLECTIONS)),
                         *(F.col("sketch")[i].alias(f"s{i}") for i in range(SKETCH_WORDS)))
                 .where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("size")))
-    sketches = keep(sketches)
-    keyed = sketches.select("*", F.posexplode(F.array(*(f"u{i}" for i in range(COLLECTIONS)))).alias("collection", "value"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+
+
+def _in_buckets(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """A row for each class and collection, with the class's present group."""
+    return (described.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+            .select("*", F.posexplode(F.array(*(f"u{i}" for i in range(COLLECTIONS)))).alias("collection", "value")))
+
+
+def _differences() -> Column:
+    return sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+
+
+def _may_link() -> Column:
+    """Whether a and b are of different groups and may still be similar enough."""
+    return ((F.col("a.group") != F.col("b.group"))
+            & ((100 + SIMILARITY_PERCENT) * F.least("a.shared", "b.shared")
+               >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size")))
+            & (_differences() <= SKETCH_DIFFERENCES))
+
+
+def _offers(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a class and members of other groups that its buckets offer to it.
+
+    Each bucket offers the same few members to all others: those whose own buckets are the largest, as
+    they are the least edited copies. Edited copies are more alike to these than to each other, so a
+    large group is joined with the classes around it at a few comparisons each."""
+    members = _in_buckets(described, groups)
+    sizes = members.groupBy("collection", "value").agg(F.count("*").alias("members"))
+    popular = (members.select("node", "collection", "value").join(sizes, ["collection", "value"])
+               .groupBy("node").agg(F.sum("members").alias("popularity")))
+    part = F.pmod(F.xxhash64("node"), F.lit(OFFERS))
+    chosen = (members.select("node", "collection", "value").join(popular, "node")
+              .groupBy("collection", "value", part.alias("part")).agg(F.max_by("node", "popularity").alias("node")))
+    a, b = members.alias("a"), members.join(chosen, ["collection", "value", "node"], "left_semi").alias("b")
+    return (a.join(b, (F.col("a.collection") == F.col("b.collection")) & (F.col("a.value") == F.col("b.value")) & _may_link())
+            .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct())
+
+
+def _pairs_between_groups(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs (a, b) of different groups that may still be similar enough, each one once."""
+    members = _in_buckets(described, groups)
+    a, b = members.alias("a"), members.alias("b")
     first_agreement = F.coalesce(*(F.when(F.col(f"a.u{i}") == F.col(f"b.u{i}"), i) for i in range(COLLECTIONS)))
-    differences = sum((F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    overlap = F.least("a.shared", "b.shared")
     return a.join(b, (F.col("a.collection") == F.col("b.collection")) & (F.col("a.value") == F.col("b.value"))
-                  & (F.col("a.node") < F.col("b.node")) & (F.col("a.group") != F.col("b.group"))
-                  & ((100 + SIMILARITY_PERCENT) * overlap >= SIMILARITY_PERCENT * (F.col("a.size") + F.col("b.size")))
-                  & (differences <= SKETCH_DIFFERENCES) & (first_agreement == F.col("a.collection"))
+                  & (F.col("a.node") < F.col("b.node")) & _may_link() & (first_agreement == F.col("a.collection"))
                   ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
@@ -208,9 +246,12 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
     pairs = members.where(F.col("pivot") != F.col("node")).select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     links = keep(_verified(pairs, sets))
     groups = smallest_reachable(links)
-    found = keep(_verified(_pairs_between_groups(sets, groups), sets))
-    if not found.isEmpty():
-        groups = smallest_reachable(links.unionByName(found))
+    described = _described(sets)
+    for candidates in (_offers, _pairs_between_groups):
+        found = keep(_verified(candidates(described, groups), sets))
+        if not found.isEmpty():
+            links = groups.toDF("a", "b").unionByName(found)
+            groups = smallest_reachable(links)
 
     return (signed.join(groups, "node", "left")
             .select("doc_id", "row_key", "n_shingles", F.coalesce("group", "node").alias("group")))
