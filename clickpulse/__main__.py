@@ -17,7 +17,7 @@ import inspect
 import sys
 
 from clickpulse.functions.report import write_reports
-from clickpulse.plans import audit, feed, items, pages, publish, visitors
+from clickpulse.plans import audit, customers, feed, items, pages, publish, visitors
 from clickpulse.session import build_session
 from clickpulse.streaming import jobs as streams
 from clickpulse.streaming import live
@@ -88,6 +88,12 @@ JOBS = {
     "also_bought_items": visitors.also_bought_items,
     "page_transitions": visitors.page_transitions,
     "app_bot_share_hourly": visitors.app_bot_share_hourly,
+    "search_terms": visitors.search_terms,
+    "failing_pages": pages.failing_pages,
+    "user_retention": customers.user_retention,
+    "buyer_segments": customers.buyer_segments,
+    "purchase_paths": customers.purchase_paths,
+    "recommend_items": customers.recommend_items,
 }
 
 

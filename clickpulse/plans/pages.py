@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.report import render_reports
-from clickpulse.functions.text import ends_with_any
+from clickpulse.functions.text import ends_with_any, field, split_fields
 from clickpulse.functions.time import hour_start
 from clickpulse.operators.lateness import ARRIVAL, arrival_key, flag_fully_late, on_time_counts
 from clickpulse.operators.ranking import rank_all, ranking_order, top_n
@@ -21,7 +21,7 @@ from clickpulse.operators.sketches import heavy_hitters
 from clickpulse.operators.windows import windowed_counts
 from clickpulse.session import use_utc
 from clickpulse.sources.access_log import REQUEST_COLUMNS, access_bad_lines_from, parse_access_lines
-from clickpulse.sources.lines import OnBadLine, typed_rows
+from clickpulse.sources.lines import OnBadLine, typed_rows, well_formed
 from clickpulse.sources.tables import access_lines
 
 RANKING_COLUMNS = ["window_end", "row_num", "url", "cnt"]
@@ -177,3 +177,22 @@ def late_rate_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return (flagged.groupBy(hour_start(F.col("ts")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(F.col("late")).alias("late")))
+
+
+def error_counts(lines: DataFrame) -> DataFrame:
+    """URLs with at least one response from 400 to 599, with their responses and errors.
+
+    The status is the ninth token of a line, three digits; lines without one are left out."""
+    status = field(split_fields(F.col("line"), " "), 8)
+    answered = (well_formed(parse_access_lines(lines)).select("url", status.alias("status"))
+                .where(F.col("status").rlike("^[0-9]{3}$")))
+    return (answered.groupBy("url")
+            .agg(F.count("*").alias("responses"), F.count_if(F.col("status").startswith("4")).alias("client_errors"),
+                 F.count_if(F.col("status").startswith("5")).alias("server_errors"))
+            .where("client_errors + server_errors > 0"))
+
+
+def failing_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """URLs that the servers answered with an error, to find broken links and failing pages."""
+    use_utc(spark)
+    return error_counts(access_lines(spark, folder))

@@ -348,6 +348,42 @@ WITH busy AS (
 SELECT r.hour_start, count(*) AS requests, count(b.ip) AS busy_requests, count(b.ip) / count(*) AS share
 FROM requests r LEFT JOIN busy b ON r.hour_start = b.hour_start AND r.ip = b.ip GROUP BY r.hour_start"""
 
+FAILING_PAGES_SQL = f"""WITH {ACCESS_PARSED_CTE}, answered AS (
+  SELECT url, {_trim("string_split(rtrim(line, ' '), ' ')[9]")} AS status FROM access_checked WHERE reason IS NULL
+)
+SELECT url, count(*) AS responses, count(*) FILTER (status[1] = '4') AS client_errors,
+       count(*) FILTER (status[1] = '5') AS server_errors
+FROM answered WHERE regexp_full_match(status, '[0-9]{{3}}') GROUP BY url HAVING client_errors + server_errors > 0"""
+
+USER_RETENTION_SQL = """
+WITH days AS (
+  SELECT DISTINCT user_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM behavior_events WHERE ts IS NOT NULL
+), firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id),
+cohorts AS (SELECT first_day, count(*) AS n FROM firsts GROUP BY first_day)
+SELECT first_day, date_diff('day', first_day, day) AS days_later, count(*) AS users, count(*) / any_value(n) AS share
+FROM days JOIN firsts USING (user_id) JOIN cohorts USING (first_day) GROUP BY ALL"""
+
+BUYER_SEGMENTS_SQL = """
+WITH buyers AS (
+  SELECT user_id, max(ts) AS last_buy, count(DISTINCT seq) AS buys
+  FROM behavior_events WHERE behavior = 'buy' AND ts IS NOT NULL GROUP BY user_id
+)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_buy) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY buys) - 1) // count(*) OVER () AS frequency_score
+FROM buyers"""
+
+PURCHASE_PATHS_SQL = """
+WITH events AS (SELECT * FROM behavior_events WHERE item_id IS NOT NULL AND ts IS NOT NULL),
+purchases AS (SELECT user_id, item_id, min(ts) AS bought FROM events WHERE behavior = 'buy' GROUP BY ALL),
+steps AS (
+  SELECT user_id, item_id, bought, count(*) FILTER (behavior = 'pv') > 0 AS viewed,
+         count(*) FILTER (behavior = 'fav') > 0 AS faved, count(*) FILTER (behavior = 'cart') > 0 AS carted,
+         min(e.ts) FILTER (behavior IN ('pv', 'fav', 'cart')) AS first_step
+  FROM purchases JOIN events e USING (user_id, item_id) WHERE e.ts <= bought GROUP BY ALL
+)
+SELECT viewed, faved, carted, count(*) AS purchases, median(epoch(bought) - epoch(first_step)) AS median_seconds
+FROM steps GROUP BY ALL"""
+
 # Only for feeds without a line feed inside a line.
 INGEST_BEHAVIOR_FILES_SQL = f"""WITH {BEHAVIOR_PARSED_CTE}, numbered AS (
   SELECT *, row_number() OVER (ORDER BY received_at, seq) AS line_no FROM behavior_parsed

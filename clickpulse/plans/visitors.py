@@ -94,6 +94,36 @@ def page_transitions(spark: SparkSession, folder: str, gap_s: int = INACTIVITY_S
     return transitions(non_asset_requests(spark, folder), gap_s)
 
 
+def search_term(url: Column) -> Column:
+    """What a url of the form ``/search?...&q=...`` searches for, null for other urls.
+
+    The term is decoded as a form value. It stays as written if an escape is malformed or its bytes
+    are not UTF-8, which shows in more replacement characters than the term itself has."""
+    pieces = F.split(F.substr(url, F.lit(len("/search?") + 1)), "&")
+    raw = F.substr(F.get(F.filter(pieces, lambda piece: piece.startswith("q=")), F.lit(0)), F.lit(3))
+    decoded = F.try_url_decode(raw)
+    sound = (~raw.rlike("%(?![0-9A-Fa-f]{2})")
+             & (F.regexp_count(decoded, F.lit("\ufffd")) == F.regexp_count(raw, F.lit("(?i)%EF%BF%BD|\ufffd"))))
+    return F.when(url.startswith("/search?"), F.when(sound, decoded).otherwise(raw))
+
+
+def searches(requests: DataFrame, gap_s: int = INACTIVITY_S) -> DataFrame:
+    """For each search term, its searches and how many led directly to an item page."""
+    steps = transitions(requests.select("ip", "url", "ts", "received_at", "seq"), gap_s)
+    none = F.lit(0).cast("bigint")
+    made = requests.groupBy("url").agg(F.count("*").alias("searches")).select("url", "searches", none.alias("clicks"))
+    followed = (steps.where(F.col("to_url").startswith("/item/"))
+                .select(F.col("from_url").alias("url"), none.alias("searches"), F.col("cnt").alias("clicks")))
+    return (made.unionByName(followed).where(F.col("url").startswith("/search?"))
+            .select(search_term(F.col("url")).alias("term"), "searches", "clicks").where(F.col("term").isNotNull())
+            .groupBy("term").agg(F.sum("searches").alias("searches"), F.sum("clicks").alias("clicks")))
+
+
+def search_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """What visitors search the shop for, and how often that leads them straight to an item page."""
+    return searches(non_asset_requests(spark, folder))
+
+
 def app_bot_share_hourly(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """Share of each hour's requests from clients that were among the n busiest in one of its minutes."""
     minutes = windowed_counts(ingest_access_log(spark, folder), ["ip"], 60)
