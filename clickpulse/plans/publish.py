@@ -37,7 +37,9 @@ def publish_by_day(ranking: DataFrame, path: str, first_day: dt.date | None = No
             rows = rows.where(F.col("day") >= F.lit(first_day))
         return rows if last_day is None else rows.where(F.col("day") <= F.lit(last_day))
 
-    rows = in_range(ranking.withColumn("day", utc_day("window_end"))).select(*PUBLISHED)
+    # Read twice below; a ranking holds few rows for each window, so keeping it costs less than ranking again.
+    checkpoint_root(ranking.sparkSession)
+    rows = in_range(ranking.withColumn("day", utc_day("window_end"))).select(*PUBLISHED).checkpoint(eager=True)
     emptied = in_range(_published_days(ranking.sparkSession, path)).join(rows.select("day").distinct(), "day", "left_anti")
     blank = emptied.select("day", *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in PUBLISHED[1:]))
     (rows.unionByName(blank).repartition("day").write.mode("overwrite")
