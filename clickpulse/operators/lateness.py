@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators.sizing import BROADCAST_MAX_ROWS, broadcast_if_small
-from clickpulse.operators.windows import last_window_end, window_ends
+from clickpulse.operators.windows import counts_of_spans, last_window_end, slide_of, window_ends
 from clickpulse.session import checkpoint_root
 
 ARRIVAL = "_arrival"
@@ -108,36 +108,43 @@ def on_time_pairs(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s:
             .drop("closed_by"))
 
 
-def closing_slides(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: int = 0, ts: str = "ts") -> DataFrame:
+def closing_slides(seen_rows: DataFrame, size_s: int, slide_s: int, horizon_s: int = 0, ts: str = "ts",
+                   closers: DataFrame | None = None) -> DataFrame:
     """``slide, closing``: for the events of each slide (counted from the epoch), the closers of those of
     their windows that were ever closed. There is a row for each slide at most."""
     windows = size_s // slide_s
-    closers = window_closers(seen_rows, size_s, slide_s, horizon_s, ts).where(F.col("closed_by").isNotNull())
+    if closers is None:
+        closers = window_closers(seen_rows, size_s, slide_s, horizon_s, ts)
     end = (F.unix_seconds("window_end") / slide_s).cast("bigint")
-    closing = (closers.select(F.explode(F.sequence(end - windows, end - 1)).alias("slide"), "closed_by")
+    closing = (closers.where(F.col("closed_by").isNotNull())
+               .select(F.explode(F.sequence(end - windows, end - 1)).alias("slide"), "closed_by")
                .groupBy("slide").agg(F.collect_list("closed_by").alias("closing")))
     return broadcast_if_small(closing, BROADCAST_MAX_ROWS // windows)
 
 
-def on_time_counts(events: DataFrame, seen_rows: DataFrame, keys: Sequence[str], size_s: int, slide_s: int,
-                   horizon_s: int = 0, ts: str = "ts") -> DataFrame:
-    """How many events count in each window: ``keys..., window_end, cnt``, as ``on_time_pairs`` gives them.
+def on_time_spans(events: DataFrame, seen_rows: DataFrame, keys: Sequence[str], size_s: int, slide_s: int,
+                  horizon_s: int = 0, ts: str = "ts", closers: DataFrame | None = None) -> DataFrame:
+    """The windows in which events count, as ``keys..., first, last, cnt``: ``cnt`` events count in each
+    window that ends with the slides ``first`` to ``last``.
 
     Later windows close later, so an event counts in its last windows from some first open one on.
-    Events are counted by slide and number of closed windows, and only these counts are spread over
-    the windows: a hot key costs one row for each slide and task, not one for each event and window.
+    A hot key costs one row for each slide, number of closed windows and task.
     """
     windows = size_s // slide_s
     closed = F.size(F.filter("closing", lambda closer: closer <= F.col(ARRIVAL)))
-    counts = (events.where(F.col(ts).isNotNull())
-              .select(*keys, ARRIVAL, F.floor(F.unix_micros(ts) / (slide_s * 1_000_000)).alias("slide"))
-              .join(closing_slides(seen_rows, size_s, slide_s, horizon_s, ts), "slide", "left")
-              .select(*keys, "slide", F.when(F.col("closing").isNull(), 0).otherwise(closed).alias("closed"))
-              .where(F.col("closed") < windows)
-              .groupBy(*keys, "slide", "closed").agg(F.count(F.lit(1)).alias("cnt")))
-    ends = F.sequence(F.col("slide") + F.col("closed") + 1, F.col("slide") + windows)
-    return (counts.select(*keys, F.explode(ends).alias("end"), "cnt").groupBy(*keys, "end").agg(F.sum("cnt").alias("cnt"))
-            .select(*keys, F.timestamp_seconds(F.col("end") * slide_s).alias("window_end"), "cnt"))
+    return (events.where(F.col(ts).isNotNull())
+            .select(*keys, ARRIVAL, slide_of(ts, slide_s).alias("slide"))
+            .join(closing_slides(seen_rows, size_s, slide_s, horizon_s, ts, closers), "slide", "left")
+            .select(*keys, "slide", F.when(F.col("closing").isNull(), 0).otherwise(closed).alias("closed"))
+            .where(F.col("closed") < windows)
+            .groupBy(*keys, "slide", "closed").agg(F.count(F.lit(1)).alias("cnt"))
+            .select(*keys, (F.col("slide") + F.col("closed") + 1).alias("first"), (F.col("slide") + windows).alias("last"), "cnt"))
+
+
+def on_time_counts(events: DataFrame, seen_rows: DataFrame, keys: Sequence[str], size_s: int, slide_s: int,
+                   horizon_s: int = 0, ts: str = "ts") -> DataFrame:
+    """How many events count in each window: ``keys..., window_end, cnt``, as ``on_time_pairs`` gives them."""
+    return counts_of_spans(on_time_spans(events, seen_rows, keys, size_s, slide_s, horizon_s, ts), keys, slide_s)
 
 
 def flag_fully_late(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s: int,
