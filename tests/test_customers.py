@@ -1,8 +1,10 @@
 """Customer jobs against their statements and on small cases worked out by hand."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import duckdb
+import numpy as np
 import pytest
 
 from clickpulse.plans import customers, pages, visitors
@@ -91,3 +93,27 @@ def test_recommendations_follow_taste_and_skip_touched_items(spark):
     own = [(r.item_id - big) // 100 == (r.user_id - big) % 2 for r in got if r.user_id >= big]
     assert sum(own) / len(own) > 0.9
     assert customers.recommendations(typed_events(spark, [])).collect() == []
+
+
+def test_best_items_are_those_of_scoring_every_pair(spark, monkeypatch):
+    """Several groups of users and items; one user touched all items but two."""
+    monkeypatch.setattr(customers, "USER_GROUP", 60)
+    monkeypatch.setattr(customers, "ITEM_GROUP", 1700)
+    rng = np.random.default_rng(1)
+    tastes, traits = rng.normal(size=(150, 4)).astype("float32"), rng.normal(size=(5000, 4)).astype("float32")
+    touched = {(u, i) for u in range(150) for i in rng.integers(0, 5000, 20).tolist()} | {(7, i) for i in range(4998)}
+
+    def factors(rows):
+        return spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id int, features array<float>")
+
+    model = SimpleNamespace(userFactors=factors(tastes), itemFactors=factors(traits))
+    known = spark.createDataFrame(sorted(touched), "user_id_no int, item_id_no int")
+    wanted = spark.range(0, 150, 1).where("id != 3").selectExpr("cast(id as int) user_id_no")
+    got = {}
+    for r in customers._best_untouched(model, wanted, known, 3).collect():
+        got.setdefault(r.user_id_no, []).append((-r.score, r.item_id_no))
+    scores = tastes @ traits.T
+    for user, item in touched:
+        scores[user, item] = -np.inf
+    want = {u: [i for i in np.argsort(-scores[u], kind="stable")[:3].tolist() if scores[u, i] > -np.inf] for u in range(150) if u != 3}
+    assert {u: [i for _, i in sorted(found)[:3]] for u, found in got.items()} == want
