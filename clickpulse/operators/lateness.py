@@ -144,7 +144,7 @@ def on_time_spans(events: DataFrame, seen_rows: DataFrame, keys: Sequence[str],
 def on_time_counts(events: DataFrame, seen_rows: DataFrame, keys: Sequence[str], size_s: int, slide_s: int,
                    horizon_s: int = 0, ts: str = "ts") -> DataFrame:
     """How many events count in each window: ``keys..., window_end, cnt``, as ``on_time_pairs`` gives them."""
-    return counts_of_spans(on_time_spans(events, seen_rows, keys, size_s, slide_s, horizon_s, ts), keys, slide_s)
+    return counts_of_spans(on_time_spans(events, seen_rows, keys, size_s, slide_s, horizon_s, ts), keys, slide_s, size_s // slide_s)
 
 
 def flag_fully_late(events: DataFrame, seen_rows: DataFrame, size_s: int, slide_s: int,

@@ -48,12 +48,12 @@ def windowed_counts(rows: DataFrame, keys: Sequence[str], size_s: int, slide_s:
         raise ValueError("window size must be a whole number of slides")
     counts = rows.groupBy(*keys, slide_of(ts, slide_s).alias("_slide")).agg(F.count(F.lit(1)).alias("cnt"))
     spans = counts.select(*keys, (F.col("_slide") + 1).alias("first"), (F.col("_slide") + size_s // slide_s).alias("last"), "cnt")
-    return counts_of_spans(spans, keys, slide_s)
+    return counts_of_spans(spans, keys, slide_s, size_s // slide_s)
 
 
-def counts_of_spans(spans: DataFrame, keys: Sequence[str], slide_s: int) -> DataFrame:
+def counts_of_spans(spans: DataFrame, keys: Sequence[str], slide_s: int, windows: int) -> DataFrame:
     """The counts ``keys..., window_end, cnt`` of rows ``keys..., first, last, cnt``, each of which counts
-    ``cnt`` in every window that ends with the slides ``first`` to ``last``.
+    ``cnt`` in every window that ends with the slides ``first`` to ``last``, ``windows`` of them at most.
 
     A key's count changes only where one of its spans begins or has ended. The changes are summed in
     order, and each sum holds for all windows up to the next change. So neither a shuffle nor an
@@ -63,7 +63,8 @@ def counts_of_spans(spans: DataFrame, keys: Sequence[str], slide_s: int) -> Data
         ends = spans.select(F.explode(F.sequence("first", "last")).alias("end"), "cnt")
         return ends.groupBy(F.timestamp_seconds(F.col("end") * slide_s).alias("window_end")).agg(F.sum("cnt").alias("cnt"))
     # A number keeps adaptive execution from merging partitions, which are small only until windows are listed.
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # There are more of them as each grows with the windows of a span, so that tasks can sort theirs in memory.
+    partitions = windows * int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = spans.repartition(partitions, *keys)
     changes = F.array(F.struct(F.col("first").alias("at"), F.col("cnt").alias("change")),
                       F.struct((F.col("last") + 1).alias("at"), (-F.col("cnt")).alias("change")))

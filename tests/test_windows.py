@@ -16,3 +16,11 @@ def test_sliding_counts_shuffle_no_row_for_each_window(spark):
     plan = counts._jdf.queryExecution().sparkPlan().toString()
     prepared = counts._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in plan and prepared.index("explode(sequence") < prepared.index("Exchange")
+
+
+def test_partitions_grow_with_the_windows_of_a_span(spark):
+    """Each count is listed for twelve windows, so its partitions are twelve times as many."""
+    counts = windowed_counts(typed_events(spark, [(1, 1, 1, 1, "pv", 0, 0)]), ["item_id"], 60, 5)
+    partitions = 12 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(item_id" in line and f", {partitions})" in line for line in plan.splitlines())
