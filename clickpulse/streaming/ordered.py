@@ -9,13 +9,13 @@ own batch (decided by the closers operator, as in the batch jobs).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickpulse.operators.lateness import SEQ_RANGE, arrival_key, flag_fully_late, on_time_pairs
+from clickpulse.operators.lateness import SEQ_RANGE, arrival_key, flag_fully_late, on_time_spans
 from clickpulse.streaming.state import ANSWER, BatchTables
 
 CLOCK_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
@@ -105,13 +105,6 @@ def _instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def still_open(window_end: Column, prior_us: int | None, horizon_s: int) -> Column:
-    """True while a window had not expired before the batch: ``prior < end + horizon``."""
-    if prior_us is None:
-        return F.lit(True)
-    return window_end > _instant(prior_us - horizon_s * 1_000_000)
-
-
 def crossed(window_end: Column, offset_s: int, prior_us: int | None, now_us: int | None) -> Column:
     """True when the clock passed ``window_end + offset`` during this batch."""
     if now_us is None:
@@ -129,11 +122,15 @@ def not_reached(window_end: Column, offset_s: int, now_us: int | None) -> Column
     return window_end > _instant(now_us - offset_s * 1_000_000)
 
 
-def batch_pairs(counted: DataFrame, timed: DataFrame, prior_max, size_s: int, slide_s: int,
-                horizon_s: int, closers: DataFrame | None = None) -> DataFrame:
-    """The (event, window) pairs of one batch that count, given the clock before the batch."""
-    pairs = on_time_pairs(counted, timed, size_s, slide_s, horizon_s, closers=closers)
-    return pairs.where(still_open(F.col("window_end"), prior_max, horizon_s))
+def batch_spans(counted: DataFrame, timed: DataFrame, keys: Sequence[str], prior_max: int | None, size_s: int,
+                slide_s: int, horizon_s: int, closers: DataFrame | None = None) -> DataFrame:
+    """The windows in which one batch's events count, given the clock before the batch, as the rows
+    ``keys..., first, last, cnt`` of ``on_time_spans``."""
+    spans = on_time_spans(counted, timed, keys, size_s, slide_s, horizon_s, closers=closers)
+    if prior_max is None:
+        return spans
+    first_open = (prior_max - horizon_s * 1_000_000) // (slide_s * 1_000_000) + 1
+    return spans.withColumn("first", F.greatest("first", F.lit(first_open).cast("bigint"))).where(F.col("first") <= F.col("last"))
 
 
 def batch_late_flags(counted: DataFrame, timed: DataFrame, prior_max, size_s: int, slide_s: int,
@@ -148,4 +145,4 @@ def batch_late_flags(counted: DataFrame, timed: DataFrame, prior_max, size_s: in
     return flagged.withColumn("late", F.col("late") | expired_before)
 
 
-__all__ = ["ArrivalOrder", "Clock", "batch_late_flags", "batch_pairs", "crossed", "not_reached", "still_open"]
+__all__ = ["ArrivalOrder", "Clock", "batch_late_flags", "batch_spans", "crossed", "not_reached"]

@@ -2,8 +2,8 @@
 
 ``WindowedStream`` is configured with what a batch counts (keys, window, horizon) and which
 outputs to keep; its ``process`` is the ``foreachBatch`` function. Per batch it writes the
-batch's partial counts, then derives the outputs from the cumulative counts of the windows the
-batch touched or closed:
+batch's partial counts, one for each run of windows that the same events count in, then derives the
+outputs from the cumulative counts of the windows the batch touched or closed:
 
 * ``closed``: each window's counts, or its top-n ranking, appended once when the clock passes
   the window's end plus an offset (``close_offset_s``);
@@ -20,13 +20,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.operators.lateness import closers_table
 from clickpulse.operators.ranking import ranking_order, top_n
-from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_pairs, crossed, not_reached
+from clickpulse.operators.windows import counts_of_spans
+from clickpulse.streaming.ordered import Clock, batch_late_flags, batch_spans, crossed, not_reached
 from clickpulse.streaming.state import ANSWER, EPOCH, BatchTables
 
 
@@ -56,7 +57,8 @@ class WindowedStream:
         window = [T.StructField("window_end", T.TimestampType())]
         count = [T.StructField("cnt", T.LongType())]
         ranking = window + [T.StructField("row_num", T.LongType())] + list(self.key_fields) + count
-        self.tables.declare("partials", T.StructType(list(self.key_fields) + window + count))
+        span = [T.StructField("first", T.LongType()), T.StructField("last", T.LongType())]
+        self.tables.declare("partials", T.StructType(list(self.key_fields) + span + count))
         if self.close_offset_s is not None:
             closed = ranking if self.rank_key else list(self.key_fields) + window + count
             self.tables.declare("closed", T.StructType(closed))
@@ -72,23 +74,36 @@ class WindowedStream:
 
     # -- helpers ---------------------------------------------------------------------------
 
-    def _live(self, rows: DataFrame, epoch: int) -> DataFrame:
+    def _end(self, slide: str) -> Column:
+        return F.timestamp_seconds(F.col(slide) * self.slide_s)
+
+    def _live(self, rows: DataFrame, epoch: int, end: Column) -> DataFrame:
         """Rows of windows that batches of ``epoch`` or later can still change, close or publish."""
         keep_s = max(self.horizon_s, self.close_offset_s or 0, self.hold_s or 0)
-        return rows.where(not_reached(F.col("window_end"), keep_s, self.clock.before(epoch * EPOCH)))
+        return rows.where(not_reached(end, keep_s, self.clock.before(epoch * EPOCH)))
 
     def _partials(self, batch_id: int) -> DataFrame:
-        """Partial counts of live windows up to a batch."""
+        """Partial counts up to a batch of spans with live windows."""
         def merge(rows: DataFrame, epoch: int) -> DataFrame:
-            return (self._live(rows, epoch).groupBy(*self.keys, "window_end")
+            return (self._live(rows, epoch, self._end("last")).groupBy(*self.keys, "first", "last")
                     .agg(F.sum("cnt").cast("bigint").alias("cnt"), F.max("batch_id").alias("batch_id")))
 
         return self.tables.state("partials", batch_id, merge)
 
+    def _windows(self, spans: DataFrame, *keys: str) -> DataFrame:
+        """The distinct windows of ``spans``, for each of their ``keys``."""
+        return (spans.select(*keys, "first", "last").distinct()
+                .select(*keys, F.explode(F.sequence("first", "last")).alias("_end"))
+                .select(*keys, self._end("_end").alias("window_end")).distinct())
+
     def _cumulative(self, batch_id: int, windows: DataFrame) -> DataFrame:
         """Counts summed over all batches so far, for ``windows`` only (a small table of window ends)."""
-        return (self._partials(batch_id).join(windows, "window_end", "left_semi")
-                .groupBy(*self.keys, "window_end").agg(F.sum("cnt").cast("bigint").alias("cnt")))
+        end, size = (F.unix_seconds("window_end") / self.slide_s).cast("bigint"), self.size_s // self.slide_s
+        # A span that holds one of the windows ends with it or less than a window's size later.
+        lasts = windows.select(F.explode(F.sequence(end, end + size - 1)).alias("last")).distinct()
+        spans = self._partials(batch_id).join(lasts, "last", "left_semi").select(*self.keys, "first", "last", "cnt")
+        return (counts_of_spans(spans, self.keys, self.slide_s, size).join(windows, "window_end", "left_semi")
+                .select(*self.keys, "window_end", F.col("cnt").cast("bigint").alias("cnt")))
 
     def _rank(self, counts: DataFrame) -> DataFrame:
         ranked = top_n(counts, ["window_end"], ranking_order(self.rank_key), self.n)
@@ -108,16 +123,15 @@ class WindowedStream:
         counted = self.counted(events)
         prior = self.clock.before(batch_id)
         closers = closers_table(timed, self.size_s, self.slide_s, self.horizon_s)
-        pairs = batch_pairs(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s, closers)
-        partial = pairs.groupBy(*self.keys, "window_end").agg(F.count(F.lit(1)).alias("cnt"))
-        self.tables.write("partials", partial, batch_id)
+        spans = batch_spans(counted, timed, self.keys, prior, self.size_s, self.slide_s, self.horizon_s, closers)
+        self.tables.write("partials", spans, batch_id)
         if self.late_fields:
             flagged = batch_late_flags(counted, timed, prior, self.size_s, self.slide_s, self.horizon_s,
                                        closers)
             self.tables.write("late", flagged.where("late"), batch_id)
         now = self.clock.record(batch_id, timed, prior)
         touched = self.tables.of("partials", batch_id)
-        touched_windows = touched.select("window_end").distinct()
+        touched_windows = self._windows(touched)
         sets = {"touched": touched_windows} if self.revisions or self.changelog else {}
         if self.close_offset_s is not None:
             sets["closing"] = self._crossing(batch_id, self.close_offset_s, prior, now)
@@ -145,7 +159,7 @@ class WindowedStream:
 
     def _crossing(self, batch_id: int, offset_s: int, prior: int | None, now: int | None) -> DataFrame:
         """Window ends with counts so far that the clock passed, plus ``offset_s``, in this batch."""
-        return self._partials(batch_id).where(crossed(F.col("window_end"), offset_s, prior, now)).select("window_end").distinct()
+        return self._windows(self._partials(batch_id)).where(crossed(F.col("window_end"), offset_s, prior, now))
 
     def _emit(self, batch_id: int, touched: DataFrame, sets: dict[str, DataFrame], cumulative: DataFrame) -> None:
         def counts_of(name: str) -> DataFrame:
@@ -155,7 +169,7 @@ class WindowedStream:
             counts = counts_of("closing")
             self.tables.write("closed", self._rank(counts) if self.rank_key else counts, batch_id)
         if self.revisions:
-            keys = touched.select(*self.keys, "window_end")
+            keys = self._windows(touched, *self.keys)
             self.tables.write("revisions", cumulative.join(keys, self.keys + ["window_end"]), batch_id)
         if self.changelog:
             current = self._rank(counts_of("touched"))
@@ -172,7 +186,7 @@ class WindowedStream:
 
     def _rankings_before(self, batch_id: int, windows: DataFrame) -> DataFrame:
         def latest(rows: DataFrame, epoch: int | None = None) -> DataFrame:
-            rows = rows if epoch is None else self._live(rows, epoch)
+            rows = rows if epoch is None else self._live(rows, epoch, F.col("window_end"))
             last = rows.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
             return rows.join(last, ["window_end", "batch_id"])
 
@@ -194,7 +208,7 @@ class WindowedStream:
         return rows.unionByName(self._ranked_or_counts(self._cumulative(ANSWER, pending)).select(*rows.columns))
 
     def _open_windows(self) -> DataFrame:
-        return self._partials(ANSWER).select("window_end").distinct()
+        return self._windows(self._partials(ANSWER))
 
     def latest_counts(self) -> DataFrame:
         return self.tables.latest("revisions", self.keys + ["window_end"])

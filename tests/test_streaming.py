@@ -58,6 +58,12 @@ def test_item_counts_and_hot_items_append_once(spark, landed, source, duck, tmp_
     assert rows_of(hourly) == duck_rows(duck, sql.ON_TIME_HOT_ITEMS_HOURLY_SQL, hourly.columns)
 
 
+def test_state_has_no_row_for_each_window(spark, source, tmp_path):
+    jobs.stream_item_counts(spark, source, workdir=str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "state" / "partials")).count()
+    assert 0 < stored <= items.filter_page_views(spark, source).count()
+
+
 def test_revised_counts_equal_final_counts(spark, landed, source, tmp_path):
     views = jobs.stream_page_views(spark, landed, workdir=str(tmp_path / "v"), max_files_per_trigger=1)
     assert rows_of(views) == rows_of(items.page_views_with_lateness(spark, source))
