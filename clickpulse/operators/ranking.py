@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators.sizing import broadcast_if_small
-from clickpulse.session import checkpoint_root
+from clickpulse.session import run_folder
 
 
 def ranking_order(key: str, count: str = "cnt") -> list[Column]:
@@ -42,17 +42,16 @@ def rank_all(counts: DataFrame, by: Sequence[str], order: Sequence[Column],
     rows are sorted globally, which range-partitions them evenly however large one group is; a
     row's number is then its position within its sorted partition plus the rows of its group in
     earlier partitions. Those offsets come from a table with one row per (partition, group) run,
-    at most the number of groups plus the number of partitions. The sorted rows are checkpointed
-    so that the positions and the offsets read the very same partitions.
+    at most the number of groups plus the number of partitions. The sorted rows are written to
+    files, one for each partition, so that the positions and the offsets are those of the same rows.
+    Sorted columns take little room there, and a row's position in its file need not be stored.
     """
-    checkpoint_root(counts.sparkSession)
-    low_bits = (1 << 33) - 1
-    numbered = (counts.orderBy(*[F.col(c).asc() for c in by], *order)
-                .withColumn("_id", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_id", 33))
-                .withColumn("_pos", F.col("_id").bitwiseAND(F.lit(low_bits)))
-                .drop("_id")
-                .checkpoint(eager=True))
+    spark, path = counts.sparkSession, run_folder(counts.sparkSession, "ranking")
+    (counts.orderBy(*[F.col(c).asc() for c in by], *order)
+     .write.option("maxRecordsPerFile", 0).parquet(path))
+    numbered = (spark.read.schema(counts.schema).parquet(path)
+                .select("*", F.split_part("_metadata.file_name", F.lit("-"), F.lit(2)).cast("int").alias("_part"),
+                        F.col("_metadata.row_index").alias("_pos")))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = (numbered.groupBy("_part", *by)
             .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -31,3 +31,9 @@ def test_top_n_cuts_ties_without_extra_rows(spark):
     got = sorted(map(tuple, top.select("g", "key", "row_num").collect()))
     want = sorted(map(tuple, _row_number_ranking(counts).where("row_num <= 5").select("g", "key", "row_num").collect()))
     assert got == want
+
+
+def test_rank_all_stores_no_numbers_with_the_sorted_rows(spark):
+    ranked = rank_all(_counts(spark), ["g"], ranking_order("key"))
+    files = [file for file in ranked.inputFiles() if file.endswith(".parquet")]
+    assert files and spark.read.parquet(*files).columns == ["g", "key", "cnt"]
