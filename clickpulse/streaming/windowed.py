@@ -148,8 +148,10 @@ class WindowedStream:
         needed = None
         for windows in sets.values():
             needed = windows if needed is None else needed.unionByName(windows)
-        # Cumulative counts once per batch, for every window some output needs.
-        cumulative = self._cumulative(batch_id, needed.distinct()).persist()
+        # Cumulative counts once per batch, for every window some output needs; kept only if several read them.
+        cumulative = self._cumulative(batch_id, needed.distinct())
+        if self.changelog or len(sets) > 1:
+            cumulative = cumulative.persist()
         try:
             self._emit(batch_id, touched, sets, cumulative)
         finally:

@@ -64,6 +64,19 @@ def test_state_has_no_row_for_each_window(spark, source, tmp_path):
     assert 0 < stored <= items.filter_page_views(spark, source).count()
 
 
+def test_counts_that_one_output_reads_are_not_cached(spark, source, monkeypatch):
+    cached, emit = [], windowed.WindowedStream._emit
+
+    def watched(job, batch_id, touched, sets, cumulative):
+        cached.append(cumulative.is_cached)
+        emit(job, batch_id, touched, sets, cumulative)
+
+    monkeypatch.setattr(windowed.WindowedStream, "_emit", watched)
+    jobs.stream_hot_items(spark, source)
+    jobs.hot_pages_changelog(spark, source)
+    assert cached == [False, True]
+
+
 def test_revised_counts_equal_final_counts(spark, landed, source, tmp_path):
     views = jobs.stream_page_views(spark, landed, workdir=str(tmp_path / "v"), max_files_per_trigger=1)
     assert rows_of(views) == rows_of(items.page_views_with_lateness(spark, source))
