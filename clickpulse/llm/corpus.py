@@ -21,6 +21,12 @@ def keep(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def hand_over_little(spark: SparkSession) -> None:
+    """Let Python tasks get their rows about 4 MB at a time. By default a batch may hold 64 MB, and a task
+    has it several times over: in the JVM, on its way, and in the worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
+
+
 def row_key() -> Column:
     """A fingerprint of a document's id and text; only repeated rows share one."""
     return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickpulse.llm.corpus import read
+from clickpulse.llm.corpus import hand_over_little, read
 from clickpulse.llm.words import blocks
 
 UNKNOWN = "und"
@@ -132,14 +132,14 @@ class LanguageModel:
 
     def entropies(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """(letters, bits per character by language) for each text, in order."""
-        for _, data, offsets in blocks(texts, 4 << 20):
+        for _, data, offsets in blocks(texts, 2 << 20):
             yield from self._block(data, offsets)
 
     def _block(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-        starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+        starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)])[offsets]
         codes = self.classes[points]
-        row = np.repeat(np.arange(len(offsets) - 1), np.diff(starts))
+        row = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(starts))
         solid = codes != _SPACE
         used = solid.copy()
         used[1:] |= solid[:-1] & (row[1:] == row[:-1])  # one space after each word
@@ -205,6 +205,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     all texts if the model knows no language. Ties go to the language first in order. Repeated rows
     are judged alike; an empty table gives an empty result. Only the text is looked at.
     """
+    hand_over_little(docs.sparkSession)
     names_in = docs.drop("lang_pred", "score").columns
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by languages times SAMPLE_LETTERS
 

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickpulse.llm.components import smallest_reachable
-from clickpulse.llm.corpus import keep, only, read, row_key
+from clickpulse.llm.corpus import hand_over_little, keep, only, read, row_key
 from clickpulse.llm.words import mix, words
 
 SHINGLE_WORDS = 5
@@ -233,6 +233,7 @@ def grouped_rows(docs: DataFrame) -> DataFrame:
 
     ``group`` is the same for the rows of one group only, whatever their ids; it is null for rows
     without shingles."""
+    hand_over_little(docs.sparkSession)
     docs = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .withColumn("row_key", row_key()))
     signed = keep(docs.mapInArrow(_sign, "doc_id long, row_key long, n_shingles long, node long, signature binary"))

@@ -1,6 +1,9 @@
 import random
 import re
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from clickpulse.llm.components import smallest_reachable
 from clickpulse.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from clickpulse.llm.corpus import read
@@ -88,3 +91,10 @@ def test_smallest_reachable(spark):
     chain = [(i, i + 1) for i in range(1, 30)] + [(100, 40), (40, 77), (5, 5)]
     found = rows_of(smallest_reachable(spark.createDataFrame(chain, "a long, b long")))
     assert found == sorted([(i, 1) for i in range(1, 31)] + [(40, 40), (77, 40), (100, 40)], key=lambda r: tuple((False, str(v)) for v in r))
+
+
+def test_python_tasks_get_a_few_megabytes_at_a_time(spark):
+    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.concat(F.lit("word "), "id"), 40_000).alias("text")).coalesce(1)
+    assert near_duplicate_groups(docs).count() == 40
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["bytes"]) for b in batches), "bytes long")
+    assert sizes.agg(F.max("bytes")).first()[0] < 5 << 20
