@@ -92,9 +92,12 @@ class Clock:
         """Record and return the clock after the batch, given the one before it."""
         now = timed_rows.agg(F.unix_micros(F.max("ts"))).first()[0]
         now = prior if now is None else max(now, now if prior is None else prior)
-        self.tables.write(self.name, self.tables.spark.range(1).select(F.lit(now).cast("long").alias("max_us")), batch_id)
+        self.set(batch_id, now)
         return now
 
+    def set(self, batch_id: int, now: int | None) -> None:
+        self.tables.write(self.name, self.tables.spark.range(1).select(F.lit(now).cast("long").alias("max_us")), batch_id)
+
     def final(self) -> int | None:
         row = self.tables.of(self.name, ANSWER).first() if self.tables.answered else None
         return row["max_us"] if row else self.before(ANSWER)

@@ -105,6 +105,19 @@ class WindowedStream:
         return (counts_of_spans(spans, self.keys, self.slide_s, size).join(windows, "window_end", "left_semi")
                 .select(*self.keys, "window_end", F.col("cnt").cast("bigint").alias("cnt")))
 
+    def _counts_between(self, batch_id: int, offset_s: int, prior: int | None, now: int | None = None,
+                        ended: bool = False) -> DataFrame:
+        """Counts summed over all batches so far of the windows whose end plus ``offset_s`` the clock passed on
+        its way from ``prior`` to ``now``; with ``ended``, of all that it had not passed at ``prior``."""
+        def between(first: Column, last: Column) -> Column:
+            return (F.lit(ended) | ~not_reached(first, offset_s, now)) & not_reached(last, offset_s, prior)
+
+        spans = (self._partials(batch_id).where(between(self._end("first"), self._end("last")))
+                 .select(*self.keys, "first", "last", "cnt"))
+        return (counts_of_spans(spans, self.keys, self.slide_s, self.size_s // self.slide_s)
+                .where(between(F.col("window_end"), F.col("window_end")))
+                .select(*self.keys, "window_end", F.col("cnt").cast("bigint").alias("cnt")))
+
     def _rank(self, counts: DataFrame) -> DataFrame:
         ranked = top_n(counts, ["window_end"], ranking_order(self.rank_key), self.n)
         return ranked.select("window_end", "row_num", *self.keys, "cnt")
@@ -130,11 +143,12 @@ class WindowedStream:
                                        closers)
             self.tables.write("late", flagged.where("late"), batch_id)
         now = self.clock.record(batch_id, timed, prior)
+        if self.close_offset_s is not None:
+            counts = self._counts_between(batch_id, self.close_offset_s, prior, now)
+            self.tables.write("closed", self._ranked_or_counts(counts), batch_id)
         touched = self.tables.of("partials", batch_id)
         touched_windows = self._windows(touched)
         sets = {"touched": touched_windows} if self.revisions or self.changelog else {}
-        if self.close_offset_s is not None:
-            sets["closing"] = self._crossing(batch_id, self.close_offset_s, prior, now)
         if self.hold_s is not None:
             releasing = self._crossing(batch_id, self.hold_s, prior, now)
             if prior is not None:
@@ -167,9 +181,6 @@ class WindowedStream:
         def counts_of(name: str) -> DataFrame:
             return cumulative.join(sets[name], "window_end", "left_semi")
 
-        if self.close_offset_s is not None:
-            counts = counts_of("closing")
-            self.tables.write("closed", self._rank(counts) if self.rank_key else counts, batch_id)
         if self.revisions:
             keys = self._windows(touched, *self.keys)
             self.tables.write("revisions", cumulative.join(keys, self.keys + ["window_end"]), batch_id)
@@ -206,11 +217,8 @@ class WindowedStream:
         rows = self.tables.committed("closed").drop("batch_id")
         if not ended:
             return rows
-        pending = self._open_windows().where(not_reached(F.col("window_end"), self.close_offset_s, self.clock.final()))
-        return rows.unionByName(self._ranked_or_counts(self._cumulative(ANSWER, pending)).select(*rows.columns))
-
-    def _open_windows(self) -> DataFrame:
-        return self._windows(self._partials(ANSWER))
+        pending = self._counts_between(ANSWER, self.close_offset_s, self.clock.final(), ended=True)
+        return rows.unionByName(self._ranked_or_counts(pending).select(*rows.columns))
 
     def latest_counts(self) -> DataFrame:
         return self.tables.latest("revisions", self.keys + ["window_end"])
@@ -220,8 +228,8 @@ class WindowedStream:
         rows = self.tables.latest("published", ["window_end"])
         if not ended:
             return rows
-        pending = self._open_windows().where(not_reached(F.col("window_end"), self.hold_s, self.clock.final()))
-        return rows.unionByName(self._rank(self._cumulative(ANSWER, pending)).select(*rows.columns))
+        pending = self._counts_between(ANSWER, self.hold_s, self.clock.final(), ended=True)
+        return rows.unionByName(self._rank(pending).select(*rows.columns))
 
     def changes(self) -> DataFrame:
         return self.tables.committed("changes")
