@@ -144,8 +144,7 @@ class WindowedStream:
             self.tables.write("late", flagged.where("late"), batch_id)
         now = self.clock.record(batch_id, timed, prior)
         if self.close_offset_s is not None:
-            counts = self._counts_between(batch_id, self.close_offset_s, prior, now)
-            self.tables.write("closed", self._ranked_or_counts(counts), batch_id)
+            self._emit(batch_id, None, {}, self._counts_between(batch_id, self.close_offset_s, prior, now))
         touched = self.tables.of("partials", batch_id)
         touched_windows = self._windows(touched)
         sets = {"touched": touched_windows} if self.revisions or self.changelog else {}
@@ -177,7 +176,12 @@ class WindowedStream:
         """Window ends with counts so far that the clock passed, plus ``offset_s``, in this batch."""
         return self._windows(self._partials(batch_id)).where(crossed(F.col("window_end"), offset_s, prior, now))
 
-    def _emit(self, batch_id: int, touched: DataFrame, sets: dict[str, DataFrame], cumulative: DataFrame) -> None:
+    def _emit(self, batch_id: int, touched: DataFrame | None, sets: dict[str, DataFrame], cumulative: DataFrame) -> None:
+        """Write the outputs that need the windows in ``sets``; without any, ``cumulative`` holds the closing ones."""
+        if not sets:
+            self.tables.write("closed", self._ranked_or_counts(cumulative), batch_id)
+            return
+
         def counts_of(name: str) -> DataFrame:
             return cumulative.join(sets[name], "window_end", "left_semi")
 

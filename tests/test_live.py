@@ -1,4 +1,4 @@
-"""Spark's own watermark: on input that arrives in event-time order every appended window has
+"""Spark's watermark rule: on input that arrives in event-time order every appended window has
 the exact count, and windows after the last watermark stay open."""
 
 from pyspark.sql import functions as F
