@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.corpus import hand_over_little, read
+from clickpulse.llm.remembered import forget_tables
 from clickpulse.llm.words import blocks
 
 UNKNOWN = "und"
@@ -210,6 +211,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by languages times SAMPLE_LETTERS
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tables()
         model = shared.value
         for batch in batches:
             names, scores = [], []

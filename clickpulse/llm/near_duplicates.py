@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from clickpulse.llm.components import smallest_reachable
 from clickpulse.llm.corpus import hand_over_little, keep, only, read, row_key
+from clickpulse.llm.remembered import forget_tables
 from clickpulse.llm.words import mix, words
 
 SHINGLE_WORDS = 5
@@ -89,6 +90,7 @@ def _node(shingles: np.ndarray) -> int:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_tables()
     for batch in batches:
         sizes, nodes, signatures = [], [], []
         for shingles in _shingle_sets(batch.column("text")):

@@ -153,8 +153,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, capacity: int = CAPACITY) -> DataFrame:
-    """doc_id, piece, start, length, ids_crc32, sequence_id and offset of every piece of ``docs``."""
-    return pack_pieces(tokenise(docs, vocabulary_path, capacity), capacity)
+    """doc_id, piece, start, length, ids_crc32, sequence_id and offset of every piece of ``docs``.
+
+    Pieces are written before they are packed: in one task, encoding and packing would each have a Python
+    worker, and as workers change places, all of them would fill a table of words."""
+    return pack_pieces(keep(tokenise(docs, vocabulary_path, capacity)), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

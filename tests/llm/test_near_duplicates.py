@@ -5,8 +5,9 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from clickpulse.llm.components import smallest_reachable
-from clickpulse.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from clickpulse.llm.near_duplicates import _sign, near_duplicate_groups, without_near_duplicates
 from clickpulse.llm.corpus import read
+from clickpulse.llm.remembered import Remembered
 from tests.util import rows_of
 
 
@@ -98,3 +99,11 @@ def test_python_tasks_get_a_few_megabytes_at_a_time(spark):
     assert near_duplicate_groups(docs).count() == 40
     sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["bytes"]) for b in batches), "bytes long")
     assert sizes.agg(F.max("bytes")).first()[0] < 5 << 20
+
+
+def test_signing_empties_tables_of_earlier_tasks():
+    table = Remembered(str.upper, 1000)
+    assert table["word"] == "WORD" and table.held_bytes
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "row_key": [1], "text": ["a b c d e f"]})
+    assert next(_sign(iter([batch]))).column("n_shingles").to_pylist() == [2]
+    assert not table and table.held_bytes == 0 and table["word"] == "WORD"

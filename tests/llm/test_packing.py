@@ -54,6 +54,19 @@ def test_many_small_groups_merge(spark, monkeypatch):
     assert sequences <= 1.05 * tokens / 150 + 1
 
 
+def test_encoding_ends_before_packing_starts(spark, monkeypatch):
+    plans, pack = [], packing._pack_locally
+
+    def noted(pieces, capacity):
+        plans.append(pieces._jdf.queryExecution().toString())
+        return pack(pieces, capacity)
+
+    monkeypatch.setattr(packing, "_pack_locally", noted)
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d")], "doc_id long, text string")
+    assert pack_documents(docs, PATH).count() == 2
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
 def test_best_fit_takes_the_fullest_bin_with_room():
     bins, offsets, filled = best_fit(np.array([5, 6, 4, 3, 2]), 10)
     assert filled.tolist() == [10, 10] and sorted(offsets.tolist()) == [0, 0, 5, 6, 8]
